@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,10 @@ def place_key(country: Column, city: Column) -> Column:
     return F.concat(F.coalesce(country, F.lit("null")), F.lit(";"), F.coalesce(city, F.lit("null")))
 
 
+# Python workers need not have this package installed: ship its functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _fold(s: str | None) -> str | None:
     if s is None:
         return None
