@@ -9,10 +9,9 @@ field is null.  Numbers and booleans keep their literal text.
 Everything is expressed with Spark's JSON and VARIANT functions, so decoding
 stays in the JVM under whole-stage code generation:
 
-* ``from_json`` into a struct with a ``_corrupt_record`` column gives the field
-  values and flags text that does not begin with a complete object;
-* ``from_json`` into ``map<string, variant>`` lists every field name and keeps
-  each value's JSON type, which tells scalars from objects and arrays;
+* ``from_json`` into ``map<string, variant>`` is null unless the text begins
+  with a complete object; it lists every member in order, repeats included,
+  and keeps each value's JSON type, which tells scalars from objects and arrays;
 * ``try_parse_json`` tells a complete non-object value from broken text.
 """
 
@@ -29,47 +28,43 @@ REASONS = ("null_payload", "bad_utf8", "empty", "not_json", "not_object",
            "nested_field", "unknown_field")
 
 
-def _schema(fields) -> str:
-    return ", ".join(f"`{f}` string" for f in fields) + ", `_corrupt_record` string"
-
-
-def strict_columns(value: Column, fields) -> dict[str, Column]:
-    """Columns describing one payload: each field, ``valid`` and ``reason``.
-
-    ``reason`` is null for valid payloads and names the first failed test
-    otherwise; invalid payloads give null fields.
-    """
-    text = value.cast("string")
-    parsed = F.from_json(text, _schema(fields), STRICT_OPTIONS)
-    members = F.from_json(text, "map<string, variant>", STRICT_OPTIONS)
-    loose = F.try_parse_json(text)
+def _reason(value: Column, text: Column, members: Column, fields) -> Column:
     names = F.array(*[F.lit(f) for f in fields])
     nested = F.exists(F.map_values(members), lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"))
     unknown = F.exists(F.map_keys(members), lambda k: ~F.array_contains(names, k))
-    broken = parsed.isNull() | parsed["_corrupt_record"].isNotNull() | members.isNull()
-    reason = (F.when(value.isNull(), "null_payload")
-              .when(~F.is_valid_utf8(text), "bad_utf8")
-              .when(text.rlike(r"^\s*$"), "empty")
-              .when(broken, F.when(loose.isNotNull() & ~F.schema_of_variant(loose).startswith("OBJECT"),
-                                   "not_object").otherwise("not_json"))
-              .when(nested, "nested_field")
-              .when(unknown, "unknown_field"))
-    out = {f: F.when(reason.isNull(), parsed[f]) for f in fields}
-    out["reason"] = reason
-    out["valid"] = reason.isNull()
-    return out
+    loose = F.try_parse_json(text)
+    return (F.when(value.isNull(), "null_payload")
+            .when(~F.is_valid_utf8(text), "bad_utf8")
+            .when(text.rlike(r"^\s*$"), "empty")
+            .when(members.isNull(), F.when(loose.isNotNull() & ~F.schema_of_variant(loose).startswith("OBJECT"),
+                                           "not_object").otherwise("not_json"))
+            .when(nested, "nested_field")
+            .when(unknown, "unknown_field"))
+
+
+def _field(members: Column, name: str) -> Column:
+    """A member's value as text; of repeated members the last one wins."""
+    same = F.filter(F.map_entries(members), lambda e: e["key"] == F.lit(name))
+    return F.variant_get(F.try_element_at(same, F.lit(-1))["value"], "$", "string")
 
 
 def decode(df: DataFrame, fields, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Add the decoded fields, ``valid`` and ``reason`` to ``df``.
 
-    All columns come from one projection, so Spark's common subexpression
-    elimination parses each payload once per JSON function.
+    Each payload is parsed once, into ``map<string, variant>`` (members in
+    order, repeats kept); the reason and the fields are read off that column
+    in the next projection.  ``reason`` is null for valid payloads and names
+    the first failed test otherwise; invalid payloads give null fields.
     """
-    cols = strict_columns(F.col(value), fields)
-    return df.select(*(keep if keep is not None else df.columns),
-                     *[cols[f].alias(f) for f in fields],
-                     cols["valid"].alias("valid"), cols["reason"].alias("reason"))
+    keep = keep if keep is not None else [c for c in df.columns]
+    text = F.col(value).cast("string")
+    parsed = df.select(*keep, F.col(value).alias("__v"), text.alias("__t"),
+                       F.from_json(text, "map<string, variant>", STRICT_OPTIONS).alias("__m"))
+    reason = _reason(F.col("__v"), F.col("__t"), F.col("__m"), fields)
+    with_reason = parsed.select(*keep, "__m", reason.alias("reason"))
+    return with_reason.select(*keep, *[F.when(F.col("reason").isNull(), _field(F.col("__m"), f)).alias(f)
+                                       for f in fields],
+                              F.col("reason").isNull().alias("valid"), "reason")
 
 
 def compact_json(fields) -> Column:

@@ -10,7 +10,7 @@ so nothing needs de-duplication, and the exact band test stays as a filter.
 Keys can still be hot inside one bucket.  ``hot_key_salts`` finds keys whose
 row count on either side exceeds ``rows_per_task``; there can be at most
 (left rows + right rows) / rows_per_task of them, so that small table is
-broadcast.  For such a key the larger side is split over S salts by a hash of
+broadcast.  Cheap upper-bound counts (raw record keys) are enough.  For such a key the larger side is split over S salts by a hash of
 its row id and the other side is copied to all S salts.  Semi and anti joins
 always split the left side, so each left row is still tested once.
 """
@@ -27,17 +27,31 @@ def _bucket(ts: Column, bucket_ms: int) -> Column:
     return F.floor(ts / F.lit(bucket_ms)).cast("long")
 
 
-def hot_key_salts(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  rows_per_task: int, split_left_only: bool = False) -> DataFrame:
+def key_counts(df: DataFrame, key: str = "key") -> DataFrame:
+    """(key, n) row counts; on a raw topic this reads only the key column."""
+    return df.groupBy(F.col(key).alias("__hk")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hot_key_salts(left_counts: DataFrame | None, right_counts: DataFrame | None,
+                  rows_per_task: int = DEFAULT_ROWS_PER_TASK, split_left_only: bool = False) -> DataFrame:
     """(key, salts, split_left) for keys with more than ``rows_per_task`` rows on a side.
 
-    Row counts come from map-side partial aggregation, so the shuffle carries
-    one row per key and map task.  The result has at most
-    (left rows + right rows) / rows_per_task rows, which bounds its broadcast.
+    Counts are (__hk, n) frames such as ``key_counts`` of the raw topics: an
+    upper bound on the rows that reach the join, which is all salting needs,
+    at the price of a key-only scan.  A side without counts counts as zero.
+    The result has at most (left rows + right rows) / rows_per_task rows, which
+    bounds its broadcast.
     """
-    lc = left.groupBy(F.col(left_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__lc"))
-    rc = right.groupBy(F.col(right_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__rc"))
-    both = lc.join(rc, "__hk", "full_outer").na.fill(0, ["__lc", "__rc"])
+    if left_counts is None and right_counts is None:
+        raise ValueError("need counts for at least one side")
+    lc = left_counts.withColumnRenamed("n", "__lc") if left_counts is not None else None
+    rc = right_counts.withColumnRenamed("n", "__rc") if right_counts is not None else None
+    if lc is None:
+        both = rc.withColumn("__lc", F.lit(0).cast("long"))
+    elif rc is None:
+        both = lc.withColumn("__rc", F.lit(0).cast("long"))
+    else:
+        both = lc.join(rc, "__hk", "full_outer").na.fill(0, ["__lc", "__rc"])
     big = F.greatest("__lc", "__rc")
     split_left = F.lit(True) if split_left_only else (F.col("__lc") >= F.col("__rc"))
     salts = F.ceil((F.when(split_left, F.col("__lc")).otherwise(F.col("__rc"))) / F.lit(rows_per_task))
@@ -59,13 +73,14 @@ def _salted(df: DataFrame, key: str, hot: DataFrame, id_cols, is_left: bool) ->
 def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_ts: str, right_ts: str, width_ms: int, how: str = "inner",
               bucket_ms: int | None = None, left_id=None, right_id=None,
-              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+              hot: DataFrame | None = None) -> DataFrame:
     """Join rows with equal keys whose times (epoch ms) lie within ``width_ms``.
 
     ``how`` is inner, left_semi or left_anti.  Column names of the two sides
-    must not overlap.  ``left_id``/``right_id`` name columns that identify a
-    row, used to spread a hot key's rows over salts; ``rows_per_task=None``
-    turns salting off and leaves skew to adaptive execution.
+    must not overlap.  ``hot`` comes from ``hot_key_salts``; without it skew
+    inside a (key, bucket) is left to adaptive execution's skew-join split.
+    ``left_id``/``right_id`` name columns that identify a row, used to spread
+    a hot key's rows over salts.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -74,9 +89,7 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     rb = right.withColumn("__rbucket", F.explode(F.sequence(
         _bucket(F.col(right_ts) - width_ms, b), _bucket(F.col(right_ts) + width_ms, b))))
     cond = [F.col(left_key) == F.col(right_key), F.col("__bucket") == F.col("__rbucket")]
-    if rows_per_task:
-        hot = hot_key_salts(left, right, left_key, right_key, rows_per_task,
-                            split_left_only=(how != "inner"))
+    if hot is not None:
         lb = _salted(lb, left_key, hot, left_id or [left_ts], True)
         rb = _salted(rb, right_key, hot, right_id or [right_ts], False).withColumnRenamed("__salt", "__rsalt")
         cond.append(F.col("__salt") == F.col("__rsalt"))

@@ -2,8 +2,7 @@
 
 Each record is decoded once, in the JVM, into typed fields plus ``valid`` and
 ``reason``.  Records are kept once per (partition, offset); copies written
-twice by a re-run sink are identical, so decoding happens before the
-de-duplicating shuffle and only the decoded columns cross it.
+twice by a re-run sink are identical and are dropped before decoding.
 """
 
 from __future__ import annotations
@@ -24,13 +23,16 @@ def decode_topic(raw: DataFrame, fields, extra: tuple = ()) -> DataFrame:
     """Envelope rows -> one decoded row per (partition, offset).
 
     Output: partition, offset, ts_ms, key_bytes, key (text), the fields,
-    valid, reason, and any ``extra`` envelope columns asked for.
+    valid, reason, and any ``extra`` envelope columns asked for.  Copies are
+    dropped first, in a shuffle hashed on the record id, so each record is
+    parsed once and parsing runs at shuffle parallelism whatever the file
+    layout.
     """
-    base = raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
-                      F.col("key").alias("key_bytes"), utf8_text("key").alias("key"),
-                      "value", *extra)
+    base = records(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
+                              F.col("key").alias("key_bytes"), "value", *[c for c in extra if c != "value"]))
+    base = base.withColumn("key", utf8_text("key_bytes"))
     keep = ["partition", "offset", "ts_ms", "key_bytes", "key", *extra]
-    return records(decode(base, fields, keep=keep))
+    return decode(base, fields, keep=keep)
 
 
 def decoded(spark: SparkSession, root: str, topic: str, extra: tuple = ()) -> DataFrame:

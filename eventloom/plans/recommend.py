@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import fold_text
-from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK, band_join
+from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK, band_join, hot_key_salts, key_counts
 from eventloom.operators.ranking import top_k, top_k_per_group
 from eventloom.plans.ingest import decode_topic, joinable
 from eventloom.schemas import (JOIN_WINDOW_MS, LOCATION_WEATHER, USER_GENRE, USER_LOCATION,
@@ -68,19 +68,18 @@ def user_weather_side(user_weather_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the joins
 
 def pair_user_weather(loc: DataFrame, wx: DataFrame, width_ms: int = JOIN_WINDOW_MS,
-                      rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                      hot: DataFrame | None = None) -> DataFrame:
     """Every (location, weather report) pair of one place key within the band, keyed by email."""
     pairs = band_join(loc, wx, "loc_key", "wx_key", "loc_ts", "wx_ts", width_ms,
                       left_id=["loc_partition", "loc_offset"], right_id=["wx_partition", "wx_offset"],
-                      rows_per_task=rows_per_task)
+                      hot=hot)
     return pairs.select(F.col("email").alias("key"), "email", "weatherType",
                         F.greatest("loc_ts", "wx_ts").alias("ts_ms"),
                         "loc_partition", "loc_offset", "wx_partition", "wx_offset", "loc_key_text")
 
 
 def pair_recommendations(uw: DataFrame, genres: DataFrame, width_ms: int = JOIN_WINDOW_MS,
-                         rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
-                         keep: tuple = ()) -> DataFrame:
+                         hot: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
     """Every (user-weather pair, play) of one user within the band around the pair's time.
 
     ``uw`` has ``email``, ``ts_ms`` and the record-id columns of user_weather.
@@ -90,7 +89,7 @@ def pair_recommendations(uw: DataFrame, genres: DataFrame, width_ms: int = JOIN_
             .withColumnRenamed("ts_ms", "__uw_ts"))
     ids = [c for c in ("loc_partition", "loc_offset", "wx_partition", "wx_offset") if c in left.columns]
     pairs = band_join(left, genres, "__uw_key", "g_key", "__uw_ts", "g_ts", width_ms,
-                      left_id=ids, right_id=["g_partition", "g_offset"], rows_per_task=rows_per_task)
+                      left_id=ids, right_id=["g_partition", "g_offset"], hot=hot)
     return pairs.select(F.col("email").alias("key"), "email", "trackId",
                         F.greatest("__uw_ts", "g_ts").alias("ts_ms"), *ids, "g_partition", "g_offset", *keep)
 
@@ -98,9 +97,24 @@ def pair_recommendations(uw: DataFrame, genres: DataFrame, width_ms: int = JOIN_
 def chain(locations_raw: DataFrame, weathers_raw: DataFrame, genres_raw: DataFrame,
           width_ms: int = JOIN_WINDOW_MS, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
           keep: tuple = ()) -> DataFrame:
-    """Recommendations from three raw topics: locations x weather, then x plays."""
-    uw = pair_user_weather(location_side(locations_raw), weather_side(weathers_raw), width_ms, rows_per_task)
-    return pair_recommendations(uw, genre_side(genres_raw), width_ms, rows_per_task, keep=keep)
+    """Recommendations from three raw topics: locations x weather, then x plays.
+
+    Hot keys are found from raw key counts: place keys on both sides of the
+    first join, and play keys for the second (its left side only exists after
+    the first join, so a user hot there is left to adaptive skew handling).
+    """
+    hot1 = hot2 = None
+    if rows_per_task:
+        hot1 = hot_key_salts(key_counts(locations_raw), key_counts(weathers_raw), rows_per_task)
+        hot2 = hot_key_salts(None, key_counts(genres_raw), rows_per_task)
+    uw = pair_user_weather(location_side(locations_raw), weather_side(weathers_raw), width_ms, hot1)
+    return pair_recommendations(uw, genre_side(genres_raw), width_ms, hot2, keep=keep)
+
+
+def _hot(left_raw: DataFrame | None, right_raw: DataFrame | None, semi: bool = False):
+    return hot_key_salts(key_counts(left_raw) if left_raw is not None else None,
+                         key_counts(right_raw) if right_raw is not None else None,
+                         DEFAULT_ROWS_PER_TASK, split_left_only=semi)
 
 
 def _raw(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -109,17 +123,19 @@ def _raw(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 def user_weather_job(spark: SparkSession, root: str) -> DataFrame:
     """Batch backfill of user_weather from user_locations and location_weathers."""
-    uw = pair_user_weather(location_side(_raw(spark, root, "user_locations")),
-                           weather_side(_raw(spark, root, "location_weathers")))
+    loc_raw, wx_raw = _raw(spark, root, "user_locations"), _raw(spark, root, "location_weathers")
+    uw = pair_user_weather(location_side(loc_raw), weather_side(wx_raw), hot=_hot(loc_raw, wx_raw))
     return uw.select(*UW_COLUMNS)
 
 
 def recommendation_job(spark: SparkSession, root: str) -> DataFrame:
     """Batch backfill of recommendations from the user_weather and user_genres topics."""
-    uw = user_weather_side(_raw(spark, root, "user_weather"))
-    g = genre_side(_raw(spark, root, "user_genres"))
+    uw_raw, g_raw = _raw(spark, root, "user_weather"), _raw(spark, root, "user_genres")
+    uw = user_weather_side(uw_raw)
+    g = genre_side(g_raw)
     pairs = band_join(uw, g, "uw_key", "g_key", "uw_ts", "g_ts", JOIN_WINDOW_MS,
-                      left_id=["uw_partition", "uw_offset"], right_id=["g_partition", "g_offset"])
+                      left_id=["uw_partition", "uw_offset"], right_id=["g_partition", "g_offset"],
+                      hot=_hot(uw_raw, g_raw))
     return pairs.select(F.col("uw_key_text").alias("key"), "email", "trackId",
                         F.greatest("uw_ts", "g_ts").alias("ts_ms"),
                         "uw_partition", "uw_offset", "g_partition", "g_offset")
@@ -191,10 +207,11 @@ def user_weather_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def location_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per place key, the share of locations with a weather report within the band."""
-    loc = location_side(_raw(spark, root, "user_locations"))
+    loc_raw = _raw(spark, root, "user_locations")
+    loc = location_side(loc_raw)
     wx = weather_side(_raw(spark, root, "location_weathers"))
     matched = band_join(loc, wx, "loc_key", "wx_key", "loc_ts", "wx_ts", JOIN_WINDOW_MS, how="left_semi",
-                        left_id=["loc_partition", "loc_offset"])
+                        left_id=["loc_partition", "loc_offset"], hot=_hot(loc_raw, None, semi=True))
     total = loc.groupBy(F.col("loc_key_text").alias("key")).agg(F.count(F.lit(1)).alias("locations"))
     hit = matched.groupBy(F.col("loc_key_text").alias("key")).agg(F.count(F.lit(1)).alias("matched"))
     return (total.join(hit, "key", "left").na.fill(0, ["matched"])
@@ -204,23 +221,25 @@ def location_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
     """Joinable locations with no weather report of the same key within the band."""
-    loc = location_side(_raw(spark, root, "user_locations"))
+    loc_raw = _raw(spark, root, "user_locations")
+    loc = location_side(loc_raw)
     wx = weather_side(_raw(spark, root, "location_weathers"))
     miss = band_join(loc, wx, "loc_key", "wx_key", "loc_ts", "wx_ts", JOIN_WINDOW_MS, how="left_anti",
-                     left_id=["loc_partition", "loc_offset"])
+                     left_id=["loc_partition", "loc_offset"], hot=_hot(loc_raw, None, semi=True))
     return miss.select(F.col("loc_partition").alias("partition"), F.col("loc_offset").alias("offset"),
                        F.col("loc_key_text").alias("key"), "email", F.col("loc_ts").alias("ts_ms"))
 
 
 def plays_without_weather(spark: SparkSession, root: str) -> DataFrame:
     """Joinable plays that met no user-weather pair of their user within the band."""
-    uw = pair_user_weather(location_side(_raw(spark, root, "user_locations")),
-                           weather_side(_raw(spark, root, "location_weathers")))
+    loc_raw, wx_raw = _raw(spark, root, "user_locations"), _raw(spark, root, "location_weathers")
+    uw = pair_user_weather(location_side(loc_raw), weather_side(wx_raw), hot=_hot(loc_raw, wx_raw))
     right = (uw.where(F.col("email").isNotNull())
              .select(F.col("email").cast("binary").alias("__uw_key"), F.col("ts_ms").alias("__uw_ts")))
-    g = genre_side(_raw(spark, root, "user_genres"))
+    g_raw = _raw(spark, root, "user_genres")
+    g = genre_side(g_raw)
     miss = band_join(g, right, "g_key", "__uw_key", "g_ts", "__uw_ts", JOIN_WINDOW_MS, how="left_anti",
-                     left_id=["g_partition", "g_offset"])
+                     left_id=["g_partition", "g_offset"], hot=_hot(g_raw, None, semi=True))
     return miss.select(F.col("g_partition").alias("partition"), F.col("g_offset").alias("offset"),
                        F.col("g_key_text").alias("key"), "trackId", F.col("g_ts").alias("ts_ms"))
 
@@ -231,7 +250,7 @@ def join_fanout_by_place(spark: SparkSession, root: str) -> DataFrame:
     weathers_raw = _raw(spark, root, "location_weathers")
     loc = location_side(locations_raw)
     wx = weather_side(weathers_raw).withColumn("wx_key_text", F.col("wx_key").cast("string"))
-    pairs = pair_user_weather(loc, wx.drop("wx_key_text"))
+    pairs = pair_user_weather(loc, wx.drop("wx_key_text"), hot=_hot(locations_raw, weathers_raw))
     per_loc = pairs.groupBy("loc_key_text", "loc_partition", "loc_offset").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_loc.groupBy(F.col("loc_key_text").alias("key")).agg(
         F.sum("n").alias("pairs"), F.max("n").alias("max_fanout"))
