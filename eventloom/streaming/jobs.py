@@ -280,3 +280,30 @@ def local_dir(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_dir(path), exist_ok=True)
+
+
+# ---------------------------------------------------------------- upserted state tables
+
+def run_latest_state_stream(spark: SparkSession, topic_path_: str, fields, table, key: str,
+                            checkpoint: str, available_now: bool = True, with_email_only: bool = False):
+    """Upsert the latest valid record per ``key`` into a versioned table, batch by batch.
+
+    Decoding is stateless; each micro-batch drops its own copies and folds
+    into the table, where the newest (ts_ms, partition, offset) per key wins,
+    so replaying a batch changes nothing.
+    """
+    from eventloom.plans.state_tables import upsert_latest
+    raw = read_topic_stream(spark, topic_path_)
+    dec = decode(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
+                            F.col("key").alias("key_bytes"), utf8_text("key").alias("key"), "value"),
+                 fields, keep=["partition", "offset", "ts_ms", "key_bytes", "key"])
+    if with_email_only:
+        rows = dec.where(F.col("valid") & F.col("email").isNotNull())
+    else:
+        rows = dec.where(F.col("valid") & F.col("key_bytes").isNotNull())
+    cols = list(dict.fromkeys(c for c in ("key", *fields, "ts_ms", "partition", "offset") if c != key))
+    rows = rows.select(key, *cols)
+
+    def sink(batch, epoch_id):
+        upsert_latest(table, batch.dropDuplicates(["partition", "offset"]), key, ["ts_ms", "partition", "offset"])
+    return _run(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
