@@ -61,13 +61,11 @@ class VersionedTable:
 
     # -- reads
     def _read_parts(self, parts: dict) -> DataFrame:
-        from functools import reduce
-        from pyspark.sql import functions as F
-        frames = [self.spark.read.schema(self.schema).parquet(p).withColumn(self.bucket_col, F.lit(int(b)).cast("long"))
-                  for b, p in sorted(parts.items())]
-        if not frames:
-            return self.spark.createDataFrame([], f"{self.schema}, {self.bucket_col} bigint")
-        return reduce(lambda a, c: a.unionByName(c), frames)
+        """One scan over the named bucket folders; the bucket id is stored in the files."""
+        schema = f"{self.schema}, {self.bucket_col} bigint"
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[p for _, p in sorted(parts.items())])
 
     def read(self) -> DataFrame:
         return self._read_parts(self.manifest()["parts"])
@@ -86,10 +84,12 @@ class VersionedTable:
         bucket_col = self.bucket_col
         m = base or self.manifest()
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(bucket_col).parquet(folder)
+        from pyspark.sql import functions as F
+        (rows.withColumn(bucket_col, F.col(bucket_col).cast("long")).withColumn("part", F.col(bucket_col))
+         .write.partitionBy("part").parquet(folder))
         parts = dict(m["parts"])
         for b in touched:
-            p = f"{folder}/{bucket_col}={b}"
+            p = f"{folder}/part={b}"
             if self._fs.exists(self._Path(p)):
                 parts[str(b)] = p
             else:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS
+from eventloom.functions.text import utf8_text
+from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS, USER_WEATHER
+from eventloom.sources.topics import read_topic_stream
 from eventloom.session import new_work_dir
 from eventloom.sources.topics import topic_path
 from eventloom.streaming import jobs
@@ -79,3 +81,51 @@ def hourly_place_pings_stream(spark: SparkSession, root: str, delay_ms: int = DE
                                 f"{work}/checkpoint", delay_ms)
     closed = spark.read.schema("key string, window_start timestamp, pings long").parquet(f"{work}/pings")
     return closed.unionByName(open_windows(spark, f"{work}/checkpoint"))
+
+
+def topic_source(spark: SparkSession, root: str) -> DataFrame:
+    """All five topics subscribed as streams, keys and values read as UTF-8 text."""
+    work = new_work_dir(spark, "topic_source")
+    for t in ALL_TOPICS:
+        s = read_topic_stream(spark, topic_path(root, t)).select(
+            "topic", "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"),
+            F.unix_millis("timestamp").alias("ts_ms"))
+
+        def sink(batch, epoch_id):
+            jobs.idempotent_append(batch, f"{work}/records", ["topic", "partition", "offset"], ["topic"])
+        jobs._run(s.writeStream.foreachBatch(sink), f"{work}/checkpoint/{t}")
+    return spark.read.parquet(f"{work}/records")
+
+
+def topic_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The streamed user_weather pairs as topic records: email key, JSON value, event time."""
+    pairs = user_weather_stream(spark, root)
+    return jobs.topic_rows_for(pairs, "email", USER_WEATHER)
+
+
+def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000) -> DataFrame:
+    """Progress of a user-weather stream with a short delay: rows in, state kept, rows dropped.
+
+    One row per micro-batch and stateful operator, from the query's progress
+    reports; records behind the watermark show up in ``dropped_by_watermark``.
+    """
+    work = new_work_dir(spark, "stream_late_data")
+    q = jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"),
+                                     topic_path(root, "location_weathers"), f"{work}/uw",
+                                     f"{work}/checkpoint", delay_ms)
+    rows = []
+    for p in q.recentProgress:
+        for i, op in enumerate(p.stateOperators):
+            rows.append((int(p.batchId), i, op.operatorName, int(op.numRowsTotal),
+                         int(op.numRowsDroppedByWatermark), int(p.numInputRows)))
+    return spark.createDataFrame(rows, "batch_id long, operator int, name string, state_rows long, "
+                                       "dropped_by_watermark long, input_rows long")
+
+
+def stream_join_resume(spark: SparkSession, root: str) -> DataFrame:
+    """The user-weather stream stopped and restarted on one checkpoint: output after both runs."""
+    work = new_work_dir(spark, "stream_join_resume")
+    for _ in range(2):
+        jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"),
+                                     topic_path(root, "location_weathers"), f"{work}/uw", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/uw").select(*jobs.UW_COLUMNS)
