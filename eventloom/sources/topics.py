@@ -73,13 +73,16 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def records(df: DataFrame, with_topic: bool = False) -> DataFrame:
-    """Each record once: rows repeating (topic,) partition and offset are copies.
-
-    The shuffle is hashed on the record id, which is evenly spread whatever the
-    key skew, and map-side partial aggregation drops copies early.
+    """Each record once.
+
+    Rows repeating a (topic,) partition and offset are byte-identical copies
+    written by a re-run sink, so dropping duplicate rows keeps exactly one row
+    per record id.  Whole-row ``distinct`` plans as a hash aggregate with
+    map-side partial de-duplication (binary columns would force a sort-based
+    aggregate under ``dropDuplicates``), and its shuffle is hashed on all
+    columns, so it is evenly spread whatever the key skew.
     """
-    cols = (["topic"] if with_topic else []) + list(RECORD_ID)
-    return df.dropDuplicates(cols)
+    return df.distinct()
 
 
 def write_topic(df: DataFrame, path: str, topic: str, key: Column, value: Column,
