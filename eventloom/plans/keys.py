@@ -19,7 +19,7 @@ from eventloom.schemas import JSON_TOPICS, LOCATION_WEATHERS, USER_LOCATIONS, US
 
 def key_variant_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Keys that differ in bytes but fold to the same text, per topic."""
-    recs = topic_records(spark, root, tuple(JSON_TOPICS)).where(F.col("key").isNotNull())
+    recs = topic_records(spark, root, tuple(JSON_TOPICS), columns=["key"]).where(F.col("key").isNotNull())
     per_key = recs.groupBy("topic", utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
     folded = per_key.withColumn("norm_key", fold_text(F.col("key")))
     groups = folded.groupBy("topic", "norm_key").agg(

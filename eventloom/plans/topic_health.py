@@ -27,9 +27,16 @@ def all_topics(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [read_topic(spark, topic_path(root, t)) for t in topics])
 
 
-def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
-    """Each record of several topic tables once."""
-    return records(all_topics(spark, root, topics), with_topic=True)
+def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS, columns=None) -> DataFrame:
+    """Each record of several topic tables once, with the record id and ``columns``.
+
+    Copies are identical, so de-duplicating the projection keeps one row per
+    record and the scan reads only the columns asked for.
+    """
+    raw = all_topics(spark, root, topics)
+    if columns is not None:
+        raw = raw.select(*TOPIC_ID, *columns)
+    return records(raw, with_topic=True)
 
 
 def topic_record_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +79,7 @@ FROM t GROUP BY topic, partition
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Holes between consecutive present offsets of each partition."""
-    ids = topic_records(spark, root).select(*TOPIC_ID)
+    ids = topic_records(spark, root, columns=[])
     prev = prior_max(ids, ["topic", "partition"], "offset", "offset", "after_offset")
     return (prev.where(F.col("offset") - F.col("after_offset") > 1)
             .select("topic", "partition", "after_offset", F.col("offset").alias("next_offset"),
@@ -96,7 +103,7 @@ FROM w WHERE "offset" - prev > 1
 
 def with_lag(spark: SparkSession, root: str) -> DataFrame:
     """Records with ts_ms and prior_max_ms: the newest timestamp at a smaller offset."""
-    recs = topic_records(spark, root).select(*TOPIC_ID, epoch_ms("timestamp").alias("ts_ms"))
+    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")])
     return prior_max(recs, ["topic", "partition"], "offset", "ts_ms", "prior_max_ms")
 
 
@@ -163,7 +170,7 @@ def retry_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Per topic, the k most frequent keys (exact bytes) with their share of all records."""
-    recs = topic_records(spark, root).select("topic", "key")
+    recs = topic_records(spark, root, columns=["key"])
     counts = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = counts.groupBy("topic").agg(F.sum("records").alias("total"))
     top = top_k_per_group(counts.where(F.col("key").isNotNull()), ["topic"],
@@ -175,9 +182,8 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def hourly_topic_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and event-time hour: records, distinct keys and null payloads."""
-    recs = topic_records(spark, root).select(
-        "topic", F.date_trunc("hour", "timestamp").alias("hour_start"), "key",
-        F.col("value").isNull().alias("null_value"))
+    recs = topic_records(spark, root, columns=[
+        F.date_trunc("hour", "timestamp").alias("hour_start"), "key", F.col("value").isNull().alias("null_value")])
     per_key = recs.groupBy("topic", "hour_start", "key").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("null_value").alias("nulls"))
     return per_key.groupBy("topic", "hour_start").agg(
@@ -199,11 +205,14 @@ FROM t GROUP BY topic, hour_start
 
 
 def long_payload_report(spark: SparkSession, root: str, limit_bytes: int = 1024) -> DataFrame:
-    """Records whose payload is longer than ``limit_bytes``."""
+    """Records whose payload is longer than ``limit_bytes``.
+
+    The size test runs before de-duplication and the payload itself is dropped
+    there, so only the few long records' ids and keys cross the shuffle.
+    """
     size = F.octet_length("value")
     raw = all_topics(spark, root).where(size > limit_bytes)
-    return records(raw, with_topic=True).select(*TOPIC_ID, F.octet_length("value").alias("value_bytes"),
-                                                utf8_text("key").alias("key"))
+    return records(raw.select(*TOPIC_ID, size.alias("value_bytes"), utf8_text("key").alias("key")), with_topic=True)
 
 
 def compacted_view(topic_df: DataFrame) -> DataFrame:
