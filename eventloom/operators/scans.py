@@ -36,3 +36,22 @@ def previous_value(df: DataFrame, group: list[str], order: str, out: str,
                    block: int = 1 << 16) -> DataFrame:
     """Add ``out``: the largest ``order`` value of the group below the row's own."""
     return prior_max(df, group, order, order, out, block)
+
+
+def ordinal(df: DataFrame, group: list[str], order: list[str], time_col: str, out: str,
+            block: int = 3_600_000) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group in ``order``.
+
+    ``order`` must start with ``time_col`` (an integral time); rows are cut
+    into time blocks, numbered inside each (group, block), and offset by the
+    row counts of the group's earlier blocks.
+    """
+    blk = F.floor(F.col(time_col) / F.lit(block)).cast("long")
+    d = df.withColumn("__blk", blk)
+    counts = d.groupBy(*group, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    carry = counts.withColumn("__carry", F.coalesce(F.sum("__n").over(
+        Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inner = Window.partitionBy(*group, "__blk").orderBy(*order)
+    return (d.join(carry.drop("__n"), [*group, "__blk"])
+            .withColumn(out, (F.row_number().over(inner) + F.col("__carry")).cast("long"))
+            .drop("__blk", "__carry"))

@@ -16,15 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.operators.ranking import top_k
+from eventloom.operators.scans import ordinal
 from eventloom.plans.ingest import decoded, joinable
 from eventloom.schemas import USER_GENRES
 
 
 def _split(plays: DataFrame, holdout: float = 0.2, min_plays: int = 5) -> tuple[DataFrame, DataFrame]:
     plays = plays.select("email", "trackId", "ts_ms", "partition", "offset")
-    w = Window.partitionBy("email").orderBy("ts_ms", "partition", "offset")
-    n = F.count(F.lit(1)).over(Window.partitionBy("email"))
-    ranked = plays.withColumn("i", F.row_number().over(w)).withColumn("n", n).where(F.col("n") >= min_plays)
+    n = plays.groupBy("email").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_plays)
+    ranked = ordinal(plays.join(n, "email"), ["email"], ["ts_ms", "partition", "offset"], "ts_ms", "i")
     cut = F.col("n") - F.floor(F.col("n") * holdout)
     return ranked.where(F.col("i") <= cut), ranked.where(F.col("i") > cut)
 
@@ -49,24 +50,48 @@ def _first_unseen(cands: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+def _ranked_popularity(train: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` most played training tracks with their position, by distributed take-ordered."""
+    pop = train.groupBy("trackId").agg(F.count(F.lit(1)).alias("plays"))
+    top = pop.agg(F.max("plays")).first()[0] or 1
+    order = [F.desc("plays"), F.asc("trackId")]
+    return (top_k(pop, order, depth, rank_col="pos")
+            .withColumn("pop", F.log1p("plays") / F.log1p(F.lit(top))))
+
+
+def _max_depth(tiers: DataFrame) -> int:
+    return int(tiers.agg(F.max("depth")).first()[0] or 0)
+
+
 def popularity_recommendations(train: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, the k most played training tracks they have not played."""
     seen = train.select("email", "trackId").distinct()
-    pop = train.groupBy("trackId").agg(F.count(F.lit(1)).alias("plays"))
-    ranked = pop.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("plays"), F.asc("trackId"))))
-    tiers = _tiers(seen, k)
+    tiers = _tiers(seen, k).cache()
+    ranked = _ranked_popularity(train, _max_depth(tiers))
     want = tiers.select("email", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
     cands = want.join(ranked, "pos").select("email", "trackId", (-F.col("pos")).cast("double").alias("score"))
     return _first_unseen(cands, seen, k).select("email", "rank", "trackId")
 
 
+def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
+    """Consecutive int ids for the distinct values of ``col``.
+
+    ``monotonically_increasing_id`` packs (task, row in task); the distinct
+    values are checkpointed first so a recomputation cannot renumber them, and
+    each task's rows are shifted by the row counts of the tasks before it.
+    """
+    distinct = values.select(col).distinct().withColumn("__m", F.monotonically_increasing_id()).checkpoint()
+    task, row = F.shiftright("__m", 33), F.col("__m").bitwiseAND(F.lit((1 << 33) - 1))
+    per_task = distinct.groupBy(task.alias("__t")).agg(F.count(F.lit(1)).alias("__c"))
+    starts = per_task.withColumn("__s", F.coalesce(F.sum("__c").over(
+        Window.orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (distinct.withColumn("__t", task).join(F.broadcast(starts.select("__t", "__s")), "__t")
+            .select(col, (F.col("__s") + row).cast("int").alias(out)))
+
+
 def _index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense int ids for listeners and tracks, as ALS needs; ranks of hashes keep them stable."""
-    users = counts.select("email").distinct().withColumn("uid", F.xxhash64("email"))
-    items = counts.select("trackId").distinct().withColumn("iid", F.xxhash64("trackId"))
-    users = users.withColumn("u", (F.dense_rank().over(Window.orderBy("uid", "email")) - 1).cast("int"))
-    items = items.withColumn("i", (F.dense_rank().over(Window.orderBy("iid", "trackId")) - 1).cast("int"))
-    return users.select("email", "u"), items.select("trackId", "i")
+    """Dense int ids for listeners and tracks, as ALS needs."""
+    return _dense_ids(counts, "email", "u"), _dense_ids(counts, "trackId", "i")
 
 
 def fit_affinity(train: DataFrame, rank: int = 16, reg: float = 0.05, alpha: float = 40.0,
@@ -81,19 +106,12 @@ def fit_affinity(train: DataFrame, rank: int = 16, reg: float = 0.05, alpha: flo
     return model, users, items
 
 
-def _popularity(train: DataFrame) -> DataFrame:
-    pop = train.groupBy("trackId").agg(F.count(F.lit(1)).alias("plays"))
-    top = pop.agg(F.max("plays")).first()[0] or 1
-    return (pop.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("plays"), F.asc("trackId"))))
-            .withColumn("pop", F.log1p("plays") / F.log1p(F.lit(top))))
-
-
 def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """(email, trackId, pop, affinity) for each listener's candidates: the top popular
     tracks and the top ALS tracks, each as deep as the listener's tier."""
     seen = train.select("email", "trackId").distinct()
-    pop = _popularity(train)
-    tiers = _tiers(seen, k).join(users, "email")
+    tiers = _tiers(seen, k).join(users, "email").cache()
+    pop = _ranked_popularity(train, _max_depth(tiers))
     want = tiers.select("email", "u", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
     from_pop = want.join(pop.select("pos", "trackId"), "pos").select("email", "u", "trackId")
     parts = []
