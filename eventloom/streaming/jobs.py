@@ -18,6 +18,7 @@ stopped job restarted on the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,28 +38,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def _any_of(rows: list[tuple], cols: list[str], make):
+    cond = None
+    for t in rows:
+        c = make(dict(zip(cols, t)))
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
 def idempotent_append(batch: DataFrame, out_path: str, id_cols: list[str], part_cols: list[str]) -> None:
     """Append rows whose id is not yet in ``out_path``, partitioned by ``part_cols``.
 
-    Copies inside the batch are dropped; existing ids are looked up only in
-    the partitions this batch touches.  The id must determine the partition.
+    Copies inside the batch are dropped.  Existing ids are looked up only in
+    the folders this batch touches and, within them, in each topic partition's
+    offset range of the batch; files written by earlier batches carry tight
+    offset statistics, so Parquet skips those that cannot overlap.  The id
+    (ending in partition, offset) must determine the folder.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(id_cols)
+    cached = rows = batch.dropDuplicates(id_cols).cache()
     if _exists(spark, out_path):
         touched = [tuple(r) for r in rows.select(*part_cols).distinct().collect()]
+        group = id_cols[:-1]
+        spans = [tuple(r) for r in rows.groupBy(*group).agg(F.min(id_cols[-1]), F.max(id_cols[-1])).collect()]
         if touched:
-            existing = spark.read.schema(rows.schema).parquet(out_path)
-            cond = None
-            for t in touched:
-                c = None
-                for col, v in zip(part_cols, t):
-                    e = F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
-                    c = e if c is None else (c & e)
-                cond = c if cond is None else (cond | c)
-            seen = existing.where(cond).select(*id_cols)
+            def eq(col, v):
+                return F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
+            in_folders = _any_of(touched, part_cols, lambda d: reduce(lambda a, b: a & b, [eq(c, v) for c, v in d.items()]))
+            in_spans = _any_of(spans, [*group, "__lo", "__hi"], lambda d: reduce(
+                lambda a, b: a & b, [eq(c, d[c]) for c in group] + [F.col(id_cols[-1]).between(d["__lo"], d["__hi"])]))
+            seen = (spark.read.schema(rows.schema).parquet(out_path)
+                    .where(in_folders & in_spans).select(*id_cols))
             rows = rows.join(seen, id_cols, "left_anti")
     rows.write.mode("append").partitionBy(*part_cols).parquet(out_path)
+    cached.unpersist()
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, process_time: str | None = None):
