@@ -79,6 +79,9 @@ def main(argv=None) -> int:
     add("user-weather-stream", "locations", "weathers", "out", "checkpoint")
     add("recommendation-stream", "user-weather", "genres", "out", "checkpoint")
     add("recommendation-chain-stream", "locations", "weathers", "genres", "out", "user-weather-out", "checkpoint")
+    dp = sub.add_parser("dedup", help="write one de-duplicated table per topic")
+    dp.add_argument("--tables", required=True)
+    dp.add_argument("--out", required=True)
     rp = sub.add_parser("report")
     rp.add_argument("name", choices=sorted(REPORTS))
     rp.add_argument("--tables", required=True)
@@ -87,7 +90,9 @@ def main(argv=None) -> int:
 
     spark = build_session(a.master, app_name=f"eventloom-{a.cmd}")
     once = not getattr(a, "continuous", False)
-    if a.cmd == "report":
+    if a.cmd == "dedup":
+        topic_health.write_deduplicated(spark, a.tables, a.out)
+    elif a.cmd == "report":
         REPORTS[a.name](spark, a.tables).write.mode("overwrite").parquet(a.out)
     elif a.cmd == "user-weather":
         uw = recommend.pair_user_weather(recommend.location_side(read_topic(spark, a.locations)),

@@ -32,12 +32,6 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
             .drop("__blk", "__carry"))
 
 
-def previous_value(df: DataFrame, group: list[str], order: str, out: str,
-                   block: int = 1 << 16) -> DataFrame:
-    """Add ``out``: the largest ``order`` value of the group below the row's own."""
-    return prior_max(df, group, order, order, out, block)
-
-
 def ordinal(df: DataFrame, group: list[str], order: list[str], time_col: str, out: str,
             block: int = 3_600_000) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order``.

@@ -121,7 +121,7 @@ def group_names(commits: DataFrame) -> list[str]:
 def resume_positions(spark: SparkSession, root: str) -> DataFrame:
     """For each group and partition: the start offset of a restarted reader and records awaiting it."""
     commits = read_commits(spark, table_path(root, COMMITS_TABLE))
-    ids = records(all_topics(spark, root).select("topic", "partition", "offset"), with_topic=True)
+    ids = records(all_topics(spark, root).select("topic", "partition", "offset"))
     bounds = partition_bounds(ids)
     starts = start_positions(commits, bounds, group_names(commits))
     pending = (ids.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])

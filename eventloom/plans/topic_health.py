@@ -36,7 +36,7 @@ def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS, columns=Non
     raw = all_topics(spark, root, topics)
     if columns is not None:
         raw = raw.select(*TOPIC_ID, *columns)
-    return records(raw, with_topic=True)
+    return records(raw)
 
 
 def topic_record_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +212,7 @@ def long_payload_report(spark: SparkSession, root: str, limit_bytes: int = 1024)
     """
     size = F.octet_length("value")
     raw = all_topics(spark, root).where(size > limit_bytes)
-    return records(raw.select(*TOPIC_ID, size.alias("value_bytes"), utf8_text("key").alias("key")), with_topic=True)
+    return records(raw.select(*TOPIC_ID, size.alias("value_bytes"), utf8_text("key").alias("key")))
 
 
 def compacted_view(topic_df: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventloom.schemas import COMMITS, ENVELOPE
 
-RECORD_ID = ("partition", "offset")
 
 
 def table_path(root: str, table: str) -> str:
@@ -72,7 +71,7 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return _conform(spark.read.schema(COMMITS).parquet(path), COMMITS)
 
 
-def records(df: DataFrame, with_topic: bool = False) -> DataFrame:
+def records(df: DataFrame) -> DataFrame:
     """Each record once.
 
     Rows repeating a (topic,) partition and offset are byte-identical copies
@@ -83,17 +82,3 @@ def records(df: DataFrame, with_topic: bool = False) -> DataFrame:
     columns, so it is evenly spread whatever the key skew.
     """
     return df.distinct()
-
-
-def write_topic(df: DataFrame, path: str, topic: str, key: Column, value: Column,
-                ts: Column, mode: str = "append") -> None:
-    """Append rows to a Parquet topic as (key bytes, value bytes, topic, timestamp)."""
-    out = df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"),
-                    F.lit(topic).alias("topic"), ts.cast("timestamp").alias("timestamp"))
-    out.write.mode(mode).parquet(path)
-
-
-def topic_rows(df: DataFrame, topic: str, key: Column, value: Column, ts_ms: Column) -> DataFrame:
-    """Shape rows as a topic sink expects them: key and value bytes, event time."""
-    return df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"),
-                     F.lit(topic).alias("topic"), F.timestamp_millis(ts_ms).alias("timestamp"))

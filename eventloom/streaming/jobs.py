@@ -286,15 +286,6 @@ def topic_rows_for(table: DataFrame, key_col: str, fields) -> DataFrame:
                         F.timestamp_millis("ts_ms").alias("timestamp"))
 
 
-def local_dir(path: str) -> str:
-    return path.replace("file:", "", 1) if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_dir(path), exist_ok=True)
-
-
 # ---------------------------------------------------------------- upserted state tables
 
 def run_latest_state_stream(spark: SparkSession, topic_path_: str, fields, table, key: str,
