@@ -184,10 +184,11 @@ def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int
 
 
 def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_path: str, out_path: str,
-                            checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True):
+                            checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
+                            max_files_per_trigger: int | None = None):
     """Join the two place topics as they arrive; append pairs to the user_weather table."""
-    df = user_weather_stream_df(read_topic_stream(spark, locations_path),
-                                read_topic_stream(spark, weathers_path), delay_ms)
+    df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
+                                read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     return _run(w, checkpoint, available_now)
 

@@ -72,3 +72,19 @@ def test_archive_holds_each_record_once(spark, small_root):
     arch = sq.topic_archive_stream(spark, small_root)
     assert bag(arch.drop("event_date").collect()) == bag(topic_health.topic_record_dedup(spark, small_root).collect())
     assert arch.where("event_date <> to_date(timestamp)").count() == 0
+
+
+def test_join_state_levels_off(spark, small_root, scratch):
+    """With a short delay, buffered rows stay far below the rows read as input grows."""
+    loc = _split(f"{small_root}/user_locations_raw.parquet", f"{scratch}/loc", 8)
+    wx = _split(f"{small_root}/location_weathers_raw.parquet", f"{scratch}/wx", 8)
+    q = jobs.run_user_weather_stream(spark, f"{scratch}/loc", f"{scratch}/wx", f"{scratch}/uw", f"{scratch}/cp",
+                                     delay_ms=600_000, max_files_per_trigger=1)
+    progress = [p for p in q.recentProgress if p.stateOperators]
+    assert len(progress) >= 8
+    join_state = [max(op.numRowsTotal for op in p.stateOperators) for p in progress]
+    read = sum(p.numInputRows for p in progress)
+    assert max(join_state) < read / 3
+    assert join_state[-1] <= 2 * max(join_state[: len(join_state) // 2] or [0]) + 100
+    got = bag(spark.read.parquet(f"{scratch}/uw").select(*jobs.UW_COLUMNS).collect())
+    assert not (got - bag(recommend.user_weather_job(spark, small_root).collect()))
