@@ -62,9 +62,12 @@ def decode(df: DataFrame, fields, value: str = "value", keep: list[str] | None =
                        F.from_json(text, "map<string, variant>", STRICT_OPTIONS).alias("__m"))
     reason = _reason(F.col("__v"), F.col("__t"), F.col("__m"), fields)
     with_reason = parsed.select(*keep, "__m", reason.alias("reason"))
-    return with_reason.select(*keep, *[F.when(F.col("reason").isNull(), _field(F.col("__m"), f)).alias(f)
-                                       for f in fields],
-                              F.col("reason").isNull().alias("valid"), "reason")
+    out = [*[F.col(c) for c in keep], *[F.when(F.col("reason").isNull(), _field(F.col("__m"), f)).alias(f)
+                                        for f in fields],
+           F.col("reason").isNull().alias("valid"), F.col("reason")]
+    # The rows leave through a generator: later filters on decoded columns
+    # cannot be pushed beneath it, so the parse is never copied into them.
+    return with_reason.select(F.inline(F.array(F.struct(*out))))
 
 
 def compact_json(fields) -> Column:

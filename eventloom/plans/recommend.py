@@ -34,9 +34,14 @@ REC_COLUMNS = ["key", "email", "trackId", "ts_ms", "uw_partition", "uw_offset",
 
 # ---------------------------------------------------------------- join inputs
 
+def _keyed(raw: DataFrame) -> DataFrame:
+    """Records with a key; the test reaches the Parquet scan, before any decoding."""
+    return raw.where(F.col("key").isNotNull())
+
+
 def location_side(locations_raw: DataFrame) -> DataFrame:
     """Joinable user locations: loc_key (bytes), loc_ts, email, record id."""
-    return (joinable(decode_topic(locations_raw, USER_LOCATION))
+    return (joinable(decode_topic(_keyed(locations_raw), USER_LOCATION))
             .select(F.col("key_bytes").alias("loc_key"), F.col("key").alias("loc_key_text"),
                     F.col("ts_ms").alias("loc_ts"), "email",
                     F.col("partition").alias("loc_partition"), F.col("offset").alias("loc_offset")))
@@ -44,14 +49,14 @@ def location_side(locations_raw: DataFrame) -> DataFrame:
 
 def weather_side(weathers_raw: DataFrame) -> DataFrame:
     """Joinable weather reports: wx_key (bytes), wx_ts, weatherType, record id."""
-    return (joinable(decode_topic(weathers_raw, LOCATION_WEATHER))
+    return (joinable(decode_topic(_keyed(weathers_raw), LOCATION_WEATHER))
             .select(F.col("key_bytes").alias("wx_key"), F.col("ts_ms").alias("wx_ts"), "weatherType",
                     F.col("partition").alias("wx_partition"), F.col("offset").alias("wx_offset")))
 
 
 def genre_side(genres_raw: DataFrame) -> DataFrame:
     """Joinable plays: g_key (bytes), g_ts, trackId, record id."""
-    return (joinable(decode_topic(genres_raw, USER_GENRE))
+    return (joinable(decode_topic(_keyed(genres_raw), USER_GENRE))
             .select(F.col("key_bytes").alias("g_key"), F.col("key").alias("g_key_text"),
                     F.col("ts_ms").alias("g_ts"), "trackId",
                     F.col("partition").alias("g_partition"), F.col("offset").alias("g_offset")))
@@ -59,7 +64,7 @@ def genre_side(genres_raw: DataFrame) -> DataFrame:
 
 def user_weather_side(user_weather_raw: DataFrame) -> DataFrame:
     """Joinable user-weather records: uw_key (bytes), uw_ts, email, record id."""
-    return (joinable(decode_topic(user_weather_raw, USER_WEATHER))
+    return (joinable(decode_topic(_keyed(user_weather_raw), USER_WEATHER))
             .select(F.col("key_bytes").alias("uw_key"), F.col("key").alias("uw_key_text"),
                     F.col("ts_ms").alias("uw_ts"), "email",
                     F.col("partition").alias("uw_partition"), F.col("offset").alias("uw_offset")))
