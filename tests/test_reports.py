@@ -231,3 +231,63 @@ def test_lateness_quantiles_rank_error(spark, small_root, raw):
             lo, hi = q * n - 0.001 * n, q * n + 0.001 * n
             ranks = [i + 1 for i, x in enumerate(lags) if x == v]
             assert ranks and any(lo - 1 <= i <= hi + 1 for i in range(ranks[0], ranks[-1] + 1)), (t, q)
+
+
+def test_distinct_users_estimate_within_bounds(spark, small_root, dec):
+    exact = collections.defaultdict(set)
+    for r in dec["user_locations"]:
+        if r["valid"] and r["key_bytes"] is not None:
+            exact[r["key"]]
+            if r["email"] is not None:
+                exact[r["key"]].add(r["email"])
+    got = {r.key: r.users_est for r in estimates.approx_distinct_users_per_place(spark, small_root).collect()}
+    assert set(got) == set(exact)
+    for k, users in exact.items():
+        n = len(users)
+        assert abs(got[k] - n) <= 0.05 * n
+        if n <= 100:
+            assert got[k] == n
+
+
+def test_similar_listener_pairs(spark, small_root, dec):
+    import itertools
+    sets = collections.defaultdict(set)
+    for r in dec["user_genres"]:
+        if r["valid"] and r["key_bytes"] is not None and r["trackId"] is not None:
+            sets[r["key"]].add(r["trackId"])
+    big = {k: v for k, v in sets.items() if len(v) >= 5}
+    truth = {}
+    for a, b in itertools.combinations(sorted(big, key=lambda s: s.encode()), 2):
+        shared = len(big[a] & big[b])
+        j = shared / len(big[a] | big[b])
+        if j >= 0.6:
+            truth[(a, b)] = (shared, j)
+    got = {(r.email_a, r.email_b): (r.shared, r.jaccard) for r in estimates.similar_listener_pairs(spark, small_root).collect()}
+    assert all(k in truth and got[k][0] == truth[k][0] and abs(got[k][1] - truth[k][1]) < 1e-12 for k in got)
+    assert len(set(got) & set(truth)) >= 0.95 * len(truth)
+
+
+def test_weather_track_preference(spark, small_root):
+    from eventloom.plans import recommend
+    con = oracle.connect(small_root)
+    rows = con.execute(f"""
+        WITH uw AS ({oracle.USER_WEATHER_SQL}), c AS ({oracle.CHAIN_SQL})
+        SELECT uw.weatherType, c.trackId FROM c JOIN uw USING (loc_partition, loc_offset, wx_partition, wx_offset)
+        WHERE c.trackId IS NOT NULL AND uw.weatherType IS NOT NULL""").fetchall()
+    counts = collections.defaultdict(collections.Counter)
+    for w, t in rows:
+        counts[fold(w)][t] += 1
+    want = []
+    for w, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+        want += [(w, i + 1, t, n) for i, (t, n) in enumerate(ranked)]
+    assert bag(recommend.weather_track_preference(spark, small_root).collect()) == bag(want)
+
+
+def test_plays_without_weather_law(spark, small_root, dec):
+    from eventloom.plans import recommend
+    con = oracle.connect(small_root)
+    used = {tuple(r) for r in con.execute(f"SELECT DISTINCT g_partition, g_offset FROM ({oracle.CHAIN_SQL})").fetchall()}
+    joinable = {(r["partition"], r["offset"]) for r in dec["user_genres"] if r["valid"] and r["key_bytes"] is not None}
+    got = {(r.partition, r.offset) for r in recommend.plays_without_weather(spark, small_root).collect()}
+    assert got == joinable - used
