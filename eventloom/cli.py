@@ -66,6 +66,8 @@ def main(argv=None) -> int:
         sp = sub.add_parser(name)
         for a in args:
             sp.add_argument(f"--{a}", required=a not in ("rejects", "user-weather-out", "checkpoint"))
+        if name.endswith("-stream"):
+            sp.add_argument("--rejects", default=None)
         sp.add_argument("--window-ms", type=int, default=JOIN_WINDOW_MS)
         sp.add_argument("--delay-ms", type=int, default=DEFAULT_DELAY_MS)
         sp.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
@@ -105,9 +107,8 @@ def main(argv=None) -> int:
         from eventloom.operators.band_join import band_join
         pairs = band_join(uw, g, "uw_key", "g_key", "uw_ts", "g_ts", a.window_ms,
                           left_id=["uw_partition", "uw_offset"], right_id=["g_partition", "g_offset"])
-        recs = pairs.select(F.col("email"), "trackId", F.greatest("uw_ts", "g_ts").alias("ts_ms"),
-                            F.col("uw_key").alias("key"))
-        _write_topic(recs, a.out, "recommendations", "key", RECOMMENDATION)
+        recs = pairs.select(F.col("email"), "trackId", F.greatest("uw_ts", "g_ts").alias("ts_ms"))
+        _write_topic(recs, a.out, "recommendations", "email", RECOMMENDATION)
         _rejects(spark, {USER_WEATHER_TOPIC: a.user_weather, USER_GENRES: a.genres}, a.rejects)
     elif a.cmd == "recommendation-chain":
         loc, wx, g = (read_topic(spark, x) for x in (a.locations, a.weathers, a.genres))
@@ -124,12 +125,14 @@ def main(argv=None) -> int:
         else:
             songs.run_songs_filter(spark, a.songs, a.out)
     elif a.cmd == "user-weather-stream":
-        jobs.run_user_weather_stream(spark, a.locations, a.weathers, a.out, a.checkpoint, a.delay_ms, once)
+        jobs.run_user_weather_stream(spark, a.locations, a.weathers, a.out, a.checkpoint, a.delay_ms, once,
+                                     rejects_path=a.rejects)
     elif a.cmd == "recommendation-stream":
-        jobs.run_recommendation_stream(spark, a.user_weather, a.genres, a.out, a.checkpoint, a.delay_ms, once)
+        jobs.run_recommendation_stream(spark, a.user_weather, a.genres, a.out, a.checkpoint, a.delay_ms, once,
+                                       rejects_path=a.rejects)
     elif a.cmd == "recommendation-chain-stream":
         jobs.run_recommendation_chain_stream(spark, a.locations, a.weathers, a.genres, a.user_weather_out,
-                                             a.out, a.checkpoint, a.delay_ms, once)
+                                             a.out, a.checkpoint, a.delay_ms, once, rejects_path=a.rejects)
     if not once:
         spark.streams.awaitAnyTermination()
     return 0

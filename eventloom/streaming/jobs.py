@@ -159,6 +159,34 @@ def stream_band_join(left: DataFrame, right: DataFrame, lk: str, rk: str, lt: st
     return lb.join(rb, cond, "inner").drop("__b", "__rb")
 
 
+# ---------------------------------------------------------------- rejects
+
+def run_rejects_stream(spark: SparkSession, inputs: dict[str, str], rejects_path: str, checkpoint_root: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
+    """Quarantine invalid payloads of each JSON topic stream into a rejects table.
+
+    One stateless query per topic, each with its own checkpoint and its own
+    ``topic=<name>`` folder; records are appended once by record id, so copies
+    in the input and replayed batches add nothing.
+    """
+    from eventloom.plans.ingest import quarantine
+    from eventloom.schemas import JSON_TOPICS
+    queries = []
+    for topic, path in inputs.items():
+        raw = read_topic_stream(spark, path, max_files_per_trigger)
+        dec = decode(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
+                                utf8_text("key").alias("key"), "value"),
+                     JSON_TOPICS[topic], keep=["partition", "offset", "ts_ms", "key", "value"])
+        rows = (quarantine(dec, topic).drop("topic")
+                .withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")))
+        target = f"{rejects_path}/topic={topic}"
+
+        def sink(batch, epoch_id, target=target):
+            idempotent_append(batch, target, ["partition", "offset"], ["offset_block"])
+        queries.append(_run(rows.writeStream.foreachBatch(sink), f"{checkpoint_root}/{topic}", available_now))
+    return queries
+
+
 # ---------------------------------------------------------------- user_weather
 
 UW_COLUMNS = ["key", "email", "weatherType", "ts_ms", "loc_partition", "loc_offset",
@@ -185,8 +213,11 @@ def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int
 
 def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_path: str, out_path: str,
                             checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
-                            max_files_per_trigger: int | None = None):
+                            max_files_per_trigger: int | None = None, rejects_path: str | None = None):
     """Join the two place topics as they arrive; append pairs to the user_weather table."""
+    if rejects_path:
+        run_rejects_stream(spark, {"user_locations": locations_path, "location_weathers": weathers_path},
+                           rejects_path, f"{checkpoint}-rejects", available_now, max_files_per_trigger)
     df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
                                 read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
@@ -220,8 +251,12 @@ def recommendation_stream_df(uw_raw: DataFrame, genres_raw: DataFrame, delay_ms:
 
 
 def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genres_path: str, out_path: str,
-                              checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True):
+                              checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
+                              rejects_path: str | None = None):
     """Join user_weather with plays as they arrive; append to the recommendations table."""
+    if rejects_path:
+        run_rejects_stream(spark, {"user_weather": user_weather_path, "user_genres": genres_path},
+                           rejects_path, f"{checkpoint}-rejects", available_now)
     df = recommendation_stream_df(read_topic_stream(spark, user_weather_path),
                                   read_topic_stream(spark, genres_path), delay_ms)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
@@ -258,10 +293,14 @@ def chain_stage_two_df(spark: SparkSession, user_weather_path: str, genres_raw:
 def run_recommendation_chain_stream(spark: SparkSession, locations_path: str, weathers_path: str,
                                     genres_path: str, user_weather_path: str, out_path: str,
                                     checkpoint_root: str, delay_ms: int = DEFAULT_DELAY_MS,
-                                    available_now: bool = True):
+                                    available_now: bool = True, rejects_path: str | None = None):
     """Three raw topics to recommendations through a user_weather table, two checkpointed stages."""
     q1 = run_user_weather_stream(spark, locations_path, weathers_path, user_weather_path,
-                                 f"{checkpoint_root}/user_weather", delay_ms, available_now)
+                                 f"{checkpoint_root}/user_weather", delay_ms, available_now,
+                                 rejects_path=rejects_path)
+    if rejects_path:
+        run_rejects_stream(spark, {"user_genres": genres_path}, rejects_path,
+                           f"{checkpoint_root}/genre-rejects", available_now)
     df = chain_stage_two_df(spark, user_weather_path, read_topic_stream(spark, genres_path), delay_ms)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     q2 = _run(w, f"{checkpoint_root}/recommendations", available_now)

@@ -88,3 +88,15 @@ def test_join_state_levels_off(spark, small_root, scratch):
     assert join_state[-1] <= 2 * max(join_state[: len(join_state) // 2] or [0]) + 100
     got = bag(spark.read.parquet(f"{scratch}/uw").select(*jobs.UW_COLUMNS).collect())
     assert not (got - bag(recommend.user_weather_job(spark, small_root).collect()))
+
+
+def test_stream_rejects_equal_batch_quarantine(spark, small_root, scratch):
+    from eventloom.plans import ingest
+    from eventloom.sources.topics import topic_path
+    inputs = {t: topic_path(small_root, t) for t in ("user_locations", "user_genres")}
+    for _ in range(2):
+        jobs.run_rejects_stream(spark, inputs, f"{scratch}/rejects", f"{scratch}/cp")
+    cols = ["topic", "partition", "offset", "ts_ms", "key", "payload", "reason"]
+    got = spark.read.parquet(f"{scratch}/rejects").select(*cols)
+    want = ingest.json_reject_quarantine(spark, small_root).where("topic in ('user_locations', 'user_genres')")
+    assert bag(got.collect()) == bag(want.select(*cols).collect())
