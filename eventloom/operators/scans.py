@@ -12,24 +12,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
-              block: int = 1 << 16, following: bool = False) -> DataFrame:
-    """Add ``out``: the max of ``value`` over rows of the same group strictly before
-    (or, with ``following``, strictly after) the row in ``order``; null if none.
+def neighbour_max(df: DataFrame, group: list[str], order: str, value: str, before: str | None = None,
+                  after: str | None = None, block: int = 1 << 16) -> DataFrame:
+    """Add the max of ``value`` over rows of the same group strictly before
+    (column ``before``) and/or strictly after (column ``after``) each row in
+    ``order``; null where there is none.  ``order`` must be unique within a
+    group and integral.
 
-    ``order`` must be unique within a group and integral.
+    One aggregation gives each block's max, one window over those block rows
+    gives every block its carry-in from either side, and one window inside the
+    (group, block) partitions finishes both directions.
     """
-    blk = F.floor(F.col(order) / F.lit(block)).cast("long")
-    d = df.withColumn("__blk", blk)
-    ordering = F.col(order).desc() if following else F.col(order).asc()
-    inner_w = Window.partitionBy(*group, "__blk").orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)
+    d = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
     blocks = d.groupBy(*group, "__blk").agg(F.max(value).alias("__bmax"))
-    border = F.col("__blk").desc() if following else F.col("__blk").asc()
-    outer_w = Window.partitionBy(*group).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.withColumn("__carry", F.max("__bmax").over(outer_w)).drop("__bmax")
-    return (d.join(carry, [*group, "__blk"], "left")
-            .withColumn(out, F.greatest(F.max(value).over(inner_w), F.col("__carry")))
-            .drop("__blk", "__carry"))
+    outer = Window.partitionBy(*group).orderBy("__blk")
+    inner = Window.partitionBy(*group, "__blk").orderBy(order)
+    carry_cols, outs = [], []
+    if before:
+        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("__cb"))
+        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, -1)),
+                               F.col("__cb")).alias(before))
+    if after:
+        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(1, Window.unboundedFollowing)).alias("__ca"))
+        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(1, Window.unboundedFollowing)),
+                               F.col("__ca")).alias(after))
+    carry = blocks.select(*group, "__blk", *carry_cols)
+    return d.join(carry, [*group, "__blk"], "left").select(*df.columns, *outs)
+
+
+def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
+              block: int = 1 << 16, following: bool = False) -> DataFrame:
+    """Add ``out``: the max of ``value`` over rows of the group strictly before
+    (or, with ``following``, strictly after) the row in ``order``."""
+    if following:
+        return neighbour_max(df, group, order, value, after=out, block=block)
+    return neighbour_max(df, group, order, value, before=out, block=block)
 
 
 def ordinal(df: DataFrame, group: list[str], order: list[str], time_col: str, out: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import epoch_ms, utf8_text
 from eventloom.operators.ranking import top_k_per_group
-from eventloom.operators.scans import prior_max
+from eventloom.operators.scans import neighbour_max, prior_max
 from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS
 from eventloom.sources.topics import read_topic, records, topic_path
 
@@ -137,8 +137,8 @@ FROM w WHERE ts_ms < prior_max_ms - 86400000
 
 def lateness_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records, backward steps, largest lag, day-late and far-ahead records."""
-    lagged = with_lag(spark, root)
-    both = prior_max(lagged, ["topic", "partition"], "offset", "ts_ms", "later_max_ms", following=True)
+    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")])
+    both = neighbour_max(recs, ["topic", "partition"], "offset", "ts_ms", before="prior_max_ms", after="later_max_ms")
     lag = F.col("prior_max_ms") - F.col("ts_ms")
     return both.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),

@@ -291,3 +291,26 @@ def test_plays_without_weather_law(spark, small_root, dec):
     joinable = {(r["partition"], r["offset"]) for r in dec["user_genres"] if r["valid"] and r["key_bytes"] is not None}
     got = {(r.partition, r.offset) for r in recommend.plays_without_weather(spark, small_root).collect()}
     assert got == joinable - used
+
+
+def test_weather_asof_location(spark, small_root):
+    con = oracle.connect(small_root)
+    want = con.execute("""
+        WITH l AS (SELECT * FROM user_locations_dec WHERE valid AND key_bytes IS NOT NULL),
+        w AS (SELECT * FROM location_weathers_dec WHERE valid AND key_bytes IS NOT NULL),
+        c AS (SELECT l.partition lp, l."offset" lo, w.weatherType, w.ts_ms wts, w.partition wp, w."offset" wo,
+                     row_number() OVER (PARTITION BY l.partition, l."offset"
+                                        ORDER BY w.ts_ms DESC, w.partition DESC, w."offset" DESC) rn
+              FROM l JOIN w ON l.key_bytes = w.key_bytes AND w.ts_ms <= l.ts_ms)
+        SELECT l.partition, l."offset", l.key, l.email, l.ts_ms, c.weatherType, c.wts, c.wp, c.wo
+        FROM l LEFT JOIN c ON c.lp = l.partition AND c.lo = l."offset" AND c.rn = 1""").fetchall()
+    assert bag(users.weather_asof_location(spark, small_root).collect()) == bag(want)
+
+
+def test_weather_coverage_gaps(spark, small_root):
+    con = oracle.connect(small_root)
+    want = con.execute("""
+        WITH t AS (SELECT DISTINCT key, ts_ms FROM location_weathers_dec WHERE valid AND key_bytes IS NOT NULL),
+        x AS (SELECT key, lag(ts_ms) OVER (PARTITION BY key ORDER BY ts_ms) a, ts_ms b FROM t)
+        SELECT key, a, b, b - a FROM x WHERE b - a > 600000""").fetchall()
+    assert bag(users.weather_coverage_gaps(spark, small_root).collect()) == bag(want)
