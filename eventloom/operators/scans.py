@@ -19,23 +19,27 @@ def neighbour_max(df: DataFrame, group: list[str], order: str, value: str, befor
     ``order``; null where there is none.  ``order`` must be unique within a
     group and integral.
 
-    One aggregation gives each block's max, one window over those block rows
-    gives every block its carry-in from either side, and one window inside the
-    (group, block) partitions finishes both directions.
+    One aggregation gives each block's max, windows over those block rows give
+    every block its carry-in from either side, and windows inside the
+    (group, block) partitions finish both directions.
     """
     d = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
     blocks = d.groupBy(*group, "__blk").agg(F.max(value).alias("__bmax"))
-    outer = Window.partitionBy(*group).orderBy("__blk")
-    inner = Window.partitionBy(*group, "__blk").orderBy(order)
+    # Both directions use running frames (unbounded preceding up to the row
+    # before); "after" runs over descending order, because a frame reaching to
+    # unbounded following is recomputed for every row.
+    prior = (Window.unboundedPreceding, -1)
     carry_cols, outs = [], []
     if before:
-        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("__cb"))
-        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, -1)),
-                               F.col("__cb")).alias(before))
+        outer = Window.partitionBy(*group).orderBy(F.col("__blk").asc())
+        inner = Window.partitionBy(*group, "__blk").orderBy(F.col(order).asc())
+        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(*prior)).alias("__cb"))
+        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(*prior)), F.col("__cb")).alias(before))
     if after:
-        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(1, Window.unboundedFollowing)).alias("__ca"))
-        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(1, Window.unboundedFollowing)),
-                               F.col("__ca")).alias(after))
+        outer = Window.partitionBy(*group).orderBy(F.col("__blk").desc())
+        inner = Window.partitionBy(*group, "__blk").orderBy(F.col(order).desc())
+        carry_cols.append(F.max("__bmax").over(outer.rowsBetween(*prior)).alias("__ca"))
+        outs.append(F.greatest(F.max(value).over(inner.rowsBetween(*prior)), F.col("__ca")).alias(after))
     carry = blocks.select(*group, "__blk", *carry_cols)
     return d.join(carry, [*group, "__blk"], "left").select(*df.columns, *outs)
 
