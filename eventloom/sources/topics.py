@@ -82,3 +82,26 @@ def records(df: DataFrame) -> DataFrame:
     columns, so it is evenly spread whatever the key skew.
     """
     return df.distinct()
+
+
+def write_arrival_slices(spark: SparkSession, path: str, out_dir: str, slices: int) -> list[str]:
+    """Re-lay a topic dump as ``slices`` files in arrival order, for replay.
+
+    Within a partition offsets follow arrival, so slice i holds the i-th part
+    of every partition's offset range.  A file stream reads files oldest
+    first; writing the slices one after another lets a stream with
+    ``maxFilesPerTrigger=1`` replay the topic as it arrived, late records
+    included.  Rows are copied unchanged.
+    """
+    raw = read_topic(spark, path)
+    bounds = raw.groupBy("partition").agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
+    # One row per topic partition: a small table, joined to every record.
+    with_bounds = raw.join(F.broadcast(bounds), "partition")
+    pos = (F.col("offset") - F.col("__lo")) * F.lit(slices) / (F.col("__hi") - F.col("__lo") + 1)
+    part = F.floor(pos)
+    written = []
+    for i in range(slices):
+        target = f"{out_dir}/slice-{i:05d}"
+        with_bounds.where(part == i).select(*raw.columns).coalesce(1).write.parquet(target)
+        written.append(target)
+    return written

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import utf8_text
 from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS, USER_WEATHER
-from eventloom.sources.topics import read_topic_stream
+from eventloom.sources.topics import read_topic_stream, write_arrival_slices
 from eventloom.session import new_work_dir
 from eventloom.sources.topics import topic_path
 from eventloom.streaming import jobs
@@ -103,16 +103,19 @@ def topic_sink(spark: SparkSession, root: str) -> DataFrame:
     return jobs.topic_rows_for(pairs, "email", USER_WEATHER)
 
 
-def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000) -> DataFrame:
+def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000, slices: int = 12) -> DataFrame:
     """Progress of a user-weather stream with a short delay: rows in, state kept, rows dropped.
 
-    One row per micro-batch and stateful operator, from the query's progress
-    reports; records behind the watermark show up in ``dropped_by_watermark``.
+    Both topics are replayed in arrival-order slices, one per micro-batch, so
+    the watermark advances between batches; records that arrive more than the
+    delay behind it are counted in ``dropped_by_watermark``.  One row per
+    micro-batch and stateful operator, from the query's progress reports.
     """
     work = new_work_dir(spark, "stream_late_data")
-    q = jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"),
-                                     topic_path(root, "location_weathers"), f"{work}/uw",
-                                     f"{work}/checkpoint", delay_ms)
+    for t in ("user_locations", "location_weathers"):
+        write_arrival_slices(spark, topic_path(root, t), f"{work}/{t}", slices)
+    q = jobs.run_user_weather_stream(spark, f"{work}/user_locations/*", f"{work}/location_weathers/*",
+                                     f"{work}/uw", f"{work}/checkpoint", delay_ms, max_files_per_trigger=1)
     rows = []
     for p in q.recentProgress:
         for i, op in enumerate(p.stateOperators):
