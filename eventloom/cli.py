@@ -3,6 +3,8 @@
     python -m eventloom.cli user-weather --locations L --weathers W --out OUT [--rejects R]
     python -m eventloom.cli recommendation-chain --locations L --weathers W --genres G --out OUT
     python -m eventloom.cli report top_played_tracks --tables FOLDER --out OUT
+    python -m eventloom.cli affinity-eval --tables FOLDER
+    python -m eventloom.cli console-reader --topic T --commits C --group G --out OUT
 
 Batch jobs write their topic as (key bytes, compact JSON value bytes, topic,
 event timestamp) and, with ``--rejects``, the quarantined input records.
@@ -11,6 +13,7 @@ event timestamp) and, with ``--rejects``, the quarantined input records.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from functools import reduce
 
@@ -81,6 +84,13 @@ def main(argv=None) -> int:
     add("user-weather-stream", "locations", "weathers", "out", "checkpoint")
     add("recommendation-stream", "user-weather", "genres", "out", "checkpoint")
     add("recommendation-chain-stream", "locations", "weathers", "genres", "out", "user-weather-out", "checkpoint")
+    ep = sub.add_parser("affinity-eval", help="hit rates of the affinity model and the popularity baseline")
+    ep.add_argument("--tables", required=True)
+    cp = sub.add_parser("console-reader", help="read a topic from a group's commits, then commit")
+    cp.add_argument("--topic", required=True)
+    cp.add_argument("--commits", required=True)
+    cp.add_argument("--group", default="console-readers")
+    cp.add_argument("--out", required=True)
     dp = sub.add_parser("dedup", help="write one de-duplicated table per topic")
     dp.add_argument("--tables", required=True)
     dp.add_argument("--out", required=True)
@@ -92,7 +102,13 @@ def main(argv=None) -> int:
 
     spark = build_session(a.master, app_name=f"eventloom-{a.cmd}")
     once = not getattr(a, "continuous", False)
-    if a.cmd == "dedup":
+    if a.cmd == "affinity-eval":
+        from eventloom.plans.affinity import evaluate
+        print(json.dumps(evaluate(spark, a.tables)))
+    elif a.cmd == "console-reader":
+        n = consumers.run_console_reader(spark, a.topic, a.commits, a.group, a.out)
+        print(json.dumps({"records": n}))
+    elif a.cmd == "dedup":
         topic_health.write_deduplicated(spark, a.tables, a.out)
     elif a.cmd == "report":
         REPORTS[a.name](spark, a.tables).write.mode("overwrite").parquet(a.out)

@@ -179,8 +179,13 @@ def run_console_reader(spark: SparkSession, topic_table: str, commits_table: str
 
     The commit rows are computed from the records actually written, and go in
     only after them, so a failed run is read again from the same positions.
+    ``commits_table`` must be a table folder, since commits are appended to it.
     Returns the number of records read.
     """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(commits_table)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        raise ValueError(f"{commits_table} is a single file; commits are appended to a table folder")
     commits = read_commits(spark, commits_table)
     read = read_from_commits(read_topic(spark, topic_table), commits, group)
     run_dir = f"{out_path}/run_id={uuid.uuid4().hex}"
