@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import fold_text
+from eventloom.functions.text import fold_text, utf8_text
 from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK, band_join, hot_key_salts, key_counts
 from eventloom.operators.ranking import top_k, top_k_per_group
 from eventloom.plans.ingest import decode_topic, joinable
-from eventloom.schemas import (JOIN_WINDOW_MS, LOCATION_WEATHER, USER_GENRE, USER_LOCATION,
-                               USER_WEATHER)
+from eventloom.schemas import JOIN_WINDOW_MS, LOCATION_WEATHER, USER_GENRE, USER_LOCATION, USER_WEATHER
 from eventloom.sources.topics import read_topic, topic_path
 
 UW_COLUMNS = ["key", "email", "weatherType", "ts_ms", "loc_partition", "loc_offset",
@@ -254,14 +253,13 @@ def join_fanout_by_place(spark: SparkSession, root: str) -> DataFrame:
     locations_raw = _raw(spark, root, "user_locations")
     weathers_raw = _raw(spark, root, "location_weathers")
     loc = location_side(locations_raw)
-    wx = weather_side(weathers_raw).withColumn("wx_key_text", F.col("wx_key").cast("string"))
-    pairs = pair_user_weather(loc, wx.drop("wx_key_text"), hot=_hot(locations_raw, weathers_raw))
+    wx = weather_side(weathers_raw)
+    pairs = pair_user_weather(loc, wx, hot=_hot(locations_raw, weathers_raw))
     per_loc = pairs.groupBy("loc_key_text", "loc_partition", "loc_offset").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_loc.groupBy(F.col("loc_key_text").alias("key")).agg(
         F.sum("n").alias("pairs"), F.max("n").alias("max_fanout"))
     locs = loc.groupBy(F.col("loc_key_text").alias("key")).agg(F.count(F.lit(1)).alias("locations"))
-    reps = (decode_topic(weathers_raw, LOCATION_WEATHER).transform(joinable)
-            .groupBy("key").agg(F.count(F.lit(1)).alias("reports")))
+    reps = wx.groupBy(utf8_text("wx_key").alias("key")).agg(F.count(F.lit(1)).alias("reports"))
     return (locs.join(reps, "key", "full_outer").join(per_key, "key", "left")
             .na.fill(0, ["locations", "reports", "pairs", "max_fanout"])
             .select("key", "locations", "reports", "pairs", "max_fanout"))

@@ -17,7 +17,6 @@ stopped job restarted on the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession

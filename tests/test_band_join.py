@@ -1,7 +1,6 @@
 import random
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from eventloom.operators.band_join import band_join, hot_key_salts, key_counts
 from helpers import bag

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
-from eventloom.plans import consumers, estimates, ingest, keys, songs, topic_health, users
+from eventloom.plans import estimates, ingest, keys, songs, topic_health, users
 from helpers import bag
 
 TOPICS = ["songs", "user_locations", "location_weathers", "user_genres", "user_weather"]
@@ -314,3 +314,23 @@ def test_weather_coverage_gaps(spark, small_root):
         x AS (SELECT key, lag(ts_ms) OVER (PARTITION BY key ORDER BY ts_ms) a, ts_ms b FROM t)
         SELECT key, a, b, b - a FROM x WHERE b - a > 600000""").fetchall()
     assert bag(users.weather_coverage_gaps(spark, small_root).collect()) == bag(want)
+
+
+def test_join_fanout_by_place(spark, small_root, dec):
+    from eventloom.plans import recommend
+    con = oracle.connect(small_root)
+    per_loc = collections.Counter((r[0], r[1], r[2]) for r in con.execute(f"""
+        SELECT l.key, u.loc_partition, u.loc_offset FROM ({oracle.USER_WEATHER_SQL}) u
+        JOIN user_locations_dec l ON l.partition = u.loc_partition AND l."offset" = u.loc_offset""").fetchall())
+    keys = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in dec["user_locations"]:
+        if r["valid"] and r["key_bytes"] is not None:
+            keys[r["key"]][0] += 1
+    for r in dec["location_weathers"]:
+        if r["valid"] and r["key_bytes"] is not None:
+            keys[r["key"]][1] += 1
+    for (k, _, _), n in per_loc.items():
+        keys[k][2] += n
+        keys[k][3] = max(keys[k][3], n)
+    want = [(k, *v) for k, v in keys.items()]
+    assert bag(recommend.join_fanout_by_place(spark, small_root).collect()) == bag(want)
