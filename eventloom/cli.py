@@ -30,7 +30,7 @@ from eventloom.streaming import jobs
 
 REPORTS = {f.__name__: f for f in (
     ingest.location_ingest, ingest.weather_ingest, ingest.genre_ingest, ingest.user_weather_ingest,
-    ingest.json_reject_quarantine, ingest.reject_summary, ingest.json_export, ingest.noncanonical_payloads,
+    ingest.json_reject_quarantine, ingest.reject_summary, ingest.rejects_trend, ingest.json_export, ingest.noncanonical_payloads,
     ingest.unjoinable_summary, ingest.key_payload_mismatch, recommend.distinct_user_tracks,
     recommend.recommendations_per_user, recommend.top_recommended_tracks, recommend.weather_track_preference,
     recommend.user_weather_by_type, recommend.location_match_rate, recommend.unmatched_locations,

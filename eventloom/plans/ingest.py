@@ -107,6 +107,13 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("records") / F.col("total")).cast("double").alias("share")))
 
 
+def rejects_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined payloads per topic, reason and event-time hour, to see when a producer went bad."""
+    rejects = json_reject_quarantine(spark, root)
+    return (rejects.groupBy("topic", "reason", F.date_trunc("hour", F.timestamp_millis("ts_ms")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def json_export(spark: SparkSession, root: str) -> DataFrame:
     """Valid records of the four JSON topics rendered back to compact JSON."""
     return _all_json_topics(spark, root, lambda df, topic, fields: df.where("valid").select(

@@ -334,3 +334,12 @@ def test_join_fanout_by_place(spark, small_root, dec):
         keys[k][3] = max(keys[k][3], n)
     want = [(k, *v) for k, v in keys.items()]
     assert bag(recommend.join_fanout_by_place(spark, small_root).collect()) == bag(want)
+
+
+def test_rejects_trend_sums_to_quarantine(spark, small_root):
+    trend = ingest.rejects_trend(spark, small_root).collect()
+    summary = {(r.topic, r.reason): r.records for r in ingest.reject_summary(spark, small_root).collect()}
+    totals = collections.Counter()
+    for r in trend:
+        totals[(r.topic, r.reason)] += r.records
+    assert dict(totals) == summary
