@@ -77,3 +77,25 @@ def test_songs_filter_text_rule(spark):
                   + [(None, "dup 5", 0, 100, 0), (None, "dup 5", 0, 100, 0), (None, "dup 5", 0, 101, 0)])
     kept = sorted(r.value for r in songs.five_filter(t.dropDuplicates(["partition", "offset"])).collect())
     assert kept == sorted(["5", "10", "x0", "Hit 40215", "dup 5", "dup 5"])
+
+
+def test_chain_with_salting_forced(spark, con, small_root):
+    from eventloom.sources.topics import read_topic, topic_path
+    raw = [read_topic(spark, topic_path(small_root, t)) for t in ("user_locations", "location_weathers", "user_genres")]
+    got = recommend.chain(*raw, rows_per_task=50).select(*recommend.CHAIN_COLUMNS)
+    assert bag(got.collect()) == bag(con.execute(oracle.CHAIN_SQL).fetchall())
+
+
+def test_cli_chain_writes_topics(spark, small_root, scratch):
+    from eventloom import cli
+    from eventloom.sources.topics import topic_path
+    args = ["recommendation-chain", "--locations", topic_path(small_root, "user_locations"),
+            "--weathers", topic_path(small_root, "location_weathers"),
+            "--genres", topic_path(small_root, "user_genres"),
+            "--out", f"{scratch}/recs", "--user-weather-out", f"{scratch}/uw", "--rejects", f"{scratch}/rejects"]
+    assert cli.main(args) == 0
+    recs = spark.read.parquet(f"{scratch}/recs")
+    assert recs.columns == ["key", "value", "topic", "timestamp"]
+    assert recs.count() == recommend.recommendation_chain_job(spark, small_root).count()
+    assert spark.read.parquet(f"{scratch}/uw").count() == recommend.user_weather_job(spark, small_root).count()
+    assert spark.read.parquet(f"{scratch}/rejects").where("reason is null").count() == 0
