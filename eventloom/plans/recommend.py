@@ -100,18 +100,29 @@ def pair_recommendations(uw: DataFrame, genres: DataFrame, width_ms: int = JOIN_
 
 def chain(locations_raw: DataFrame, weathers_raw: DataFrame, genres_raw: DataFrame,
           width_ms: int = JOIN_WINDOW_MS, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
-          keep: tuple = ()) -> DataFrame:
+          keep: tuple = (), materialize: bool = True) -> DataFrame:
     """Recommendations from three raw topics: locations x weather, then x plays.
 
-    Hot keys are found from raw key counts: place keys on both sides of the
-    first join, and play keys for the second (its left side only exists after
-    the first join, so a user hot there is left to adaptive skew handling).
+    The user_weather pairs between the joins are written as a table below the
+    shared checkpoint folder (``materialize``): the second join then starts
+    from stored rows instead of the whole first stage's lineage, and its
+    hot-user statistics are exact counts over those rows.  Hot place keys for the first
+    join come from raw key counts on both sides.
     """
+    from eventloom.session import new_work_dir
     hot1 = hot2 = None
     if rows_per_task:
         hot1 = hot_key_salts(key_counts(locations_raw), key_counts(weathers_raw), rows_per_task)
-        hot2 = hot_key_salts(None, key_counts(genres_raw), rows_per_task)
     uw = pair_user_weather(location_side(locations_raw), weather_side(weathers_raw), width_ms, hot1)
+    if materialize:
+        spark = uw.sparkSession
+        path = f"{new_work_dir(spark, 'user_weather_pairs')}/pairs"
+        uw.write.parquet(path)
+        uw = spark.read.parquet(path)
+    if rows_per_task:
+        pair_counts = key_counts(uw.where(F.col("email").isNotNull())
+                                 .select(F.col("email").cast("binary").alias("k")), "k") if materialize else None
+        hot2 = hot_key_salts(pair_counts, key_counts(genres_raw), rows_per_task)
     return pair_recommendations(uw, genre_side(genres_raw), width_ms, hot2, keep=keep)
 
 
