@@ -7,7 +7,7 @@ the object is ignored, a repeated field keeps its last value and a missing
 field is null.  Numbers and booleans keep their literal text.
 
 Everything is expressed with Spark's JSON and VARIANT functions, so decoding
-stays in the JVM under whole-stage code generation:
+stays in the JVM with no Python in the data path:
 
 * ``from_json`` into ``map<string, variant>`` is null unless the text begins
   with a complete object; it lists every member in order, repeats included,
