@@ -132,3 +132,26 @@ def stream_join_resume(spark: SparkSession, root: str) -> DataFrame:
         jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"),
                                      topic_path(root, "location_weathers"), f"{work}/uw", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/uw").select(*jobs.UW_COLUMNS)
+
+
+def stream_disorder_replay(spark: SparkSession, root: str,
+                           delays_ms=(600_000, 3_600_000, 86_400_000), slices: int = 8) -> DataFrame:
+    """Pairs a watermarked user-weather stream loses for each delay D, against the batch job.
+
+    The place topics are replayed in arrival-order slices, one per micro-batch,
+    once per delay; each run's output is counted and compared with the batch
+    backfill, to choose the smallest delay the data's disorder allows.
+    """
+    from eventloom.plans.recommend import user_weather_job
+    work = new_work_dir(spark, "stream_disorder_replay")
+    for t in ("user_locations", "location_weathers"):
+        write_arrival_slices(spark, topic_path(root, t), f"{work}/{t}", slices)
+    full = user_weather_job(spark, root).count()
+    rows = []
+    for d in delays_ms:
+        out = f"{work}/uw-{d}"
+        jobs.run_user_weather_stream(spark, f"{work}/user_locations/*", f"{work}/location_weathers/*", out,
+                                     f"{work}/checkpoint-{d}", d, max_files_per_trigger=1)
+        got = spark.read.parquet(out).count()
+        rows.append((int(d), got, full, full - got, (full - got) / full if full else 0.0))
+    return spark.createDataFrame(rows, "delay_ms long, pairs long, batch_pairs long, lost long, lost_share double")

@@ -100,3 +100,11 @@ def test_stream_rejects_equal_batch_quarantine(spark, small_root, scratch):
     got = spark.read.parquet(f"{scratch}/rejects").select(*cols)
     want = ingest.json_reject_quarantine(spark, small_root).where("topic in ('user_locations', 'user_genres')")
     assert bag(got.collect()) == bag(want.select(*cols).collect())
+
+
+def test_disorder_replay_loss_shrinks_with_delay(spark, small_root):
+    rows = sq.stream_disorder_replay(spark, small_root, delays_ms=(60_000, WEEK), slices=4).orderBy("delay_ms").collect()
+    assert [r.delay_ms for r in rows] == [60_000, WEEK]
+    assert all(r.lost >= 0 and r.pairs + r.lost == r.batch_pairs for r in rows)
+    assert rows[-1].lost == 0
+    assert rows[0].pairs <= rows[-1].pairs
