@@ -139,23 +139,42 @@ def _bucket(col: str, width_ms: int):
 
 
 def stream_band_join(left: DataFrame, right: DataFrame, lk: str, rk: str, lt: str, rt: str,
-                     lms: str, rms: str, width_ms: int, right_lead_ms: int = 0) -> DataFrame:
+                     lms: str, rms: str, width_ms: int, right_lead_ms: int = 0,
+                     hot: DataFrame | None = None, left_id=None, right_id=None) -> DataFrame:
     """Stream-stream inner join on key within a band, bucketed by time.
 
     ``lt``/``rt`` are the watermarked timestamp columns that drive state
     eviction; ``lms``/``rms`` the exact epoch-ms times.  ``right_lead_ms``
     widens the timestamp range on the later side when ``lt`` may trail the
-    true left time (the exact test still uses ``lms``).
+    true left time (the exact test still uses ``lms``).  ``hot`` (a static
+    table from ``hot_key_salts``) spreads hot keys over salts exactly as the
+    batch join does, so their state is split across state-store partitions.
     """
+    from eventloom.operators.band_join import _salted
     lb = left.withColumn("__b", _bucket(lms, width_ms))
     rb = right.withColumn("__rb", F.explode(F.sequence(
         F.floor((F.col(rms) - width_ms) / F.lit(2 * width_ms)).cast("long"),
         F.floor((F.col(rms) + width_ms) / F.lit(2 * width_ms)).cast("long"))))
+    salt = ""
+    if hot is not None:
+        lb = _salted(lb, lk, hot, left_id or [lms], True)
+        rb = _salted(rb, rk, hot, right_id or [rms], False).withColumnRenamed("__salt", "__rsalt")
+        salt = "AND __salt = __rsalt "
     w = f"INTERVAL {width_ms} MILLISECONDS"
     lead = f"INTERVAL {width_ms + right_lead_ms} MILLISECONDS"
-    cond = F.expr(f"{lk} = {rk} AND __b = __rb AND {rt} >= {lt} - {w} AND {rt} <= {lt} + {lead} "
+    cond = F.expr(f"{lk} = {rk} AND __b = __rb {salt}AND {rt} >= {lt} - {w} AND {rt} <= {lt} + {lead} "
                   f"AND abs({lms} - {rms}) <= {width_ms}")
-    return lb.join(rb, cond, "inner").drop("__b", "__rb")
+    out = lb.join(rb, cond, "inner").drop("__b", "__rb")
+    return out.drop("__salt", "__rsalt") if hot is not None else out
+
+
+def dump_hot_keys(spark: SparkSession, left_path: str | None, right_path: str | None,
+                  rows_per_task: int) -> DataFrame:
+    """Hot-key salts from the topic dumps a stream starts from (key-only scans)."""
+    from eventloom.operators.band_join import hot_key_salts, key_counts
+    from eventloom.sources.topics import read_topic
+    return hot_key_salts(key_counts(read_topic(spark, left_path)) if left_path else None,
+                         key_counts(read_topic(spark, right_path)) if right_path else None, rows_per_task)
 
 
 # ---------------------------------------------------------------- rejects
@@ -193,7 +212,7 @@ UW_COLUMNS = ["key", "email", "weatherType", "ts_ms", "loc_partition", "loc_offs
 
 
 def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
-                           width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+                           width_ms: int = JOIN_WINDOW_MS, hot: DataFrame | None = None) -> DataFrame:
     """The user-weather join on two topic streams; output carries its event time."""
     loc = stream_records(loc_raw, USER_LOCATION, delay_ms).select(
         F.col("key_bytes").alias("loc_key"), F.col("timestamp").alias("loc_time"),
@@ -203,7 +222,8 @@ def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int
         F.col("key_bytes").alias("wx_key"), F.col("timestamp").alias("wx_time"),
         F.col("ts_ms").alias("wx_ts"), "weatherType",
         F.col("partition").alias("wx_partition"), F.col("offset").alias("wx_offset"))
-    j = stream_band_join(loc, wx, "loc_key", "wx_key", "loc_time", "wx_time", "loc_ts", "wx_ts", width_ms)
+    j = stream_band_join(loc, wx, "loc_key", "wx_key", "loc_time", "wx_time", "loc_ts", "wx_ts", width_ms,
+                         hot=hot, left_id=["loc_partition", "loc_offset"], right_id=["wx_partition", "wx_offset"])
     ts = F.greatest("loc_ts", "wx_ts")
     return j.select(F.col("email").alias("key"), "email", "weatherType", ts.alias("ts_ms"),
                     "loc_partition", "loc_offset", "wx_partition", "wx_offset",
@@ -212,13 +232,19 @@ def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int
 
 def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_path: str, out_path: str,
                             checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
-                            max_files_per_trigger: int | None = None, rejects_path: str | None = None):
-    """Join the two place topics as they arrive; append pairs to the user_weather table."""
+                            max_files_per_trigger: int | None = None, rejects_path: str | None = None,
+                            rows_per_task: int | None = None):
+    """Join the two place topics as they arrive; append pairs to the user_weather table.
+
+    With ``rows_per_task``, place keys with more raw records than that in the
+    topic dumps at start are salted in the join.
+    """
     if rejects_path:
         run_rejects_stream(spark, {"user_locations": locations_path, "location_weathers": weathers_path},
                            rejects_path, f"{checkpoint}-rejects", available_now, max_files_per_trigger)
+    hot = dump_hot_keys(spark, locations_path, weathers_path, rows_per_task) if rows_per_task else None
     df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
-                                read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms)
+                                read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     return _run(w, checkpoint, available_now)
 
@@ -235,14 +261,15 @@ def _genres(raw: DataFrame, delay_ms: int) -> DataFrame:
 
 
 def recommendation_stream_df(uw_raw: DataFrame, genres_raw: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
-                             width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+                             width_ms: int = JOIN_WINDOW_MS, hot: DataFrame | None = None) -> DataFrame:
     """The recommendation join on the user_weather and user_genres topic streams."""
     uw = stream_records(uw_raw, USER_WEATHER, delay_ms).select(
         F.col("key_bytes").alias("uw_key"), F.col("key").alias("uw_key_text"),
         F.col("timestamp").alias("uw_time"), F.col("ts_ms").alias("uw_ts"), "email",
         F.col("partition").alias("uw_partition"), F.col("offset").alias("uw_offset"))
     j = stream_band_join(uw, _genres(genres_raw, delay_ms), "uw_key", "g_key", "uw_time", "g_time",
-                         "uw_ts", "g_ts", width_ms)
+                         "uw_ts", "g_ts", width_ms, hot=hot, left_id=["uw_partition", "uw_offset"],
+                         right_id=["g_partition", "g_offset"])
     ts = F.greatest("uw_ts", "g_ts")
     return j.select(F.col("uw_key_text").alias("key"), "email", "trackId", ts.alias("ts_ms"),
                     "uw_partition", "uw_offset", "g_partition", "g_offset",
@@ -251,13 +278,14 @@ def recommendation_stream_df(uw_raw: DataFrame, genres_raw: DataFrame, delay_ms:
 
 def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genres_path: str, out_path: str,
                               checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
-                              rejects_path: str | None = None):
+                              rejects_path: str | None = None, rows_per_task: int | None = None):
     """Join user_weather with plays as they arrive; append to the recommendations table."""
     if rejects_path:
         run_rejects_stream(spark, {"user_weather": user_weather_path, "user_genres": genres_path},
                            rejects_path, f"{checkpoint}-rejects", available_now)
+    hot = dump_hot_keys(spark, user_weather_path, genres_path, rows_per_task) if rows_per_task else None
     df = recommendation_stream_df(read_topic_stream(spark, user_weather_path),
-                                  read_topic_stream(spark, genres_path), delay_ms)
+                                  read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     return _run(w, checkpoint, available_now)
 
@@ -267,7 +295,8 @@ CHAIN_COLUMNS = ["key", "email", "trackId", "ts_ms", "loc_partition", "loc_offse
 
 
 def chain_stage_two_df(spark: SparkSession, user_weather_path: str, genres_raw: DataFrame,
-                       delay_ms: int = DEFAULT_DELAY_MS, width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+                       delay_ms: int = DEFAULT_DELAY_MS, width_ms: int = JOIN_WINDOW_MS,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Second stage of the streaming chain: user_weather pairs (with event time) x plays.
 
     The pairs' event time is the later of two inputs, so their order can trail
@@ -282,7 +311,9 @@ def chain_stage_two_df(spark: SparkSession, user_weather_path: str, genres_raw:
           .select(F.col("email").cast("binary").alias("uw_key"), "email", "uw_time",
                   F.col("ts_ms").alias("uw_ts"), "loc_partition", "loc_offset", "wx_partition", "wx_offset"))
     j = stream_band_join(uw, _genres(genres_raw, delay_ms), "uw_key", "g_key", "uw_time", "g_time",
-                         "uw_ts", "g_ts", width_ms)
+                         "uw_ts", "g_ts", width_ms, hot=hot,
+                         left_id=["loc_partition", "loc_offset", "wx_partition", "wx_offset"],
+                         right_id=["g_partition", "g_offset"])
     ts = F.greatest("uw_ts", "g_ts")
     return j.select(F.col("email").alias("key"), "email", "trackId", ts.alias("ts_ms"),
                     "loc_partition", "loc_offset", "wx_partition", "wx_offset", "g_partition", "g_offset",
@@ -292,15 +323,17 @@ def chain_stage_two_df(spark: SparkSession, user_weather_path: str, genres_raw:
 def run_recommendation_chain_stream(spark: SparkSession, locations_path: str, weathers_path: str,
                                     genres_path: str, user_weather_path: str, out_path: str,
                                     checkpoint_root: str, delay_ms: int = DEFAULT_DELAY_MS,
-                                    available_now: bool = True, rejects_path: str | None = None):
+                                    available_now: bool = True, rejects_path: str | None = None,
+                                    rows_per_task: int | None = None):
     """Three raw topics to recommendations through a user_weather table, two checkpointed stages."""
     q1 = run_user_weather_stream(spark, locations_path, weathers_path, user_weather_path,
                                  f"{checkpoint_root}/user_weather", delay_ms, available_now,
-                                 rejects_path=rejects_path)
+                                 rejects_path=rejects_path, rows_per_task=rows_per_task)
     if rejects_path:
         run_rejects_stream(spark, {"user_genres": genres_path}, rejects_path,
                            f"{checkpoint_root}/genre-rejects", available_now)
-    df = chain_stage_two_df(spark, user_weather_path, read_topic_stream(spark, genres_path), delay_ms)
+    hot = dump_hot_keys(spark, None, genres_path, rows_per_task) if rows_per_task else None
+    df = chain_stage_two_df(spark, user_weather_path, read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     q2 = _run(w, f"{checkpoint_root}/recommendations", available_now)
     return q1, q2

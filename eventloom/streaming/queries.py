@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import utf8_text
+from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK
 from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS, USER_WEATHER
 from eventloom.sources.topics import read_topic_stream, write_arrival_slices
 from eventloom.session import new_work_dir
@@ -29,7 +30,8 @@ def user_weather_stream(spark: SparkSession, root: str, delay_ms: int = DEFAULT_
     """Streaming user-weather join: the user_weather table after catching up."""
     work = new_work_dir(spark, "user_weather_stream")
     jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"), topic_path(root, "location_weathers"),
-                                 f"{work}/user_weather", f"{work}/checkpoint", delay_ms)
+                                 f"{work}/user_weather", f"{work}/checkpoint", delay_ms,
+                                 rows_per_task=DEFAULT_ROWS_PER_TASK)
     return spark.read.parquet(f"{work}/user_weather").select(*jobs.UW_COLUMNS)
 
 
@@ -37,7 +39,8 @@ def recommendation_stream(spark: SparkSession, root: str, delay_ms: int = DEFAUL
     """Streaming recommendation join over user_weather and user_genres."""
     work = new_work_dir(spark, "recommendation_stream")
     jobs.run_recommendation_stream(spark, topic_path(root, "user_weather"), topic_path(root, "user_genres"),
-                                   f"{work}/recommendations", f"{work}/checkpoint", delay_ms)
+                                   f"{work}/recommendations", f"{work}/checkpoint", delay_ms,
+                                   rows_per_task=DEFAULT_ROWS_PER_TASK)
     return spark.read.parquet(f"{work}/recommendations").select(*jobs.REC_COLUMNS)
 
 
@@ -47,7 +50,7 @@ def recommendation_chain_stream(spark: SparkSession, root: str, delay_ms: int =
     jobs.run_recommendation_chain_stream(
         spark, topic_path(root, "user_locations"), topic_path(root, "location_weathers"),
         topic_path(root, "user_genres"), f"{work}/user_weather", f"{work}/recommendations",
-        f"{work}/checkpoint", delay_ms)
+        f"{work}/checkpoint", delay_ms, rows_per_task=DEFAULT_ROWS_PER_TASK)
     return spark.read.parquet(f"{work}/recommendations").select(*jobs.CHAIN_COLUMNS)
 
 

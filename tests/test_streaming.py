@@ -108,3 +108,22 @@ def test_disorder_replay_loss_shrinks_with_delay(spark, small_root):
     assert all(r.lost >= 0 and r.pairs + r.lost == r.batch_pairs for r in rows)
     assert rows[-1].lost == 0
     assert rows[0].pairs <= rows[-1].pairs
+
+
+def test_salted_stream_join_equals_batch(spark, small_root, scratch):
+    from eventloom.sources.topics import topic_path
+    jobs.run_user_weather_stream(spark, topic_path(small_root, "user_locations"),
+                                 topic_path(small_root, "location_weathers"), f"{scratch}/uw", f"{scratch}/cp",
+                                 WEEK, rows_per_task=200)
+    got = spark.read.parquet(f"{scratch}/uw").select(*jobs.UW_COLUMNS)
+    assert bag(got.collect()) == bag(recommend.user_weather_job(spark, small_root).collect())
+
+
+def test_salted_chain_stream_equals_batch(spark, small_root, scratch):
+    from eventloom.sources.topics import topic_path
+    jobs.run_recommendation_chain_stream(
+        spark, topic_path(small_root, "user_locations"), topic_path(small_root, "location_weathers"),
+        topic_path(small_root, "user_genres"), f"{scratch}/uw", f"{scratch}/recs", f"{scratch}/cp", WEEK,
+        rows_per_task=100)
+    got = spark.read.parquet(f"{scratch}/recs").select(*jobs.CHAIN_COLUMNS)
+    assert bag(got.collect()) == bag(recommend.recommendation_chain_job(spark, small_root).collect())
