@@ -44,6 +44,14 @@ def topic_record_dedup(spark: SparkSession, root: str) -> DataFrame:
     return topic_records(spark, root)
 
 
+TOPIC_RECORD_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp, timestampType FROM (
+  SELECT * FROM songs_raw UNION ALL SELECT * FROM user_locations_raw UNION ALL
+  SELECT * FROM location_weathers_raw UNION ALL SELECT * FROM user_genres_raw UNION ALL
+  SELECT * FROM user_weather_raw)
+"""
+
+
 def write_deduplicated(spark: SparkSession, root: str, out_root: str) -> None:
     """Write one clean table per topic; re-running over the same input rewrites the same rows."""
     for t in ALL_TOPICS:

@@ -13,6 +13,7 @@ def con(small_root):
 
 
 @pytest.mark.parametrize("module,name,sql", [
+    (topic_health, "topic_record_dedup", topic_health.TOPIC_RECORD_DEDUP_SQL),
     (topic_health, "partition_offset_summary", topic_health.PARTITION_OFFSET_SUMMARY_SQL),
     (topic_health, "offset_gap_report", topic_health.OFFSET_GAP_REPORT_SQL),
     (topic_health, "late_record_report", topic_health.LATE_RECORD_REPORT_SQL),
