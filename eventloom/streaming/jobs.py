@@ -9,7 +9,7 @@ Two ways keep each record once:
 * Joins and aggregations carry an event-time watermark with delay D; copies
   are dropped by a de-duplication whose state key includes the event time, so
   that state is evicted with the watermark.  Records more than D behind the
-  newest time seen may be dropped, which is the contract of a delayed stream.
+  newest time seen may be dropped, which is what a delayed stream promises.
 
 Every job takes its input and output locations and a checkpoint folder, so a
 stopped job restarted on the same checkpoint resumes where it stopped.

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from strict_reference import strict_decode
+from strict_rule import strict_decode
 
 FIELDS = {
     "user_locations": ("email", "country", "city"),

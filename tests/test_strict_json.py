@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.strict_json import compact_json, decode
 from eventloom.schemas import JSON_TOPICS, USER_GENRE
-from strict_reference import strict_decode
+from strict_rule import strict_decode
 
 # Made-up payloads covering each rule of the strict decoder.
 CASES = [
@@ -48,7 +48,7 @@ def test_rule_cases(spark):
 
 
 @pytest.mark.parametrize("topic", list(JSON_TOPICS))
-def test_matches_reference_on_table(spark, small_root, topic):
+def test_matches_python_rule_on_table(spark, small_root, topic):
     from eventloom.plans.ingest import decode_topic
     from eventloom.sources.topics import read_topic, topic_path
     fields = JSON_TOPICS[topic]
