@@ -13,6 +13,8 @@ that many, so no listener is cut short and no list grows past twice its need.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,19 +144,31 @@ def rank_blend(cands: DataFrame, weight: float, k: int = 10) -> DataFrame:
 WEIGHTS = (0.0, 0.1, 0.25, 0.5)
 
 
-def choose_weight(train: DataFrame, weights=WEIGHTS, margin: float = 0.01) -> float:
+def choose_weight(train: DataFrame, weights=WEIGHTS, z: float = 2.0) -> float:
     """Pick the blend weight on a validation split of the training plays.
 
-    A weight other than zero must beat the popularity order by ``margin``
-    (absolute hit rate) on validation, so noise does not move the model off it.
+    All weights are scored in one aggregation.  A weight other than zero must
+    beat the popularity order by ``z`` standard errors of the validation hit
+    rate, so fit-to-fit noise does not move the model off it.
     """
     inner, valid = _split(train)
+    inner, valid = inner.cache(), valid.cache()
     model, users, items = fit_affinity(inner)
     cands = blended_candidates(inner, model, users, items).cache()
-    listeners = inner.select("email").distinct()
-    rates = {w: hit_rate(rank_blend(cands, w), valid, listeners) for w in weights}
-    best = max(weights, key=lambda w: (rates[w] - (margin if w else 0.0), -w))
-    cands.unpersist()
+    total = inner.select("email").distinct().count()
+    picks = None
+    for w in weights:
+        p = rank_blend(cands, w).withColumn("weight", F.lit(float(w)))
+        picks = p if picks is None else picks.unionByName(p)
+    hits = (picks.join(valid.select("email", "trackId").distinct(), ["email", "trackId"])
+            .select("weight", "email").distinct().groupBy("weight").count().collect())
+    rates = {float(w): 0.0 for w in weights}
+    rates.update({r["weight"]: (r["count"] / total if total else 0.0) for r in hits})
+    base = rates[0.0] if 0.0 in rates else 0.0
+    margin = z * math.sqrt(max(base * (1 - base), 1e-12) / max(total, 1))
+    best = max(rates, key=lambda w: (rates[w] - (margin if w else 0.0), -w))
+    for df in (cands, inner, valid):
+        df.unpersist()
     return best
 
 
@@ -176,6 +190,7 @@ def hit_rate(recs: DataFrame, test: DataFrame, listeners: DataFrame) -> float:
 def evaluate(spark: SparkSession, root: str) -> dict:
     """Hit rates of the model and of the popularity baseline on held-out plays."""
     train, test = split_plays(spark, root)
+    train, test = train.cache(), test.cache()
     listeners = train.select("email").distinct()
     return {"model": hit_rate(als_recommendations(train), test, listeners),
             "baseline": hit_rate(popularity_recommendations(train), test, listeners)}
@@ -184,4 +199,4 @@ def evaluate(spark: SparkSession, root: str) -> dict:
 def track_affinity_model(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen tracks per listener from the ALS model trained on training plays."""
     train, _ = split_plays(spark, root)
-    return als_recommendations(train)
+    return als_recommendations(train.cache())
