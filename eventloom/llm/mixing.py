@@ -67,7 +67,7 @@ def flight(rows: list[tuple[float, float]]) -> list[float]:
 
 def _fly(blocks: DataFrame) -> DataFrame:
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["place", "doc_id"], kind="stable")
+        group = group.sort_values(["place", "row"])
         return group.assign(chance=flight(list(zip(group["size"].astype(float), group["chance"]))))
 
     return blocks.groupBy("source", "block").applyInPandas(run, blocks.schema)
@@ -86,7 +86,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFra
     A null text has no words, null is a source of its own, and the only table
     gathered by the driver has one row per source.
     """
-    sized = stored(docs.select("doc_id", "source", F.size(F.filter(
+    sized = stored(docs.select("doc_id", "source", F.monotonically_increasing_id().alias("row"), F.size(F.filter(
         F.split(F.coalesce("text", F.lit("")), BLANKS), lambda w: w != "")).cast("long").alias("size"))
         .withColumn("place", F.xxhash64("doc_id", "size")))
     spark = docs.sparkSession
@@ -100,7 +100,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFra
                         F.col("source").eqNullSafe(F.col("name"))).drop("name")
     whole = F.floor("ratio")
     chosen = placed.withColumn("chance", F.col("ratio") - whole).withColumn("block", F.pmod("place", "blocks"))
-    undecided = chosen.filter("size > 0").select("doc_id", "source", "size", "place", "chance", "block")
+    undecided = chosen.filter("size > 0").select("row", "source", "size", "place", "chance", "block")
     settled = []
     blocks = max([-(-rows // BLOCK_ROWS) for _, rows in totals.values()], default=1)
     while True:
@@ -115,9 +115,9 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFra
     extra = settled[0]
     for more in settled[1:]:
         extra = extra.union(more)
-    extra = extra.select("doc_id", "place", F.col("chance").alias("more"))
-    return chosen.join(extra, (chosen.doc_id.eqNullSafe(extra.doc_id)) & (chosen.place == extra.place), "left").select(
-        chosen.doc_id, "source", "size", "source_size", "target",
+    extra = extra.select("row", F.col("chance").alias("more"))
+    return chosen.join(extra, "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target",
         F.round(F.col("size") * (whole + F.coalesce("more", F.lit(0.0)))).cast("long").alias("taken"))
 
 
