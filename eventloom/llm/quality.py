@@ -29,6 +29,7 @@ CUTOFF = 60.0
 MIN_STRATUM = 100
 MAX_STEPS = 8
 BINS_PER_E = 8
+SUMMARY_FILES = 4
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -130,20 +131,20 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     """
     starts = _moments(rows, ["stratum"]).withColumn("start", F.lit(0)).unionByName(
         _moments(rows.filter("symbols = 0 and repeats = 0"), ["stratum"]).withColumn("start", F.lit(1)))
-    model = stored(_estimate(starts, ["stratum", "start"]))
+    model = stored(_estimate(starts, ["stratum", "start"]), SUMMARY_FILES)
     total = None
     for _ in range(MAX_STEPS):
-        model = stored(_concentrate(rows, model.drop("n", "log_det", "radius")))
+        model = stored(_concentrate(rows, model.drop("n", "log_det", "radius")), SUMMARY_FILES)
         now = model.agg(F.sum("log_det")).first()[0]
         if now is None or total is not None and total - now < 1e-3 * abs(now):
             break
         total = now
     best = model.groupBy("stratum").agg(F.min_by("start", "log_det").alias("start"))
-    model = stored(model.join(best, ["stratum", "start"]).drop("start", "n", "log_det"))
+    model = stored(model.join(best, ["stratum", "start"]).drop("start", "n", "log_det"), SUMMARY_FILES)
     # The distance that bounds the support should be the chi-square quantile of its share.
     inner = _distance(rows.join(model, "stratum")).filter(
         F.col("d2") * CHI2_SUPPORT / F.col("radius") <= CHI2_REWEIGHT)
-    return stored(_estimate(_moments(inner, ["stratum"]), ["stratum"]).drop("n", "log_det"))
+    return stored(_estimate(_moments(inner, ["stratum"]), ["stratum"]).drop("n", "log_det"), SUMMARY_FILES)
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -159,7 +160,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         "base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
     usable = stats.filter("n_words >= 20").select("lang", "source")
     big = stored(usable.groupBy("lang", "source").count().filter(F.col("count") >= MIN_STRATUM).select(
-        F.to_json(F.struct("lang", "source")).alias("own")))
+        F.to_json(F.struct("lang", "source")).alias("own")), SUMMARY_FILES)
     named = stats.withColumn("own", F.to_json(F.struct("lang", "source"))).join(
         big.withColumnRenamed("own", "found"), F.col("own") == F.col("found"), "left").withColumn(
         "stratum", F.coalesce("found", F.to_json(F.struct("lang")))).drop("own", "found")
@@ -167,8 +168,8 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     rows = named.withColumns(features)
     judged = rows.filter("n_words >= 20").select("stratum", *FEATURES)
     enough = judged.groupBy("stratum").count().filter(F.col("count") >= MIN_STRATUM).select("stratum")
-    model = robust_estimates(judged).join(stored(enough), "stratum", "left_semi")
-    scored = _distance(rows.join(stored(model), "stratum", "left"))
+    model = robust_estimates(judged).join(stored(enough, SUMMARY_FILES), "stratum", "left_semi")
+    scored = _distance(rows.join(stored(model, SUMMARY_FILES), "stratum", "left"))
     return scored.select(
         *[c for c in stats.columns], F.col("d2").alias("distance"),
         (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= cutoff)).alias("kept"))
