@@ -11,7 +11,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 2_000
 EPS = 1e-9
 
 
