@@ -127,16 +127,15 @@ def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     A document taken more than once appears as that many rows; of a document taken
     in part, the first words stay.  ``n_chars``, where there is one, follows the text.
     """
-    columns = docs.columns
-    shares = mixed.filter("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken")
-    rows = docs.join(shares, F.col("doc_id") == F.col("mixed_id")).withColumn("copy", F.explode(
+    shares = mixed.filter("taken > 0").select("doc_id", "size", "taken")
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(shares, F.col("doc.doc_id") == F.col("doc_id"))
+    copies = rows.withColumn("copy", F.explode(
         F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    cut = F.array_join(F.slice(F.filter(F.split("text", BLANKS), lambda w: w != ""), 1, words.cast("int")), " ")
-    taken = rows.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        taken = taken.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*columns)
+    cut = F.array_join(F.slice(F.filter(F.split("doc.text", BLANKS), lambda w: w != ""), 1, words.cast("int")), " ")
+    taken = copies.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("doc.text")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return taken.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -239,7 +239,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Overlapping secrets are replaced together, under the first one's kind.
     """
-    columns = docs.columns
+    rest = [c for c in docs.columns if c != "text"]
     pieces = F.aggregate(
         "spans", F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
         lambda acc, s: F.struct(
@@ -248,8 +248,9 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 F.lit("<"), s["kind"], F.lit(">"))).otherwise(acc["done"]).alias("done"),
             F.greatest(acc["at"], s["end"]).alias("at")),
         lambda acc: F.concat(acc["done"], F.substring("text", acc["at"].cast("int") + 1, F.length("text"))))
-    found = scan(docs, rules)
-    return found.withColumn("text", F.when(F.size("spans") > 0, pieces).otherwise(F.col("text"))).select(*columns)
+    masked = F.when(F.size("spans") > 0, pieces).otherwise(F.col("text"))
+    found = scan(docs.select("text", F.struct(*rest).alias("doc")), rules)
+    return found.select(*[masked.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
