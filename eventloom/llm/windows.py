@@ -61,7 +61,7 @@ def _windows(size: int, before: int | None, length: int):
 
     Only windows whose choice at the length ``before`` was repeated take part.
     Within a chunk, a window that a smaller document has as well needs no further
-    search: it is marked and sent under a hash of its own, so a passage that very
+    search: it is marked and sent under its document's hash, so a passage that very
     many documents share reaches its task once per chunk and not once per document.
     """
     def run(batches):
@@ -77,7 +77,8 @@ def _windows(size: int, before: int | None, length: int):
                 if before is not None:
                     at = at[np.isin(_chosen(words, before, length), np.array(alive[0]))]
                 at = np.unique(at)
-                found.append((_hashes(words, size, BASES[0])[at], _hashes(words, size, BASES[1])[at],
+                found.append((_hashes(words, size, BASES[0])[at], _hashes(words, size, BASES[1])[at] >> np.uint64(32) if size == length
+                              else np.zeros(len(at), np.uint64),
                               np.full(len(at), doc, np.int64), at.astype(np.int32)))
             if not found:
                 continue
@@ -89,10 +90,13 @@ def _windows(size: int, before: int | None, length: int):
             run_of = np.cumsum(new) - 1
             later = doc != doc[first][run_of]
             shared = np.maximum.reduceat(doc, first)[run_of] != doc[first][run_of]
-            own = (doc.astype(np.uint64) * BASES[0] + at.astype(np.uint64)) * BASES[1]
+            own = doc.astype(np.uint64) * BASES[0]
+            # In document order, neighbouring rows have most bytes in common and compress well.
+            back = np.lexsort((at, doc))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(later, own, one).view(np.int64)), pa.array(np.where(later, ~own, two).view(np.int64)),
-                pa.array(doc), pa.array(at), pa.array(later if size == length else shared)],
+                pa.array(np.where(later, own, one)[back].view(np.int64)),
+                pa.array(np.where(later, np.uint64(0), two)[back].astype(np.uint32).view(np.int32)),
+                pa.array(doc[back]), pa.array(at[back]), pa.array((later if size == length else shared)[back])],
                 names=["one", "two", "doc_id", "at", "sure"])
     return run
 
@@ -103,12 +107,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     ``docs`` has ``doc_id`` and binary ``text``.  Short windows are searched first;
     only what is repeated at one length is looked at again at twice that length.
     Each level sends one row per chosen window, about a quarter of all positions at
-    the first, and two 64-bit hashes stand for a window's words.
+    the first.  At the last level 96 bits of hashes stand for a window's words; before
+    it 64 do, as a false repeat there only costs a further look.
     """
+    # Left joins throughout, so that all levels and the caller share one shuffle of the texts.
     alive, before = None, None
     for size in levels(length):
-        source = docs if alive is None else docs.join(alive, "doc_id").select("doc_id", "text", "starts")
-        rows = source.mapInArrow(_windows(size, before, length), "one long, two long, doc_id long, at int, sure boolean")
+        source = docs if alive is None else docs.join(alive, "doc_id", "left").select("doc_id", "text", "starts")
+        rows = source.mapInArrow(_windows(size, before, length), "one long, two int, doc_id long, at int, sure boolean")
         same = Window.partitionBy("one", "two")
         smaller = F.min("doc_id").over(same)
         hit = smaller < (F.col("doc_id") if size == length else F.max("doc_id").over(same))
