@@ -73,7 +73,7 @@ def idempotent_append(batch: DataFrame, out_path: str, id_cols: list[str], part_
     cached.unpersist()
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, process_time: str | None = None):
+def _run(query_builder, checkpoint: str, available_now: bool = True, process_time: str = "10 seconds"):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=process_time)
     q = writer.start()
@@ -114,7 +114,8 @@ def run_topic_archive_stream(spark: SparkSession, topic_paths: dict[str, str], a
     """
     queries = []
     for topic, path in topic_paths.items():
-        s = read_topic_stream(spark, path).withColumn("event_date", F.to_date("timestamp"))
+        s = read_topic_stream(spark, path).withColumn("event_date", F.date_from_unix_date(
+            F.floor(F.unix_millis("timestamp") / 86_400_000).cast("int")))
 
         def sink(batch, epoch_id):
             idempotent_append(batch, archive_path, ["topic", "partition", "offset"], ["topic", "event_date"])
@@ -169,12 +170,19 @@ def stream_band_join(left: DataFrame, right: DataFrame, lk: str, rk: str, lt: st
 
 
 def dump_hot_keys(spark: SparkSession, left_path: str | None, right_path: str | None,
-                  rows_per_task: int) -> DataFrame:
-    """Hot-key salts from the topic dumps a stream starts from (key-only scans)."""
+                  rows_per_task: int, checkpoint: str) -> DataFrame:
+    """Hot-key salts from the topic dumps a stream first starts from (key-only scans).
+
+    They are written beside the checkpoint once and read back at every later start:
+    rows already buffered in the join keep their salts, so new rows must use the same.
+    """
     from eventloom.operators.band_join import hot_key_salts, key_counts
     from eventloom.sources.topics import read_topic
-    return hot_key_salts(key_counts(read_topic(spark, left_path)) if left_path else None,
-                         key_counts(read_topic(spark, right_path)) if right_path else None, rows_per_task)
+    salts = hot_key_salts(key_counts(read_topic(spark, left_path)) if left_path else None,
+                          key_counts(read_topic(spark, right_path)) if right_path else None, rows_per_task)
+    path = f"{checkpoint}-hot-keys"
+    salts.write.mode("ignore").parquet(path)
+    return spark.read.schema(salts.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- rejects
@@ -242,7 +250,8 @@ def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_p
     if rejects_path:
         run_rejects_stream(spark, {"user_locations": locations_path, "location_weathers": weathers_path},
                            rejects_path, f"{checkpoint}-rejects", available_now, max_files_per_trigger)
-    hot = dump_hot_keys(spark, locations_path, weathers_path, rows_per_task) if rows_per_task else None
+    hot = dump_hot_keys(spark, locations_path, weathers_path, rows_per_task,
+                        checkpoint) if rows_per_task else None
     df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
                                 read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
@@ -283,7 +292,8 @@ def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genre
     if rejects_path:
         run_rejects_stream(spark, {"user_weather": user_weather_path, "user_genres": genres_path},
                            rejects_path, f"{checkpoint}-rejects", available_now)
-    hot = dump_hot_keys(spark, user_weather_path, genres_path, rows_per_task) if rows_per_task else None
+    hot = dump_hot_keys(spark, user_weather_path, genres_path, rows_per_task,
+                        checkpoint) if rows_per_task else None
     df = recommendation_stream_df(read_topic_stream(spark, user_weather_path),
                                   read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
@@ -332,7 +342,8 @@ def run_recommendation_chain_stream(spark: SparkSession, locations_path: str, we
     if rejects_path:
         run_rejects_stream(spark, {"user_genres": genres_path}, rejects_path,
                            f"{checkpoint_root}/genre-rejects", available_now)
-    hot = dump_hot_keys(spark, None, genres_path, rows_per_task) if rows_per_task else None
+    hot = dump_hot_keys(spark, None, genres_path, rows_per_task,
+                        f"{checkpoint_root}/recommendations") if rows_per_task else None
     df = chain_stage_two_df(spark, user_weather_path, read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
     q2 = _run(w, f"{checkpoint_root}/recommendations", available_now)

@@ -127,3 +127,18 @@ def test_salted_chain_stream_equals_batch(spark, small_root, scratch):
         rows_per_task=100)
     got = spark.read.parquet(f"{scratch}/recs").select(*jobs.CHAIN_COLUMNS)
     assert bag(got.collect()) == bag(recommend.recommendation_chain_job(spark, small_root).collect())
+
+
+def test_salted_join_keeps_pairs_that_span_a_restart(spark, small_root, scratch):
+    from eventloom.plans.recommend import user_weather_job
+    from eventloom.sources.topics import read_topic
+    from eventloom.streaming.jobs import UW_COLUMNS, run_user_weather_stream
+    topics = {t: read_topic(spark, f"{small_root}/{t}_raw.parquet") for t in ("user_locations", "location_weathers")}
+    for half in (0, 1):
+        # Either side's other half arrives only after the restart.
+        for name, rest in (("user_locations", half), ("location_weathers", 1 - half)):
+            topics[name].where(f"pmod(offset, 2) = {rest}").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        run_user_weather_stream(spark, f"{scratch}/user_locations", f"{scratch}/location_weathers", f"{scratch}/out",
+                                f"{scratch}/checkpoint", WEEK, rows_per_task=100)
+    got = spark.read.parquet(f"{scratch}/out").select(*UW_COLUMNS)
+    assert bag(got.collect()) == bag(user_weather_job(spark, small_root).select(*UW_COLUMNS).collect())
