@@ -94,10 +94,10 @@ def _windows(size: int, before: int | None, length: int):
             # In document order, neighbouring rows have most bytes in common and compress well.
             back = np.lexsort((at, doc))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(later, own, one)[back].view(np.int64)),
-                pa.array(np.where(later, np.uint64(0), two)[back].astype(np.uint32).view(np.int32)),
-                pa.array(doc[back]), pa.array(at[back]), pa.array((later if size == length else shared)[back])],
-                names=["one", "two", "doc_id", "at", "sure"])
+                pa.array(doc[back]), pa.array((later if size == length else shared)[back]),
+                pa.array(np.where(later, own, one)[back].view(np.int64)), pa.array(at[back]),
+                pa.array(np.where(later, np.uint64(0), two)[back].astype(np.uint32).view(np.int32))],
+                names=["doc_id", "sure", "one", "at", "two"])
     return run
 
 
@@ -114,7 +114,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     alive, before = None, None
     for size in levels(length):
         source = docs if alive is None else docs.join(alive, "doc_id", "left").select("doc_id", "text", "starts")
-        rows = source.mapInArrow(_windows(size, before, length), "one long, two int, doc_id long, at int, sure boolean")
+        rows = source.mapInArrow(_windows(size, before, length), "doc_id long, sure boolean, one long, at int, two int")
         same = Window.partitionBy("one", "two")
         smaller = F.min("doc_id").over(same)
         hit = smaller < (F.col("doc_id") if size == length else F.max("doc_id").over(same))
