@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from eventloom.llm.storage import stored
 
-BLOCK_BYTES = 1 << 20
-BLOCK_CONTEXTS = 1500
+#: Text of small groups that shares a suffix array; short arrays stay in the processor's cache.
+BLOCK_BYTES = 1 << 15
+#: Different contexts of one anchor that are searched together.
+BLOCK_CONTEXTS = 500
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 #: Ends each context in a block; UTF-8 has no such byte.
@@ -87,8 +90,8 @@ def suffix_array(data: bytes) -> list[int]:
     return result
 
 
-def anchors(data: bytes, length: int) -> list[tuple[int, int, int]]:
-    """Content-defined anchors: (hash, first, last) for runs of windows of ``length`` bytes.
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Content-defined anchors: hash, first and last window, and place, for runs of windows of ``length`` bytes.
 
     Each window is marked by its inner string of a third of the length with the
     least hash, so equal windows have equal marks; windows with the same mark are
@@ -96,8 +99,6 @@ def anchors(data: bytes, length: int) -> list[tuple[int, int, int]]:
     """
     inner = 1 << (length // 3).bit_length() - 1
     raw = np.frombuffer(data, np.uint8)
-    if len(raw) < length:
-        return []
     hashes = (raw.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE)
     hashes ^= hashes >> np.uint64(29)
     power, span = BASE, 1
@@ -112,103 +113,149 @@ def anchors(data: bytes, length: int) -> list[tuple[int, int, int]]:
         at = np.where(hashes[left] <= hashes[right], left, right)
         span += step
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    last = np.r_[first[1:], len(at)] - 1
-    return list(zip(hashes[at[first]].view(np.int64).tolist(), first.tolist(), last.tolist()))
+    return hashes[at[first]].view(np.int64), first, np.r_[first[1:], len(at)] - 1, at[first]
+
+
+def _extents(sides: list[bytes]) -> list[int]:
+    """How many leading bytes each string shares with any other: in order, that is one of its neighbours."""
+    order, found = sorted(range(len(sides)), key=sides.__getitem__), [0] * len(sides)
+    for i, j in zip(order, order[1:]):
+        size = min(len(sides[i]), len(sides[j]))
+        differs = np.frombuffer(sides[i], np.uint8, size) != np.frombuffer(sides[j], np.uint8, size)
+        shared = int(differs.argmax()) if differs.any() else size
+        found[i], found[j] = max(found[i], shared), max(found[j], shared)
+    return found
+
+
+def _trimmed(group: list[tuple], length: int) -> list[tuple]:
+    """Contexts (name, copies, shift, place of the anchor, text) without ends that no other context has.
+
+    Only what lies between can hold a repeated window, and contexts where that is
+    shorter than a window hold none.
+    """
+    left = _extents([text[:at][::-1] for *_, at, text in group])
+    right = _extents([text[at:] for *_, at, text in group])
+    return [(name, copies, at - a, a, text[at - a:at + b])
+            for (name, copies, _, at, text), a, b in zip(group, left, right) if a + b >= length]
+
+
+def _windows(block: list[tuple], length: int):
+    """Different windows of a block of contexts by suffix array: the bytes, and where they start as (context, offset)."""
+    data = STOP.join(c[-1] for c in block) + STOP
+    sizes = np.array([len(c[-1]) + 1 for c in block])
+    owner = np.repeat(np.arange(len(block)), sizes)
+    offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.array(suffix_array(data))
+    order = order[offset[order] + length < sizes[owner[order]]]
+    starts = zip(order.tolist(), owner[order].tolist(), offset[order].tolist())
+    for window, same in groupby(starts, lambda s: data[s[0]:s[0] + length]):
+        yield window, [s[1:] for s in same]
 
 
 def _repeats(block: list[tuple], length: int, divided: bool):
-    """Windows of a block of distinct contexts (id, text, copies) that start more than once in it.
+    """Windows of contexts without copies that occur again: (anchor, id, first, last, copies, digest).
 
-    Yields (id, offset, copies, digest).  Of a divided group, one row for each
-    different window comes besides, with its digest, to be counted over all blocks.
+    In a block of a divided group, windows found once come as well, and one row
+    without an id for each of the others, to be counted over all blocks by digest.
     """
-    data = STOP.join(text for _, text, _ in block) + STOP
-    owner, offset = [], []
-    for k, (_, text, _) in enumerate(block):
-        owner += [k] * (len(text) + 1)
-        offset += range(len(text) + 1)
-    run: list[int] = []
-
-    def close():
-        copies = sum(block[owner[s]][2] for s in run)
+    hits = defaultdict(list)
+    for window, starts in _windows(block, length) if block else ():
+        copies = sum(block[k][1] for k, _ in starts)
         if copies > 1:
-            for s in run:
-                yield block[owner[s]][0], offset[s], copies, None
-        if divided and run:
-            for s in run:
-                yield block[owner[s]][0], offset[s], copies if s == run[0] else 0, xxh3_128_digest(window)
-
-    window = None
-    for s in suffix_array(data):
-        if offset[s] + length <= len(block[owner[s]][1]):
-            if (here := data[s:s + length]) != window:
-                yield from close()
-                run, window = [], here
-            run.append(s)
-    yield from close()
+            for k, offset in starts:
+                if block[k][1] == 1:
+                    hits[k].append(block[k][2] + offset)
+        if divided:
+            (k, offset), *_ = starts
+            anchor, name = block[k][0] if copies == 1 else (None, None)
+            yield anchor, name, block[k][2] + offset, block[k][2] + offset, copies, xxh3_128_digest(window)
+    for k, found in hits.items():
+        at = np.sort(found)
+        new = np.flatnonzero(np.diff(at) > 1)
+        for first, last in zip(at[np.r_[0, new + 1]].tolist(), at[np.r_[new, len(at) - 1]].tolist()):
+            yield *block[k][0], first, last, 2, xxh3_128_digest(repr((block[k][0], first)))
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of window starts whose bytes also start elsewhere: ``row, first, last``.
-
-    ``docs`` has ``row`` and binary ``text``.  Only anchors that occur more than once
-    are followed up.  Their windows' bytes, a context each, are gathered by anchor,
-    equal contexts once with their number, and the different ones of an anchor are
-    searched through one suffix array.  An anchor with very many different contexts
-    is divided over blocks, and its windows are counted across them by digest.
+    """Runs of window starts whose bytes also start elsewhere: ``row, runs``.
+
+    ``docs`` is a stored table of ``doc_id, row`` and binary ``text``.  Its windows
+    are grouped by anchor; the bytes that an anchor's windows cover are its context.
+    A context that occurs again is repeated whole, which its hash tells.  Where an
+    anchor has different contexts, one text of each is fetched and they are searched
+    through a suffix array.  An anchor with very many different contexts is divided
+    over blocks, and its windows are counted across them by digest.
     """
     def mark(batches):
         for batch in batches:
             for row, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if found := anchors(text, length):
-                    one, first, last = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array([row] * len(one), pa.int64()), pa.array(one), pa.array(
-                        first, pa.int32()), pa.array(last, pa.int32())], names=["row", "anchor", "first", "last"])
-
-    marked = stored(docs.mapInArrow(mark, "row long, anchor long, first int, last int"))
-    often = marked.groupBy("anchor").count().filter("count > 1").select("anchor")
-    runs = marked.join(often, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    cut = docs.join(runs, "row").select("row", "text", F.explode("runs").alias("run")).select(
-        "row", "run.*", F.substring("text", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + length)
-        .alias("context"))
-    contexts = stored(cut.withColumn("id", F.sha2("context", 256)))
-    different = stored(contexts.groupBy("id", "anchor").agg(F.first("context").alias("context"), F.count("*").alias("copies")))
-    groups = different.groupBy("anchor").agg(F.count("*").alias("members"))
-    alone = F.col("members") == 1
-    sized = different.join(groups, "anchor").withColumn("part", F.pmod(
-        F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_CONTEXTS)))
-    several = sized.filter(~alone).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-
-    def search(frames):
-        block, held, key = [], 0, None
-        for frame in frames:
-            for anchor, part, members, name, text, copies in zip(*(frame[c] for c in (
-                    "anchor", "part", "members", "id", "context", "copies"))):
-                divided = members > BLOCK_CONTEXTS
-                if block and (anchor, part) != key and (held > BLOCK_BYTES or divided or was_divided):
-                    yield _frame(_repeats(block, length, was_divided))
-                    block, held = [], 0
-                key, was_divided = (anchor, part), divided
-                block.append((name, bytes(text), copies))
-                held += len(text)
-        if block:
-            yield _frame(_repeats(block, length, was_divided))
-
-    found = stored(several.select("anchor", "part", "members", "id", "context", "copies").mapInPandas(
-        search, "id string, at int, copies long, digest binary"))
-    across = found.filter("digest is not null").withColumn(
-        "total", F.sum("copies").over(Window.partitionBy("digest"))).filter("total > 1")
-    hits = found.filter("digest is null").select("id", "at").union(across.select("id", "at")).groupBy("id").agg(
-        F.collect_set("at").alias("starts"))
-    whole = sized.filter(alone).select("id", F.lit(None).cast("array<int>").alias("starts"))
-    places = contexts.select("row", "id", "first", "last").join(hits.union(whole), "id")
+                if len(text) >= length:
+                    one, first, last, at = anchors(text, length)
+                    names = np.array([xxh3_64_intdigest(text[a:b + length]) for a, b in zip(
+                        first.tolist(), last.tolist())], np.uint64).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(one), row, np.int64)), pa.array(one), pa.array(names),
+                        *(pa.array(c.astype(np.int32)) for c in (first, last, at))],
+                        names=["row", "anchor", "id", "first", "last", "at"])
+
+    marked = stored(docs.select("row", "text").mapInArrow(
+        mark, "row long, anchor long, id long, first int, last int, at int"))
+    different = stored(marked.groupBy("anchor", "id").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "first", "last", "at")).alias("sample")))
+    open_groups = different.groupBy("anchor").agg(F.count("*").alias("members"), F.min("copies").alias("least")).filter(
+        "members > 1 and least = 1").select("anchor", "members")
+    wanted = different.join(open_groups, "anchor").select("anchor", "id", "copies", "members", "sample.*").groupBy(
+        "row").agg(F.collect_list(F.struct("anchor", "id", "copies", "members", "first", "last", "at")).alias("wanted"))
+
+    def fetch(batches):
+        for batch in batches:
+            out = [(w["anchor"], w["id"], w["copies"], w["members"], w["at"] - w["first"],
+                    text[w["first"]:w["last"] + length])
+                   for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist())
+                   for w in wanted or ()]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=[
+                    "anchor", "id", "copies", "members", "at", "context"])
+
+    # A left join of all columns, so that the caller's join can use the same shuffle of the texts.
+    contexts = docs.join(wanted, "row", "left").select("doc_id", "row", "text", "wanted").mapInArrow(
+        fetch, "anchor long, id long, copies long, members long, at long, context binary")
+    several = contexts.withColumn("part", F.pmod("id", F.ceil(F.col("members") / BLOCK_CONTEXTS))).repartition(
+        "anchor", "part").sortWithinPartitions("anchor", "part")
+
+    def search(batches):
+        block = []
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, same in groupby(rows, itemgetter(0, 1)):
+            same = list(same)
+            group = [((anchor, name), copies, 0, at, text) for anchor, _, _, name, copies, at, text in same]
+            if same[0][2] > BLOCK_CONTEXTS:
+                yield from _batch(_repeats(group, length, True))
+                continue
+            block += _trimmed(group, length)
+            if sum(len(c[-1]) for c in block) > BLOCK_BYTES:
+                yield from _batch(_repeats(block, length, False))
+                block = []
+        yield from _batch(_repeats(block, length, False))
+
+    found = several.select("anchor", "part", "members", "id", "copies", "at", "context").mapInArrow(
+        search, "anchor long, id long, first int, last int, copies long, digest binary")
+    partly = found.withColumn("total", F.sum("copies").over(Window.partitionBy("digest"))).filter(
+        "total > 1 and id is not null").groupBy("anchor", "id").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
+    whole = different.filter("copies > 1").select("anchor", "id", F.lit(None).cast(
+        "array<struct<first:int,last:int>>").alias("parts"))
+    places = marked.select("row", "anchor", "id", "first", "last").join(whole.union(partly), ["anchor", "id"])
     return places.select("row", F.explode(F.coalesce(
-        F.transform("starts", lambda a: F.struct((F.col("first") + a).alias("first"), (F.col("first") + a).alias("last"))),
-        F.array(F.struct("first", "last")))).alias("run")).select("row", "run.*")
+        F.transform("parts", lambda p: F.struct((F.col("first") + p["first"]).alias("first"),
+                                                (F.col("first") + p["last"]).alias("last"))),
+        F.array(F.struct("first", "last")))).alias("run")).groupBy("row").agg(F.collect_list("run").alias("runs"))
 
 
-def _frame(rows) -> pd.DataFrame:
-    return pd.DataFrame(list(rows), columns=["id", "at", "copies", "digest"])
+def _batch(rows):
+    if rows := list(rows):
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                         names=["anchor", "id", "first", "last", "copies", "digest"])
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -220,8 +267,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")))
-    found = repeated_starts(rows.select("row", "text"), length).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs"))
+    found = repeated_starts(rows, length)
 
     def cut(batches):
         for batch in batches:
