@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from eventloom.llm.storage import stored
 
 #: Text of small groups that shares a suffix array; short arrays stay in the processor's cache.
-BLOCK_BYTES = 1 << 15
+BLOCK_BYTES = 1 << 14
 #: Different contexts of one anchor that are searched together.
 BLOCK_CONTEXTS = 500
 BASE = 0x9E3779B97F4A7C15
@@ -116,13 +116,18 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return hashes[at[first]].view(np.int64), first, np.r_[first[1:], len(at)] - 1, at[first]
 
 
+def _shared(a: bytes, b: bytes) -> int:
+    """How many leading bytes two strings have in common."""
+    size = min(len(a), len(b))
+    differs = np.frombuffer(a, np.uint8, size) != np.frombuffer(b, np.uint8, size)
+    return int(differs.argmax()) if differs.any() else size
+
+
 def _extents(sides: list[bytes]) -> list[int]:
     """How many leading bytes each string shares with any other: in order, that is one of its neighbours."""
     order, found = sorted(range(len(sides)), key=sides.__getitem__), [0] * len(sides)
     for i, j in zip(order, order[1:]):
-        size = min(len(sides[i]), len(sides[j]))
-        differs = np.frombuffer(sides[i], np.uint8, size) != np.frombuffer(sides[j], np.uint8, size)
-        shared = int(differs.argmax()) if differs.any() else size
+        shared = _shared(sides[i], sides[j])
         found[i], found[j] = max(found[i], shared), max(found[j], shared)
     return found
 
@@ -139,10 +144,18 @@ def _trimmed(group: list[tuple], length: int) -> list[tuple]:
             for (name, copies, _, at, text), a, b in zip(group, left, right) if a + b >= length]
 
 
+def _merged(group: list[tuple]) -> list[tuple]:
+    """Different texts of a group: (text, copies, contexts that have it as (name, copies, shift))."""
+    texts = defaultdict(list)
+    for name, copies, shift, _, text in group:
+        texts[text].append((name, copies, shift))
+    return [(text, sum(c for _, c, _ in owners), owners) for text, owners in texts.items()]
+
+
 def _windows(block: list[tuple], length: int):
-    """Different windows of a block of contexts by suffix array: the bytes, and where they start as (context, offset)."""
-    data = STOP.join(c[-1] for c in block) + STOP
-    sizes = np.array([len(c[-1]) + 1 for c in block])
+    """Different windows of a block of texts by suffix array: the bytes, and where they start as (text, offset)."""
+    data = STOP.join(c[0] for c in block) + STOP
+    sizes = np.array([len(c[0]) + 1 for c in block])
     owner = np.repeat(np.arange(len(block)), sizes)
     offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = np.array(suffix_array(data))
@@ -164,16 +177,52 @@ def _repeats(block: list[tuple], length: int, divided: bool):
         if copies > 1:
             for k, offset in starts:
                 if block[k][1] == 1:
-                    hits[k].append(block[k][2] + offset)
+                    hits[k].append(offset)
         if divided:
             (k, offset), *_ = starts
-            anchor, name = block[k][0] if copies == 1 else (None, None)
-            yield anchor, name, block[k][2] + offset, block[k][2] + offset, copies, xxh3_128_digest(window)
-    for k, found in hits.items():
-        at = np.sort(found)
+            name, _, shift = block[k][2][0] if copies == 1 else ((None, None), 0, 0)
+            yield *name, shift + offset, shift + offset, copies, xxh3_128_digest(window)
+    for k, (text, copies, owners) in enumerate(block):
+        at = np.arange(len(text) - length + 1) if copies > 1 else np.sort(hits[k]).astype(int)
         new = np.flatnonzero(np.diff(at) > 1)
-        for first, last in zip(at[np.r_[0, new + 1]].tolist(), at[np.r_[new, len(at) - 1]].tolist()):
-            yield *block[k][0], first, last, 2, xxh3_128_digest(repr((block[k][0], first)))
+        for name, own, shift in owners if len(at) else ():
+            if own == 1:
+                for first, last in zip(at[np.r_[0, new + 1]].tolist(), at[np.r_[new, len(at) - 1]].tolist()):
+                    yield *name, shift + first, shift + last, 2, xxh3_128_digest(repr((name, first)))
+
+
+def _without_lone_ends(contexts: DataFrame, length: int) -> DataFrame:
+    """Contexts of large groups without ends that no other context has, each group sorted over many tasks.
+
+    The text after the anchor is sorted and cut to what a neighbour shares, then the
+    same is done to the reversed texts.  The outer rows of a task, whose neighbours
+    are elsewhere, stay whole.  ``shift`` tells how much is gone from the start.
+    """
+    schema = contexts.schema
+    names = contexts.columns
+
+    def kept(rows):
+        before, row = None, next(rows, None)
+        while row:
+            after = next(rows, None)
+            anchor, name, copies, members, _, at, text = row
+            keep = len(text) - at
+            if before and after:
+                keep = max(_shared(text[at:], r[-1][r[-2]:]) if r[0] == anchor else 0 for r in (before, after))
+            if at + keep >= length:
+                yield anchor, name, copies, members, len(text) - at - keep, keep, text[:at + keep][::-1]
+            before, row = row, after
+
+    def cut(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for some in batched(kept(rows), 1000):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], names=names)
+
+    for _ in range(2):
+        side = F.expr("substring(context, cast(at as int) + 1)")
+        contexts = contexts.repartitionByRange("anchor", side).sortWithinPartitions("anchor", side).mapInArrow(
+            cut, schema)
+    return contexts
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -209,36 +258,38 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
     def fetch(batches):
         for batch in batches:
-            out = [(w["anchor"], w["id"], w["copies"], w["members"], w["at"] - w["first"],
+            out = [(w["anchor"], w["id"], w["copies"], w["members"], 0, w["at"] - w["first"],
                     text[w["first"]:w["last"] + length])
                    for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist())
                    for w in wanted or ()]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=[
-                    "anchor", "id", "copies", "members", "at", "context"])
+                    "anchor", "id", "copies", "members", "shift", "at", "context"])
 
     # A left join of all columns, so that the caller's join can use the same shuffle of the texts.
     contexts = docs.join(wanted, "row", "left").select("doc_id", "row", "text", "wanted").mapInArrow(
-        fetch, "anchor long, id long, copies long, members long, at long, context binary")
-    several = contexts.withColumn("part", F.pmod("id", F.ceil(F.col("members") / BLOCK_CONTEXTS))).repartition(
-        "anchor", "part").sortWithinPartitions("anchor", "part")
+        fetch, "anchor long, id long, copies long, members long, shift long, at long, context binary")
+    large = F.col("members") > BLOCK_CONTEXTS
+    several = contexts.filter(~large).union(_without_lone_ends(contexts.filter(large), length)).withColumn(
+        "part", F.pmod(F.xxhash64("context"), F.when(large, F.ceil(F.col("members") / BLOCK_CONTEXTS)).otherwise(
+            F.lit(1)))).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
 
     def search(batches):
         block = []
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, same in groupby(rows, itemgetter(0, 1)):
             same = list(same)
-            group = [((anchor, name), copies, 0, at, text) for anchor, _, _, name, copies, at, text in same]
+            group = [((anchor, name), copies, shift, at, text) for anchor, _, _, name, copies, shift, at, text in same]
             if same[0][2] > BLOCK_CONTEXTS:
-                yield from _batch(_repeats(group, length, True))
+                yield from _batch(_repeats(_merged(group), length, True))
                 continue
-            block += _trimmed(group, length)
-            if sum(len(c[-1]) for c in block) > BLOCK_BYTES:
+            block += _merged(_trimmed(group, length))
+            if sum(len(text) for text, *_ in block) > BLOCK_BYTES:
                 yield from _batch(_repeats(block, length, False))
                 block = []
         yield from _batch(_repeats(block, length, False))
 
-    found = several.select("anchor", "part", "members", "id", "copies", "at", "context").mapInArrow(
+    found = several.select("anchor", "part", "members", "id", "copies", "shift", "at", "context").mapInArrow(
         search, "anchor long, id long, first int, last int, copies long, digest binary")
     partly = found.withColumn("total", F.sum("copies").over(Window.partitionBy("digest"))).filter(
         "total > 1 and id is not null").groupBy("anchor", "id").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
