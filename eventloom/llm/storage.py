@@ -20,5 +20,5 @@ def stored(df: DataFrame, files: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
-    (df.coalesce(files) if files else df).write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

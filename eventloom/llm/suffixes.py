@@ -220,7 +220,7 @@ def _without_lone_ends(contexts: DataFrame, length: int) -> DataFrame:
 
     for _ in range(2):
         side = F.expr("substring(context, cast(at as int) + 1)")
-        contexts = contexts.repartitionByRange("anchor", side).sortWithinPartitions("anchor", side).mapInArrow(
+        contexts = contexts.repartitionByRange("anchor", side, "id").sortWithinPartitions("anchor", side).mapInArrow(
             cut, schema)
     return contexts
 
