@@ -6,6 +6,7 @@
     python -m eventloom.cli affinity-eval --tables FOLDER
     python -m eventloom.cli console-reader --topic T --commits C --group G --out OUT
 
+A topic's location is a Parquet folder or file, or ``kafka://servers/topic``.
 Batch jobs write their topic as (key bytes, compact JSON value bytes, topic,
 event timestamp) and, with ``--rejects``, the quarantined input records.
 """
@@ -17,15 +18,13 @@ import json
 import sys
 from functools import reduce
 
-from pyspark.sql import functions as F
-
-from eventloom.functions.strict_json import compact_json
+from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK
 from eventloom.plans import (consumers, estimates, ingest, keys, recommend, songs, topic_health, topics,
                              users)
 from eventloom.schemas import (DEFAULT_DELAY_MS, JOIN_WINDOW_MS, JSON_TOPICS, LOCATION_WEATHERS,
                                RECOMMENDATION, USER_GENRES, USER_LOCATIONS, USER_WEATHER, USER_WEATHER_TOPIC)
 from eventloom.session import build_session
-from eventloom.sources.topics import read_topic
+from eventloom.sources.topics import read_topic, topic_rows, write_topic
 from eventloom.streaming import jobs
 
 REPORTS = {f.__name__: f for f in (
@@ -46,12 +45,6 @@ REPORTS = {f.__name__: f for f in (
     topics.topic_scan, topics.json_ingest)}
 
 
-def _write_topic(df, out: str, topic: str, key_col: str, fields) -> None:
-    (df.select(F.col(key_col).cast("binary").alias("key"), compact_json(fields).cast("binary").alias("value"),
-               F.lit(topic).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp"))
-     .write.mode("append").parquet(out))
-
-
 def _rejects(spark, inputs: dict[str, str], out: str | None) -> None:
     if not out:
         return
@@ -71,9 +64,12 @@ def main(argv=None) -> int:
             sp.add_argument(f"--{a}", required=a not in ("rejects", "user-weather-out", "checkpoint"))
         if name.endswith("-stream"):
             sp.add_argument("--rejects", default=None)
-        sp.add_argument("--window-ms", type=int, default=JOIN_WINDOW_MS)
-        sp.add_argument("--delay-ms", type=int, default=DEFAULT_DELAY_MS)
-        sp.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+            sp.add_argument("--delay-ms", type=int, default=DEFAULT_DELAY_MS)
+        else:
+            sp.add_argument("--window-ms", type=int, default=JOIN_WINDOW_MS)
+        if name.endswith("-stream") or name == "songs-filter":
+            sp.add_argument("--continuous", action="store_true",
+                            help="keep running instead of stopping when caught up")
         return sp
 
     add("user-weather", "locations", "weathers", "out", "rejects")
@@ -81,8 +77,9 @@ def main(argv=None) -> int:
     add("recommendation-chain", "locations", "weathers", "genres", "out", "user-weather-out", "rejects")
     sp = add("songs-filter", "songs", "out", "checkpoint")
     sp.add_argument("--stream", action="store_true")
-    add("user-weather-stream", "locations", "weathers", "out", "checkpoint")
-    add("recommendation-stream", "user-weather", "genres", "out", "checkpoint")
+    for sp in (add("user-weather-stream", "locations", "weathers", "out", "checkpoint"),
+               add("recommendation-stream", "user-weather", "genres", "out", "checkpoint")):
+        sp.add_argument("--as-topic", action="store_true", help="write topic records instead of a table")
     add("recommendation-chain-stream", "locations", "weathers", "genres", "out", "user-weather-out", "checkpoint")
     ep = sub.add_parser("affinity-eval", help="hit rates of the affinity model and the popularity baseline")
     ep.add_argument("--tables", required=True)
@@ -113,26 +110,20 @@ def main(argv=None) -> int:
     elif a.cmd == "report":
         REPORTS[a.name](spark, a.tables).write.mode("overwrite").parquet(a.out)
     elif a.cmd == "user-weather":
-        uw = recommend.pair_user_weather(recommend.location_side(read_topic(spark, a.locations)),
-                                         recommend.weather_side(read_topic(spark, a.weathers)), a.window_ms)
-        _write_topic(uw, a.out, USER_WEATHER_TOPIC, "email", USER_WEATHER)
+        uw = recommend.stored_user_weather(read_topic(spark, a.locations), read_topic(spark, a.weathers), a.window_ms)
+        write_topic(topic_rows(uw, USER_WEATHER_TOPIC, "email", USER_WEATHER), a.out)
         _rejects(spark, {USER_LOCATIONS: a.locations, LOCATION_WEATHERS: a.weathers}, a.rejects)
     elif a.cmd == "recommendations":
-        uw = recommend.user_weather_side(read_topic(spark, a.user_weather))
-        g = recommend.genre_side(read_topic(spark, a.genres))
-        from eventloom.operators.band_join import band_join
-        pairs = band_join(uw, g, "uw_key", "g_key", "uw_ts", "g_ts", a.window_ms,
-                          left_id=["uw_partition", "uw_offset"], right_id=["g_partition", "g_offset"])
-        recs = pairs.select(F.col("email"), "trackId", F.greatest("uw_ts", "g_ts").alias("ts_ms"))
-        _write_topic(recs, a.out, "recommendations", "email", RECOMMENDATION)
+        recs = recommend.recommend_from_topic(read_topic(spark, a.user_weather), read_topic(spark, a.genres),
+                                              a.window_ms)
+        write_topic(topic_rows(recs, "recommendations", "email", RECOMMENDATION), a.out)
         _rejects(spark, {USER_WEATHER_TOPIC: a.user_weather, USER_GENRES: a.genres}, a.rejects)
     elif a.cmd == "recommendation-chain":
-        loc, wx, g = (read_topic(spark, x) for x in (a.locations, a.weathers, a.genres))
-        uw = recommend.pair_user_weather(recommend.location_side(loc), recommend.weather_side(wx), a.window_ms)
+        uw = recommend.stored_user_weather(read_topic(spark, a.locations), read_topic(spark, a.weathers), a.window_ms)
         if a.user_weather_out:
-            _write_topic(uw, a.user_weather_out, USER_WEATHER_TOPIC, "email", USER_WEATHER)
-        recs = recommend.chain(loc, wx, g, a.window_ms)
-        _write_topic(recs, a.out, "recommendations", "email", RECOMMENDATION)
+            write_topic(topic_rows(uw, USER_WEATHER_TOPIC, "email", USER_WEATHER), a.user_weather_out)
+        recs = recommend.recommend_from_pairs(uw, read_topic(spark, a.genres), a.window_ms)
+        write_topic(topic_rows(recs, "recommendations", "email", RECOMMENDATION), a.out)
         _rejects(spark, {USER_LOCATIONS: a.locations, LOCATION_WEATHERS: a.weathers, USER_GENRES: a.genres},
                  a.rejects)
     elif a.cmd == "songs-filter":
@@ -142,14 +133,16 @@ def main(argv=None) -> int:
             songs.run_songs_filter(spark, a.songs, a.out)
     elif a.cmd == "user-weather-stream":
         jobs.run_user_weather_stream(spark, a.locations, a.weathers, a.out, a.checkpoint, a.delay_ms, once,
-                                     rejects_path=a.rejects)
+                                     rejects_path=a.rejects, rows_per_task=DEFAULT_ROWS_PER_TASK, as_topic=a.as_topic)
     elif a.cmd == "recommendation-stream":
         jobs.run_recommendation_stream(spark, a.user_weather, a.genres, a.out, a.checkpoint, a.delay_ms, once,
-                                       rejects_path=a.rejects)
+                                       rejects_path=a.rejects, rows_per_task=DEFAULT_ROWS_PER_TASK,
+                                       as_topic=a.as_topic)
     elif a.cmd == "recommendation-chain-stream":
         jobs.run_recommendation_chain_stream(spark, a.locations, a.weathers, a.genres, a.user_weather_out,
-                                             a.out, a.checkpoint, a.delay_ms, once, rejects_path=a.rejects)
-    if not once:
+                                             a.out, a.checkpoint, a.delay_ms, once, rejects_path=a.rejects,
+                                             rows_per_task=DEFAULT_ROWS_PER_TASK)
+    if not once and (a.cmd != "songs-filter" or a.stream):
         spark.streams.awaitAnyTermination()
     return 0
 

@@ -4,7 +4,7 @@ A payload is valid when it is non-null UTF-8 and, after leading white space,
 begins with one complete JSON object whose field names all belong to the
 topic's schema (exact case) and whose fields hold scalars or null.  Text after
 the object is ignored, a repeated field keeps its last value and a missing
-field is null.  Numbers and booleans keep their literal text.
+field is null.  Numbers and booleans keep their literal text (``1.50``, ``1e3``).
 
 Everything is expressed with Spark's JSON and VARIANT functions, so decoding
 stays in the JVM with no Python in the data path:
@@ -12,6 +12,10 @@ stays in the JVM with no Python in the data path:
 * ``from_json`` into ``map<string, variant>`` is null unless the text begins
   with a complete object; it lists every member in order, repeats included,
   and keeps each value's JSON type, which tells scalars from objects and arrays;
+* a VARIANT holds a number's value, not its spelling, so a numeric field is read
+  from the text itself: in a flat object the scalars alternate between names and values;
+* VARIANT refuses objects that repeat a name; where one is nested, reading into
+  text values tells a nested field or an array from broken text;
 * ``try_parse_json`` tells a complete non-object value from broken text.
 """
 
@@ -33,19 +37,31 @@ def _reason(value: Column, text: Column, members: Column, fields) -> Column:
     nested = F.exists(F.map_values(members), lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"))
     unknown = F.exists(F.map_keys(members), lambda k: ~F.array_contains(names, k))
     loose = F.try_parse_json(text)
+    not_object = ((loose.isNotNull() & ~F.schema_of_variant(loose).startswith("OBJECT"))
+                  | F.from_json(text, "array<string>", STRICT_OPTIONS).isNotNull())
+    repeats_inside = F.from_json(text, "map<string, string>", STRICT_OPTIONS).isNotNull()
     return (F.when(value.isNull(), "null_payload")
             .when(~F.is_valid_utf8(text), "bad_utf8")
             .when(text.rlike(r"^\s*$"), "empty")
-            .when(members.isNull(), F.when(loose.isNotNull() & ~F.schema_of_variant(loose).startswith("OBJECT"),
-                                           "not_object").otherwise("not_json"))
+            .when(members.isNull(), F.when(repeats_inside, "nested_field").when(not_object, "not_object")
+                  .otherwise("not_json"))
             .when(nested, "nested_field")
             .when(unknown, "unknown_field"))
 
 
-def _field(members: Column, name: str) -> Column:
+# A string, or a bare literal: number, true, false, null.  Possessive, so long strings need no stack.
+SCALAR = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\s"{}:,]++'
+
+
+def _field(text: Column, members: Column, name: str) -> Column:
     """A member's value as text; of repeated members the last one wins."""
-    same = F.filter(F.map_entries(members), lambda e: e["key"] == F.lit(name))
-    return F.variant_get(F.try_element_at(same, F.lit(-1))["value"], "$", "string")
+    names = F.reverse(F.map_keys(members))
+    at = F.size(names) - F.array_position(names, F.lit(name)).cast("int") + 1  # the last one, counted from 1
+    value = F.try_element_at(F.map_values(members), at)
+    literal = F.try_element_at(F.regexp_extract_all(text, F.lit(SCALAR), F.lit(0)), 2 * at)
+    return (F.when(~F.array_contains(names, F.lit(name)), None)
+            .when(F.schema_of_variant(value).rlike("^(STRING|BOOLEAN|VOID)"), F.variant_get(value, "$", "string"))
+            .otherwise(literal))
 
 
 def decode(df: DataFrame, fields, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -61,8 +77,8 @@ def decode(df: DataFrame, fields, value: str = "value", keep: list[str] | None =
     parsed = df.select(*keep, F.col(value).alias("__v"), text.alias("__t"),
                        F.from_json(text, "map<string, variant>", STRICT_OPTIONS).alias("__m"))
     reason = _reason(F.col("__v"), F.col("__t"), F.col("__m"), fields)
-    with_reason = parsed.select(*keep, "__m", reason.alias("reason"))
-    out = [*[F.col(c) for c in keep], *[F.when(F.col("reason").isNull(), _field(F.col("__m"), f)).alias(f)
+    with_reason = parsed.select(*keep, "__t", "__m", reason.alias("reason"))
+    out = [*[F.col(c) for c in keep], *[F.when(F.col("reason").isNull(), _field(F.col("__t"), F.col("__m"), f)).alias(f)
                                         for f in fields],
            F.col("reason").isNull().alias("valid"), F.col("reason")]
     # The rows leave through a generator: later filters on decoded columns

@@ -26,9 +26,11 @@ def decode_topic(raw: DataFrame, fields, extra: tuple = ()) -> DataFrame:
     valid, reason, and any ``extra`` envelope columns asked for.  Copies are
     dropped first, in a shuffle hashed on the record id, so each record is
     parsed once and parsing runs at shuffle parallelism whatever the file
-    layout.
+    layout.  Records without an offset (a Parquet topic that a job published)
+    have no copies to drop: each counts, equal ones included.
     """
-    base = records(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
+    unnumbered = F.when(F.col("offset").isNull(), F.monotonically_increasing_id())
+    base = records(raw.select(unnumbered.alias("__row"), "partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
                               F.col("key").alias("key_bytes"), "value", *[c for c in extra if c != "value"]))
     base = base.withColumn("key", utf8_text("key_bytes"))
     keep = ["partition", "offset", "ts_ms", "key_bytes", "key", *extra]

@@ -98,32 +98,37 @@ def pair_recommendations(uw: DataFrame, genres: DataFrame, width_ms: int = JOIN_
                         F.greatest("__uw_ts", "g_ts").alias("ts_ms"), *ids, "g_partition", "g_offset", *keep)
 
 
+def stored_user_weather(locations_raw: DataFrame, weathers_raw: DataFrame, width_ms: int = JOIN_WINDOW_MS,
+                        rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """user_weather pairs from the two place topics, written as a table below the shared checkpoint folder."""
+    from eventloom.session import new_work_dir
+    hot = hot_key_salts(key_counts(locations_raw), key_counts(weathers_raw), rows_per_task) if rows_per_task else None
+    uw = pair_user_weather(location_side(locations_raw), weather_side(weathers_raw), width_ms, hot)
+    path = f"{new_work_dir(uw.sparkSession, 'user_weather_pairs')}/pairs"
+    uw.write.parquet(path)
+    return uw.sparkSession.read.parquet(path)
+
+
+def recommend_from_pairs(uw: DataFrame, genres_raw: DataFrame, width_ms: int = JOIN_WINDOW_MS,
+                         rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, keep: tuple = ()) -> DataFrame:
+    """Recommendations from stored user_weather pairs and the plays topic; hot users are salted by exact counts."""
+    hot = None
+    if rows_per_task:
+        users = uw.where(F.col("email").isNotNull()).select(F.col("email").cast("binary").alias("k"))
+        hot = hot_key_salts(key_counts(users, "k"), key_counts(genres_raw), rows_per_task)
+    return pair_recommendations(uw, genre_side(genres_raw), width_ms, hot, keep=keep)
+
+
 def chain(locations_raw: DataFrame, weathers_raw: DataFrame, genres_raw: DataFrame,
           width_ms: int = JOIN_WINDOW_MS, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
-          keep: tuple = (), materialize: bool = True) -> DataFrame:
+          keep: tuple = ()) -> DataFrame:
     """Recommendations from three raw topics: locations x weather, then x plays.
 
-    The user_weather pairs between the joins are written as a table below the
-    shared checkpoint folder (``materialize``): the second join then starts
-    from stored rows instead of the whole first stage's lineage, and its
-    hot-user statistics are exact counts over those rows.  Hot place keys for the first
-    join come from raw key counts on both sides.
+    The pairs are stored between the joins: the second join then starts from
+    stored rows instead of the whole first stage's lineage.
     """
-    from eventloom.session import new_work_dir
-    hot1 = hot2 = None
-    if rows_per_task:
-        hot1 = hot_key_salts(key_counts(locations_raw), key_counts(weathers_raw), rows_per_task)
-    uw = pair_user_weather(location_side(locations_raw), weather_side(weathers_raw), width_ms, hot1)
-    if materialize:
-        spark = uw.sparkSession
-        path = f"{new_work_dir(spark, 'user_weather_pairs')}/pairs"
-        uw.write.parquet(path)
-        uw = spark.read.parquet(path)
-    if rows_per_task:
-        pair_counts = key_counts(uw.where(F.col("email").isNotNull())
-                                 .select(F.col("email").cast("binary").alias("k")), "k") if materialize else None
-        hot2 = hot_key_salts(pair_counts, key_counts(genres_raw), rows_per_task)
-    return pair_recommendations(uw, genre_side(genres_raw), width_ms, hot2, keep=keep)
+    return recommend_from_pairs(stored_user_weather(locations_raw, weathers_raw, width_ms, rows_per_task),
+                                genres_raw, width_ms, rows_per_task, keep)
 
 
 def _hot(left_raw: DataFrame | None, right_raw: DataFrame | None, semi: bool = False):
@@ -143,19 +148,21 @@ def user_weather_job(spark: SparkSession, root: str) -> DataFrame:
     return uw.select(*UW_COLUMNS)
 
 
-def recommendation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Batch backfill of recommendations from the user_weather and user_genres topics."""
-    uw_raw, g_raw = _raw(spark, root, "user_weather"), _raw(spark, root, "user_genres")
-    uw = user_weather_side(uw_raw)
-    g = genre_side(g_raw)
-    pairs = band_join(uw, g, "uw_key", "g_key", "uw_ts", "g_ts", JOIN_WINDOW_MS,
-                      left_id=["uw_partition", "uw_offset"], right_id=["g_partition", "g_offset"],
-                      hot=_hot(uw_raw, g_raw))
+def recommend_from_topic(uw_raw: DataFrame, genres_raw: DataFrame, width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Recommendations from the user_weather and plays topics."""
+    pairs = band_join(user_weather_side(uw_raw), genre_side(genres_raw), "uw_key", "g_key", "uw_ts", "g_ts", width_ms,
+                      left_id=["uw_partition", "uw_offset", "uw_ts"], right_id=["g_partition", "g_offset", "g_ts"],
+                      hot=_hot(uw_raw, genres_raw))
     return pairs.select(F.col("uw_key_text").alias("key"), "email", "trackId",
                         F.greatest("uw_ts", "g_ts").alias("ts_ms"),
                         "uw_partition", "uw_offset", "g_partition", "g_offset")
 
 
+def recommendation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Batch backfill of recommendations from the user_weather and user_genres topics."""
+    return recommend_from_topic(_raw(spark, root, "user_weather"), _raw(spark, root, "user_genres"))
+
+
 def recommendation_chain_job(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: recommendations from the three raw topics in one plan with two joins."""
     return chain(_raw(spark, root, "user_locations"), _raw(spark, root, "location_weathers"),

@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.functions.strict_json import compact_json
+from eventloom.functions.text import place_key
 from eventloom.plans.consumers import run_console_reader
 from eventloom.plans.ingest import decoded
 from eventloom.plans.users import location_republish
-from eventloom.schemas import JSON_TOPICS, USER_GENRES, USER_WEATHER_TOPIC
+from eventloom.schemas import JSON_TOPICS, LOCATION_WEATHERS, SONGS, USER_GENRES, USER_WEATHER_TOPIC
 from eventloom.session import new_work_dir
-from eventloom.sources.topics import read_topic, records, table_path, topic_path
+from eventloom.sources.topics import read_topic, records, table_path, topic_path, write_topic
 
 
 def topic_scan(spark: SparkSession, root: str, topics=(USER_GENRES, USER_WEATHER_TOPIC)) -> DataFrame:
@@ -37,17 +39,38 @@ def json_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, path: str, topic: str) -> None:
-    """Append (key text, value text, ts_ms) rows to a Parquet topic as bytes with event time."""
-    (rows.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                 F.lit(topic).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp"))
-     .write.mode("append").parquet(path))
+    """Append (key text, value text, ts_ms) rows to a topic as bytes with event time."""
+    write_topic(rows.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                            F.lit(topic).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp")), path)
+
+
+def publishable(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """(key, value, ts_ms) rows of each input topic a producer fills.
+
+    Locations and weather reports are keyed by their place, plays by their
+    listener; song lines have no key.  Only valid payloads are published.
+    """
+    def by(key, topic):
+        fields = JSON_TOPICS[topic]
+        rows = decoded(spark, root, topic).where("valid").drop("key")
+        return rows.select(key.alias("key"), compact_json(fields).alias("value"), "ts_ms")
+    songs = records(read_topic(spark, topic_path(root, SONGS)).where(F.col("value").isNotNull()))
+    place = place_key(F.col("country"), F.col("city"))
+    return {
+        "user_locations_by_place": location_republish(spark, root).select("key", "value", "ts_ms"),
+        "location_weathers_by_place": by(place, LOCATION_WEATHERS),
+        "user_genres_by_listener": by(F.col("email"), USER_GENRES),
+        "song_lines": songs.select(F.lit(None).cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                                   F.unix_millis("timestamp").alias("ts_ms")),
+    }
 
 
 def table_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Publish valid user locations keyed by place and read the topic back."""
-    out = f"{new_work_dir(spark, 'table_publish')}/user_locations_by_place"
-    publish(location_republish(spark, root), out, "user_locations_by_place")
-    return spark.read.parquet(out)
+    """Publish locations, weather reports, plays and song lines as topics and read them back."""
+    out = new_work_dir(spark, "table_publish")
+    for topic, rows in publishable(spark, root).items():
+        publish(rows, f"{out}/{topic}", topic)
+    return spark.read.parquet(f"{out}/*")
 
 
 def topic_incremental_read(spark: SparkSession, root: str, group: str = "console-readers",

@@ -22,21 +22,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.strict_json import compact_json, decode
+from eventloom.functions.strict_json import decode
 from eventloom.functions.text import epoch_ms, utf8_text
 from eventloom.plans.songs import five_filter
-from eventloom.schemas import (DEFAULT_DELAY_MS, JOIN_WINDOW_MS, LOCATION_WEATHER, USER_GENRE,
-                               USER_LOCATION, USER_WEATHER)
-from eventloom.sources.topics import read_topic_stream
+from eventloom.schemas import (DEFAULT_DELAY_MS, JOIN_WINDOW_MS, LOCATION_WEATHER, RECOMMENDATION, USER_GENRE,
+                               USER_LOCATION, USER_WEATHER, USER_WEATHER_TOPIC)
+from eventloom.sources.topics import MAX_BATCH_BYTES, path_exists, read_topic_stream, topic_rows, topic_stream_writer
 
 OFFSET_BLOCK = 1 << 20
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _any_of(rows: list[tuple], cols: list[str], make):
     cond = None
     for t in rows:
@@ -56,7 +51,7 @@ def idempotent_append(batch: DataFrame, out_path: str, id_cols: list[str], part_
     """
     spark = batch.sparkSession
     cached = rows = batch.dropDuplicates(id_cols).cache()
-    if _exists(spark, out_path):
+    if path_exists(spark, out_path):
         touched = [tuple(r) for r in rows.select(*part_cols).distinct().collect()]
         group = id_cols[:-1]
         spans = [tuple(r) for r in rows.groupBy(*group).agg(F.min(id_cols[-1]), F.max(id_cols[-1])).collect()]
@@ -109,16 +104,17 @@ def run_topic_archive_stream(spark: SparkSession, topic_paths: dict[str, str], a
                              checkpoint_root: str, available_now: bool = True) -> list:
     """Archive topics into folders by topic and event date, each record once.
 
-    One query per topic, each with its own checkpoint; late records land in
-    the folder of their own date and are never dropped.
+    One query per topic, each with its own checkpoint and its own ``topic=<name>``
+    folder, so that queries running side by side never commit to one folder; late
+    records land in the folder of their own date and are never dropped.
     """
     queries = []
     for topic, path in topic_paths.items():
         s = read_topic_stream(spark, path).withColumn("event_date", F.date_from_unix_date(
             F.floor(F.unix_millis("timestamp") / 86_400_000).cast("int")))
 
-        def sink(batch, epoch_id):
-            idempotent_append(batch, archive_path, ["topic", "partition", "offset"], ["topic", "event_date"])
+        def sink(batch, epoch_id, target=f"{archive_path}/topic={topic}"):
+            idempotent_append(batch.drop("topic"), target, ["partition", "offset"], ["event_date"])
         queries.append(_run(s.writeStream.foreachBatch(sink), f"{checkpoint_root}/{topic}", available_now))
     return queries
 
@@ -127,8 +123,10 @@ def run_topic_archive_stream(spark: SparkSession, topic_paths: dict[str, str], a
 
 def stream_records(raw: DataFrame, fields, delay_ms: int) -> DataFrame:
     """Decoded joinable records of a topic stream, copies dropped under the watermark."""
-    base = (raw.withWatermark("timestamp", f"{delay_ms} milliseconds")
-            .dropDuplicates(["partition", "offset", "timestamp"]))
+    # Records without an offset, from topics that jobs published, have no copies: each stays.
+    base = (raw.withColumn("__row", F.when(F.col("offset").isNull(), F.uuid()))
+            .withWatermark("timestamp", f"{delay_ms} milliseconds")
+            .dropDuplicates(["partition", "offset", "timestamp", "__row"]))
     dec = decode(base.select("partition", "offset", "timestamp", epoch_ms("timestamp").alias("ts_ms"),
                              F.col("key").alias("key_bytes"), utf8_text("key").alias("key"), "value"),
                  fields, keep=["partition", "offset", "timestamp", "ts_ms", "key_bytes", "key"])
@@ -238,12 +236,22 @@ def user_weather_stream_df(loc_raw: DataFrame, wx_raw: DataFrame, delay_ms: int
                     F.to_date(F.timestamp_millis(ts)).alias("event_date"))
 
 
+def _pairs_writer(pairs: DataFrame, out_path: str, as_topic: tuple | None):
+    """Writer of joined pairs: a table by event date, or records of the topic (name, fields)."""
+    if as_topic:
+        topic, fields = as_topic
+        return topic_stream_writer(topic_rows(pairs, topic, "email", fields), out_path)
+    return pairs.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
+
+
 def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_path: str, out_path: str,
                             checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
                             max_files_per_trigger: int | None = None, rejects_path: str | None = None,
-                            rows_per_task: int | None = None):
+                            rows_per_task: int | None = None, as_topic: bool = False):
     """Join the two place topics as they arrive; append pairs to the user_weather table.
 
+    With ``as_topic`` the pairs are written as records of the user_weather topic
+    (email key, JSON value, event time) instead, which the recommendation stream reads.
     With ``rows_per_task``, place keys with more raw records than that in the
     topic dumps at start are salted in the join.
     """
@@ -254,8 +262,8 @@ def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_p
                         checkpoint) if rows_per_task else None
     df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
                                 read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms, hot=hot)
-    w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
-    return _run(w, checkpoint, available_now)
+    return _run(_pairs_writer(df, out_path, (USER_WEATHER_TOPIC, USER_WEATHER) if as_topic else None),
+                checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- recommendations
@@ -287,8 +295,9 @@ def recommendation_stream_df(uw_raw: DataFrame, genres_raw: DataFrame, delay_ms:
 
 def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genres_path: str, out_path: str,
                               checkpoint: str, delay_ms: int = DEFAULT_DELAY_MS, available_now: bool = True,
-                              rejects_path: str | None = None, rows_per_task: int | None = None):
-    """Join user_weather with plays as they arrive; append to the recommendations table."""
+                              rejects_path: str | None = None, rows_per_task: int | None = None,
+                              as_topic: bool = False):
+    """Join user_weather with plays as they arrive; append to the recommendations table or topic."""
     if rejects_path:
         run_rejects_stream(spark, {"user_weather": user_weather_path, "user_genres": genres_path},
                            rejects_path, f"{checkpoint}-rejects", available_now)
@@ -296,8 +305,8 @@ def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genre
                         checkpoint) if rows_per_task else None
     df = recommendation_stream_df(read_topic_stream(spark, user_weather_path),
                                   read_topic_stream(spark, genres_path), delay_ms, hot=hot)
-    w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
-    return _run(w, checkpoint, available_now)
+    return _run(_pairs_writer(df, out_path, ("recommendations", RECOMMENDATION) if as_topic else None),
+                checkpoint, available_now)
 
 
 CHAIN_COLUMNS = ["key", "email", "trackId", "ts_ms", "loc_partition", "loc_offset",
@@ -314,7 +323,7 @@ def chain_stage_two_df(spark: SparkSession, user_weather_path: str, genres_raw:
     """
     schema = ("key string, email string, weatherType string, ts_ms bigint, loc_partition int, "
               "loc_offset bigint, wx_partition int, wx_offset bigint, event_date date")
-    uw = (spark.readStream.schema(schema).parquet(user_weather_path)
+    uw = (spark.readStream.schema(schema).option("maxBytesPerTrigger", str(MAX_BATCH_BYTES)).parquet(user_weather_path)
           .where(F.col("email").isNotNull())
           .withColumn("uw_time", F.timestamp_millis("ts_ms"))
           .withWatermark("uw_time", f"{delay_ms + width_ms} milliseconds")
@@ -363,12 +372,6 @@ def run_hourly_place_pings(spark: SparkSession, locations_path: str, out_path: s
     return _run(w, checkpoint, available_now)
 
 
-def topic_rows_for(table: DataFrame, key_col: str, fields) -> DataFrame:
-    """Render joined rows as topic records: key bytes, compact JSON value, event time."""
-    return table.select(F.col(key_col).cast("binary").alias("key"), compact_json(fields).cast("binary").alias("value"),
-                        F.timestamp_millis("ts_ms").alias("timestamp"))
-
-
 # ---------------------------------------------------------------- upserted state tables
 
 def run_latest_state_stream(spark: SparkSession, topic_path_: str, fields, table, key: str,

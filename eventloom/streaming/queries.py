@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import utf8_text
 from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK
-from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS, USER_WEATHER
-from eventloom.sources.topics import read_topic_stream, write_arrival_slices
+from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS
 from eventloom.session import new_work_dir
-from eventloom.sources.topics import topic_path
+from eventloom.sources.topics import (files_per_slice, read_topic, read_topic_stream, topic_path,
+                                      write_arrival_slices)
 from eventloom.streaming import jobs
 
 
@@ -101,9 +101,21 @@ def topic_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_sink(spark: SparkSession, root: str) -> DataFrame:
-    """The streamed user_weather pairs as topic records: email key, JSON value, event time."""
-    pairs = user_weather_stream(spark, root)
-    return jobs.topic_rows_for(pairs, "email", USER_WEATHER)
+    """The user_weather topic as the stream publishes it: email key, JSON value, event time."""
+    work = new_work_dir(spark, "topic_sink")
+    jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"), topic_path(root, "location_weathers"),
+                                 f"{work}/user_weather", f"{work}/checkpoint", rows_per_task=DEFAULT_ROWS_PER_TASK,
+                                 as_topic=True)
+    return spark.read.parquet(f"{work}/user_weather").select("key", "value", "timestamp")
+
+
+def _place_slices(spark: SparkSession, root: str, work: str, slices: int) -> int:
+    """Write both place topics as arrival-order slices below ``work``; returns the files per slice."""
+    topics = ("user_locations", "location_weathers")
+    files = files_per_slice(spark, [topic_path(root, t) for t in topics], slices)
+    for t in topics:
+        write_arrival_slices(spark, topic_path(root, t), f"{work}/{t}", slices, files)
+    return files
 
 
 def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000, slices: int = 12) -> DataFrame:
@@ -115,10 +127,9 @@ def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000, sl
     micro-batch and stateful operator, from the query's progress reports.
     """
     work = new_work_dir(spark, "stream_late_data")
-    for t in ("user_locations", "location_weathers"):
-        write_arrival_slices(spark, topic_path(root, t), f"{work}/{t}", slices)
+    files = _place_slices(spark, root, work, slices)
     q = jobs.run_user_weather_stream(spark, f"{work}/user_locations/*", f"{work}/location_weathers/*",
-                                     f"{work}/uw", f"{work}/checkpoint", delay_ms, max_files_per_trigger=1)
+                                     f"{work}/uw", f"{work}/checkpoint", delay_ms, max_files_per_trigger=files)
     rows = []
     for p in q.recentProgress:
         for i, op in enumerate(p.stateOperators):
@@ -129,11 +140,23 @@ def stream_late_data(spark: SparkSession, root: str, delay_ms: int = 600_000, sl
 
 
 def stream_join_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The user-weather stream stopped and restarted on one checkpoint: output after both runs."""
+    """The user-weather stream stopped and restarted on one checkpoint: output after both runs.
+
+    Half of each topic arrives before the stop and the rest after it, odd
+    locations with even reports, so that pairs span the restart.  The rest is as
+    late as the topics are long, so the delay covers their whole span.
+    """
     work = new_work_dir(spark, "stream_join_resume")
-    for _ in range(2):
-        jobs.run_user_weather_stream(spark, topic_path(root, "user_locations"),
-                                     topic_path(root, "location_weathers"), f"{work}/uw", f"{work}/checkpoint")
+    places = read_topic(spark, topic_path(root, "user_locations")).unionByName(
+        read_topic(spark, topic_path(root, "location_weathers")))
+    first, last = places.agg(F.min(F.unix_millis("timestamp")), F.max(F.unix_millis("timestamp"))).first()
+    delay_ms = (last or 0) - (first or 0) + DEFAULT_DELAY_MS
+    for run in (0, 1):
+        for topic, half in (("user_locations", run), ("location_weathers", 1 - run)):
+            (read_topic(spark, topic_path(root, topic)).where(F.pmod("offset", F.lit(2)) == half)
+             .write.mode("append").parquet(f"{work}/{topic}"))
+        jobs.run_user_weather_stream(spark, f"{work}/user_locations", f"{work}/location_weathers", f"{work}/uw",
+                                     f"{work}/checkpoint", delay_ms, rows_per_task=DEFAULT_ROWS_PER_TASK)
     return spark.read.parquet(f"{work}/uw").select(*jobs.UW_COLUMNS)
 
 
@@ -147,14 +170,13 @@ def stream_disorder_replay(spark: SparkSession, root: str,
     """
     from eventloom.plans.recommend import user_weather_job
     work = new_work_dir(spark, "stream_disorder_replay")
-    for t in ("user_locations", "location_weathers"):
-        write_arrival_slices(spark, topic_path(root, t), f"{work}/{t}", slices)
+    files = _place_slices(spark, root, work, slices)
     full = user_weather_job(spark, root).count()
     rows = []
     for d in delays_ms:
         out = f"{work}/uw-{d}"
         jobs.run_user_weather_stream(spark, f"{work}/user_locations/*", f"{work}/location_weathers/*", out,
-                                     f"{work}/checkpoint-{d}", d, max_files_per_trigger=1)
+                                     f"{work}/checkpoint-{d}", d, max_files_per_trigger=files)
         got = spark.read.parquet(out).count()
         rows.append((int(d), got, full, full - got, (full - got) / full if full else 0.0))
     return spark.createDataFrame(rows, "delay_ms long, pairs long, batch_pairs long, lost long, lost_share double")

@@ -99,3 +99,40 @@ def test_cli_chain_writes_topics(spark, small_root, scratch):
     assert recs.count() == recommend.recommendation_chain_job(spark, small_root).count()
     assert spark.read.parquet(f"{scratch}/uw").count() == recommend.user_weather_job(spark, small_root).count()
     assert spark.read.parquet(f"{scratch}/rejects").where("reason is null").count() == 0
+
+
+def test_published_pairs_give_the_same_recommendations(spark, small_root, scratch):
+    """Published records have no offsets; equal ones must each count when the topic is read."""
+    from eventloom import cli
+    from eventloom.sources.topics import topic_path
+    cli.main(["user-weather", "--locations", topic_path(small_root, "user_locations"),
+              "--weathers", topic_path(small_root, "location_weathers"), "--out", f"{scratch}/uw"])
+    cli.main(["recommendations", "--user-weather", f"{scratch}/uw", "--genres", topic_path(small_root, "user_genres"),
+              "--out", f"{scratch}/recs"])
+    assert spark.read.parquet(f"{scratch}/recs").count() == recommend.recommendation_chain_job(spark, small_root).count()
+
+
+def test_published_topics_hold_every_record(spark, small_root):
+    from pyspark.sql import functions as F
+    from eventloom.plans import topics
+    from eventloom.sources.topics import read_topic, records, topic_path
+    got = {r.topic: r["count"] for r in topics.table_publish(spark, small_root).groupBy("topic").count().collect()}
+    want = {r.topic: r["n"] for r in topics.json_ingest(spark, small_root).where("valid").groupBy("topic")
+            .agg(F.count("*").alias("n")).collect()}
+    songs = records(read_topic(spark, topic_path(small_root, "songs"))).where("value is not null").count()
+    assert got == {"user_locations_by_place": want["user_locations"], "song_lines": songs,
+                   "location_weathers_by_place": want["location_weathers"], "user_genres_by_listener": want["user_genres"]}
+
+
+def test_event_time_header_overrides_the_send_time(spark):
+    """Made-up messages as a broker returns them: with, without and with a damaged event-time header."""
+    from eventloom.sources.topics import kafka_address, with_event_time
+    rows = [(b"k", b"v", "t", 0, i, 9_000, headers) for i, headers in enumerate(
+        [[("event_time_ms", bytearray(b"1500"))], None, [("event_time_ms", bytearray(b"x"))], []])]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, ms long, "
+                                      "headers array<struct<key: string, value: binary>>")
+    sent = raw.selectExpr("* except (ms)", "timestamp_millis(ms) timestamp", "0 timestampType")
+    got = {r.offset: r.ms for r in with_event_time(sent).selectExpr("offset", "unix_millis(timestamp) ms").collect()}
+    assert got == {0: 1500, 1: 9000, 2: 9000, 3: 9000}
+    assert kafka_address("kafka://a:9092,b:9092/plays") == ("a:9092,b:9092", "plays")
+    assert kafka_address("/data/plays.parquet") is None

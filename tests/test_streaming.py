@@ -1,4 +1,5 @@
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -129,6 +130,50 @@ def test_salted_chain_stream_equals_batch(spark, small_root, scratch):
     assert bag(got.collect()) == bag(recommend.recommendation_chain_job(spark, small_root).collect())
 
 
+def _until(condition, seconds=90):
+    end = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < end, "the stream did not deliver in time"
+        time.sleep(0.5)
+
+
+def test_chain_keeps_running_and_takes_new_files(spark, small_root, scratch):
+    from eventloom.sources.topics import topic_path
+    plays = _split(topic_path(small_root, "user_genres"), f"{scratch}/all", 2)
+    _stage(plays, f"{scratch}/plays", 1)
+    recs = f"{scratch}/recs"
+    running = jobs.run_recommendation_chain_stream(
+        spark, topic_path(small_root, "user_locations"), topic_path(small_root, "location_weathers"),
+        f"{scratch}/plays", f"{scratch}/uw", recs, f"{scratch}/cp", WEEK, available_now=False)
+
+    def found():
+        return spark.read.schema("email string, trackId string").parquet(recs).count()
+    try:
+        _until(lambda: found() > 0)
+        first = found()
+        _stage(plays, f"{scratch}/plays", 2)
+        want = recommend.recommendation_chain_job(spark, small_root).count()
+        assert first < want
+        _until(lambda: found() == want)
+    finally:
+        for q in running:
+            q.stop()
+
+
+def test_streamed_topic_holds_every_pair(spark, small_root):
+    from eventloom.functions.strict_json import compact_json
+    from eventloom.schemas import USER_WEATHER
+    want = recommend.user_weather_job(spark, small_root).select(
+        "key", compact_json(USER_WEATHER).alias("value"), "ts_ms")
+    got = sq.topic_sink(spark, small_root).selectExpr("string(key)", "string(value)", "unix_millis(timestamp)")
+    assert bag(got.collect()) == bag(want.collect())
+
+
+def test_resumed_join_equals_batch(spark, small_root):
+    got = sq.stream_join_resume(spark, small_root)
+    assert bag(got.collect()) == bag(recommend.user_weather_job(spark, small_root).collect())
+
+
 def test_salted_join_keeps_pairs_that_span_a_restart(spark, small_root, scratch):
     from eventloom.plans.recommend import user_weather_job
     from eventloom.sources.topics import read_topic

@@ -13,6 +13,15 @@ CASES = [
     (b'{}', (None, None), None),
     (b'{"email":"a","trackId":5}', ("a", "5"), None),
     (b'{"email":"a","trackId":true}', ("a", "true"), None),
+    (b'{"email":1.50,"trackId":1e3}', ("1.50", "1e3"), None),
+    (b'{"email":5.0 , "trackId" : -0} {"email":7}', ("5.0", "-0"), None),
+    (b'{"trackId":1234567890123456789012345678901234567890123}',
+     (None, "1234567890123456789012345678901234567890123"), None),
+    (b'{"email":"\\"trackId\\": 1, {\\\\","trackId":2.0,"trackId":3.10}', ('"trackId": 1, {\\', "3.10"), None),
+    (b'{"email":{"b":1,"b":2}}', None, "nested_field"),
+    (b'[{"email":1,"email":2}]', None, "not_object"),
+    (b'[{"email":1,"email":2}', None, "not_json"),
+    (b'{"email":{"b":1,"b":2}', None, "not_json"),
     (b'{"email":"a","email":"b"}', ("b", None), None),
     (b'{"email":"a"} x', ("a", None), None),
     (b'{\n  "email" : "x",\n  "trackId" : "y"\n}', ("x", "y"), None),
