@@ -106,11 +106,12 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
         hashes = hashes[:-span] * np.uint64(power) + hashes[span:]
         power, span = power * power & MASK, 2 * span
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
-    width, at, span = length - inner + 1, np.arange(len(hashes)), 1
+    width, least, at, span = length - inner + 1, hashes, np.arange(len(hashes), dtype=np.int32), 1
     while span < width:
         step = min(span, width - span)
-        left, right = at[:len(at) - step], at[step:]
-        at = np.where(hashes[left] <= hashes[right], left, right)
+        left, right = least[:-step], least[step:]
+        at = np.where(left <= right, at[:-step], at[step:])
+        least = np.minimum(left, right)
         span += step
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     return hashes[at[first]].view(np.int64), first, np.r_[first[1:], len(at)] - 1, at[first]
@@ -235,17 +236,20 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     through a suffix array.  An anchor with very many different contexts is divided
     over blocks, and its windows are counted across them by digest.
     """
+    def marks(batch):
+        for row, text in zip(*(c.to_pylist() for c in batch.columns)):
+            if len(text) >= length:
+                one, first, last, at = anchors(text, length)
+                names = np.array([xxh3_64_intdigest(text[a:b + length]) for a, b in zip(
+                    first.tolist(), last.tolist())], np.uint64).view(np.int64)
+                yield np.full(len(one), row, np.int64), one, names, *(c.astype(np.int32) for c in (first, last, at))
+
     def mark(batches):
+        # Texts are often short: a batch for each would cost more than its rows.
         for batch in batches:
-            for row, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(text) >= length:
-                    one, first, last, at = anchors(text, length)
-                    names = np.array([xxh3_64_intdigest(text[a:b + length]) for a, b in zip(
-                        first.tolist(), last.tolist())], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(one), row, np.int64)), pa.array(one), pa.array(names),
-                        *(pa.array(c.astype(np.int32)) for c in (first, last, at))],
-                        names=["row", "anchor", "id", "first", "last", "at"])
+            for some in batched(marks(batch), 500):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*some)],
+                                                 names=["row", "anchor", "id", "first", "last", "at"])
 
     marked = stored(docs.select("row", "text").mapInArrow(
         mark, "row long, anchor long, id long, first int, last int, at int"))
