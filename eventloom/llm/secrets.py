@@ -14,13 +14,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: an ASCII expression, and the least length of a match or of one of its groups."""
+    """A kind of secret: an ASCII expression, and the least length of a match or of one of its groups.
+
+    ``rest`` is what else belongs to a match, as an expression that may match nothing.
+    Only ``pattern`` is looked for, so ``rest`` can use all of Python's syntax.
+    """
 
     kind: str
     pattern: str
     least: int = 0
     group: int = 0
+    rest: str = ""
+
 
+# What follows the first line of a key: all up to its last line or, where that is missing,
+# header fields and lines of base64.  Line breaks may be escaped, quoted or lost.
+BREAK = r"""(?:[\s"'>|#*,;]|\\[nrt])*+"""
+KEY_BODY = (r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|(?:{BREAK}[A-Za-z0-9-]+:\x20[^\r\n\\]*+)*{BREAK}[A-Za-z0-9+/]{{20,}}+=*+(?:{BREAK}[A-Za-z0-9+/]{{20,}}+=*+)*+"
+            rf"(?:{BREAK}[A-Za-z0-9+/]++(?:=++|(?=\s*(?:[\r\n\\\"']|\Z))))?"
+            rf"|{BREAK}[A-Za-z0-9+/]++=*+\s*\Z)?")
 
 ASSIGN = Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
               least=8, group=2)
@@ -28,7 +41,7 @@ ACCESS = Rule("access", r"AKIA[A-Z0-9]+", least=16)
 HEX = Rule("hex", r"[0-9a-f]{32,}")
 RULES = (
     ASSIGN, ACCESS, HEX,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY),
     Rule("repository_token", r"gh[opsur]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=15),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
@@ -174,7 +187,7 @@ class Scanner:
         self.marks = [marks[s] for s in order]
         self.start = place[0]
         self.accepting = 256 * sum(m == 0 for m in marks)
-        self.exact = [re.compile(r.pattern.encode()) for r in rules]
+        self.exact = [re.compile((r.pattern + r.rest).encode()) for r in rules]
 
     def find(self, data: bytes) -> list[tuple[int, int, int]]:
         """Spans (start, end, rule) in bytes, leftmost and non-overlapping for each rule, in order."""
@@ -222,7 +235,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 spans = []
                 for start, end, rule in scanner.find(data):
                     points, at = points + len(data[at:start].decode()), start
-                    spans.append({"kind": names[rule], "start": points, "end": points + end - start})
+                    spans.append({"kind": names[rule], "start": points, "end": points + len(data[start:end].decode())})
                 found.append(spans)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, SPANS)],
                                              names=["text", *rest, "spans"])
