@@ -52,13 +52,16 @@ def _first_unseen(cands: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def _ranked_popularity(train: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` most played training tracks with their position, by distributed take-ordered."""
-    pop = train.groupBy("trackId").agg(F.count(F.lit(1)).alias("plays"))
-    top = pop.agg(F.max("plays")).first()[0] or 1
-    order = [F.desc("plays"), F.asc("trackId")]
-    return (top_k(pop, order, depth, rank_col="pos")
-            .withColumn("pop", F.log1p("plays") / F.log1p(F.lit(top))))
+def _popularity(train: DataFrame) -> DataFrame:
+    """Plays of every training track, and ``pop``, their logarithm relative to the most played one's."""
+    plays = train.groupBy("trackId").agg(F.count(F.lit(1)).alias("plays"))
+    top = plays.agg(F.max("plays")).first()[0] or 1
+    return plays.withColumn("pop", F.log1p("plays") / F.log1p(F.lit(top)))
+
+
+def _most_played(pop: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` most played tracks with their position, by distributed take-ordered."""
+    return top_k(pop, [F.desc("plays"), F.asc("trackId")], depth, rank_col="pos")
 
 
 def _max_depth(tiers: DataFrame) -> int:
@@ -69,7 +72,7 @@ def popularity_recommendations(train: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, the k most played training tracks they have not played."""
     seen = train.select("email", "trackId").distinct()
     tiers = _tiers(seen, k).cache()
-    ranked = _ranked_popularity(train, _max_depth(tiers))
+    ranked = _most_played(_popularity(train), _max_depth(tiers))
     want = tiers.select("email", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
     cands = want.join(ranked, "pos").select("email", "trackId", (-F.col("pos")).cast("double").alias("score"))
     return _first_unseen(cands, seen, k).select("email", "rank", "trackId")
@@ -108,24 +111,46 @@ def fit_affinity(train: DataFrame, rank: int = 16, reg: float = 0.05, alpha: flo
     return model, users, items
 
 
-def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    """(email, trackId, pop, affinity) for each listener's candidates: the top popular
-    tracks and the top ALS tracks, each as deep as the listener's tier."""
+def _blend_model(model, pop: DataFrame, items: DataFrame, weights: list[float]):
+    """ALS model whose affinities are blended scores, for a user ``u * len(weights) + k`` per listener and weight.
+
+    Popularity is one more factor, which every user weighs with one, so the
+    model's own block-wise search finds the best of all tracks by the blend.
+    """
+    from pyspark.ml.recommendation import ALSModel
+    scaled = F.posexplode(F.array(*[F.lit(float(w)).cast("float") for w in weights])).alias("k", "w")
+    one = F.array(F.lit(1.0).cast("float"))
+    users = model.userFactors.select("id", "features", scaled).select(
+        (F.col("id") * len(weights) + F.col("k")).cast("int").alias("id"),
+        F.concat(F.transform("features", lambda v: v * F.col("w")), one).alias("features")).checkpoint()
+    tracks = (model.itemFactors.join(items, F.col("id") == F.col("i")).join(pop, "trackId")
+              .select("id", F.concat("features", F.array(F.col("pop").cast("float"))).alias("features")).checkpoint())
+    java = model.userFactors.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        f"{model.uid}_blend", model.rank + 1, users._jdf, tracks._jdf)
+    return ALSModel(java.setUserCol("u").setItemCol("i"))
+
+
+def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFrame, weights, k: int = 10) -> DataFrame:
+    """(email, trackId, pop, affinity) for each listener's unseen candidates.
+
+    They are the best of all training tracks by the blend with each of ``weights``,
+    as deep as the listener's tier; at weight zero these are the most played ones.
+    """
     seen = train.select("email", "trackId").distinct()
     tiers = _tiers(seen, k).join(users, "email").cache()
-    pop = _ranked_popularity(train, _max_depth(tiers))
-    want = tiers.select("email", "u", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
-    from_pop = want.join(pop.select("pos", "trackId"), "pos").select("email", "u", "trackId")
-    parts = []
-    for (depth,) in tiers.select("depth").distinct().orderBy("depth").collect():
-        subset = tiers.where(F.col("depth") == depth).select("u")
-        parts.append(model.recommendForUserSubset(subset, int(depth))
-                     .select("u", F.explode("recommendations.i").alias("i")))
-    from_model = parts[0]
-    for p in parts[1:]:
-        from_model = from_model.unionByName(p)
-    from_model = (from_model.join(items, "i").join(users, "u").select("email", "u", "trackId"))
-    cands = from_pop.unionByName(from_model).distinct().join(seen, ["email", "trackId"], "left_anti")
+    pop = _popularity(train).cache()
+    want = tiers.select("email", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
+    cands = want.join(_most_played(pop, _max_depth(tiers)).select("pos", "trackId"), "pos").select("email", "trackId")
+    weights = [w for w in weights if w]
+    if weights:
+        blend = _blend_model(model, pop, items, weights)
+        each = F.explode(F.array(*[F.col("u") * len(weights) + n for n in range(len(weights))])).alias("u")
+        for (depth,) in tiers.select("depth").distinct().orderBy("depth").collect():
+            best = blend.recommendForUserSubset(tiers.where(F.col("depth") == depth).select(each), int(depth))
+            found = best.select(F.floor(F.col("u") / len(weights)).cast("int").alias("u"),
+                                F.explode("recommendations.i").alias("i"))
+            cands = cands.unionByName(found.join(items, "i").join(users, "u").select("email", "trackId"))
+    cands = cands.distinct().join(seen, ["email", "trackId"], "left_anti").join(users, "email")
     uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
     itf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
     dot = F.aggregate(F.zip_with("uf", "vf", lambda x, y: x * y), F.lit(0.0).cast("float"), lambda acc, v: acc + v)
@@ -154,7 +179,7 @@ def choose_weight(train: DataFrame, weights=WEIGHTS, z: float = 2.0) -> float:
     inner, valid = _split(train)
     inner, valid = inner.cache(), valid.cache()
     model, users, items = fit_affinity(inner)
-    cands = blended_candidates(inner, model, users, items).cache()
+    cands = blended_candidates(inner, model, users, items, weights).cache()
     total = inner.select("email").distinct().count()
     picks = None
     for w in weights:
@@ -177,7 +202,7 @@ def als_recommendations(train: DataFrame, k: int = 10, weight: float | None = No
     if weight is None:
         weight = choose_weight(train)
     model, users, items = fit_affinity(train)
-    return rank_blend(blended_candidates(train, model, users, items, k), weight, k)
+    return rank_blend(blended_candidates(train, model, users, items, (weight,), k), weight, k)
 
 
 def hit_rate(recs: DataFrame, test: DataFrame, listeners: DataFrame) -> float:

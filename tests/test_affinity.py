@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from eventloom.plans import affinity
@@ -16,3 +18,29 @@ def test_recommendations_follow_the_rules_and_match_the_baseline(spark, small_ro
     model = affinity.hit_rate(recs, test, listeners)
     baseline = affinity.hit_rate(affinity.popularity_recommendations(train), test, listeners)
     assert model >= baseline
+
+
+def test_every_training_track_is_a_candidate(spark):
+    pick = random.Random(1)
+    # Each listener plays within one of eight groups of tracks; the first tracks are by far the most played.
+    plays = [(f"u{u}", f"t{pick.randrange(12) * 8 + u % 8:03}") for u in range(48) for _ in range(6)]
+    plays += [(f"v{n}", f"p{t:02}") for n in range(12) for t in range(20)]
+    train = spark.createDataFrame(plays, "email string, trackId string").cache()
+    model, users, items = affinity.fit_affinity(train, rank=8, iterations=5)
+    weights = (0.0, 0.5, 3.0)
+    cands = affinity.blended_candidates(train, model, users, items, weights).cache()
+    factors = {r.id: r.features for r in model.userFactors.collect()}, {r.id: r.features for r in model.itemFactors.collect()}
+    pop = {r.trackId: r.pop for r in affinity._popularity(train).collect()}
+    tracks, seen = {r.trackId: r.i for r in items.collect()}, set(plays)
+    rare = 0
+    for w in weights:
+        got = {}
+        for r in affinity.rank_blend(cands, w).orderBy("email", "rank").collect():
+            got.setdefault(r.email, []).append(r.trackId)
+        for email, u in users.collect():
+            score = {t: pop[t] + w * sum(x * y for x, y in zip(factors[0][u], factors[1][i]))
+                     for t, i in tracks.items() if (email, t) not in seen}
+            best = sorted(score.values(), reverse=True)[:10]
+            assert all(abs(score[t] - b) < 1e-5 for t, b in zip(got[email], best, strict=True)), (w, email)
+            rare += sum(t[0] == "t" for t in got[email])
+    assert rare > 0
