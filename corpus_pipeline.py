@@ -1,7 +1,8 @@
 """Training corpus from raw documents, in stages that each write a table.
 
 Each stage takes (spark, docs, data folder) and returns a DataFrame; all but the
-last return the columns of ``documents``.
+last return the columns of ``documents``.  The first also numbers the rows, as ids
+may be null or repeat; the number stays until the mixing has used it.
 """
 
 from __future__ import annotations
@@ -14,17 +15,35 @@ from eventloom.llm import bpe, mixing, quality, secrets, simhash
 from eventloom.llm.storage import stored
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it cannot change."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = quality.quality_verdicts(docs)
-    return docs.join(stored(verdicts.filter("not kept").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    docs = _numbered(docs)
+    verdicts = quality.quality_verdicts(docs.withColumn("doc_id", F.col(ROW)))
+    rejected = stored(verdicts.filter("not kept").select(F.col("doc_id").alias(ROW)))
+    return docs.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(stored(groups.filter("doc_id != component_id").select("doc_id")), "doc_id",
-                     "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    A document without an id stays only where none of its group has one.
+    """
+    docs = _numbered(docs)
+    groups = simhash.near_duplicates(docs.withColumn("doc_id", F.col(ROW)), shingle=3, max_bits=2).select(
+        F.col("doc_id").alias(ROW), "component_id")
+    named = stored(groups.join(docs.select(ROW, "doc_id"), ROW))
+    first = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias("first"), F.count("*").alias("n"))
+    others = named.join(stored(first.filter("n > 1").drop("n")), "component_id").filter(F.col(ROW) != F.col("first"))
+    return docs.join(stored(others.select(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +53,8 @@ def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that every source meets its share of the words."""
-    return mixing.take(docs, mixing.mix(docs))
+    docs = _numbered(docs)
+    return mixing.take(docs, mixing.mix(docs, key=ROW), key=ROW).drop(ROW)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,10 +73,11 @@ def _fly(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("source", "block").applyInPandas(run, blocks.schema)
 
 
-def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFrame:
+def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE, key: str = "doc_id") -> DataFrame:
     """Words to take of each document so that every source meets its target.
 
-    Returns ``doc_id, source, size, source_size, target, taken``.  Every document is
+    Returns ``doc_id, source, size, source_size, target, taken``, and ``key`` before
+    them if it is another column, such as one that numbers the rows.  Every document is
     taken as often as its source's ratio of target to size says in full, and a
     balanced sample of them once more.  The sample is drawn in blocks of bounded
     size; the two rows that a block may leave undecided meet again in fewer blocks,
@@ -86,9 +87,10 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFra
     A null text has no words, null is a source of its own, and the only table
     gathered by the driver has one row per source.
     """
-    sized = stored(docs.select("doc_id", "source", F.monotonically_increasing_id().alias("row"), F.size(F.filter(
-        F.split(F.coalesce("text", F.lit("")), BLANKS), lambda w: w != "")).cast("long").alias("size"))
-        .withColumn("place", F.xxhash64("doc_id", "size")))
+    ids = list(dict.fromkeys([key, "doc_id"]))
+    sized = stored(docs.select(*ids, "source", F.monotonically_increasing_id().alias("row"), F.size(F.filter(
+        F.split(F.coalesce("text", F.lit("")), BLANKS), lambda w: w != "")).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text").alias("place")))
     spark = docs.sparkSession
     totals = {r["source"]: (r["words"], r["rows"]) for r in
               sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()}
@@ -117,18 +119,20 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE) -> DataFra
         extra = extra.union(more)
     extra = extra.select("row", F.col("chance").alias("more"))
     return chosen.join(extra, "row", "left").select(
-        "doc_id", "source", "size", "source_size", "target",
+        *ids, "source", "size", "source_size", "target",
         F.round(F.col("size") * (whole + F.coalesce("more", F.lit(0.0)))).cast("long").alias("taken"))
 
 
-def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def take(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mixed corpus: ``docs`` with each text repeated or cut to the words taken of it.
 
     A document taken more than once appears as that many rows; of a document taken
     in part, the first words stay.  ``n_chars``, where there is one, follows the text.
+    ``key`` tells the rows of both tables apart, so it must not repeat or be null;
+    where ids may do so, number the rows and give that column here and to ``mix``.
     """
-    shares = mixed.filter("taken > 0").select("doc_id", "size", "taken")
-    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(shares, F.col("doc.doc_id") == F.col("doc_id"))
+    shares = mixed.filter("taken > 0").select(F.col(key).alias("key"), "size", "taken")
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(shares, F.col("doc")[key] == F.col("key"))
     copies = rows.withColumn("copy", F.explode(
         F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
