@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -38,14 +40,16 @@ def targets(sizes: dict[str | None, int], weights=WEIGHTS, share: float = TOTAL_
     return found
 
 
-def flight(rows: list[tuple[float, float]]) -> list[float]:
+def flight(rows: list[tuple[float, float]], seed: int = 0) -> list[float]:
     """Flight phase of the cube method over (size, probability) rows.
 
     Three undecided rows at a time have one direction in which their probabilities
     can move while expected words and expected documents both stay as they are.
     Moving along it decides at least one of the three, so at most two rows are
-    left undecided.  The step goes to the nearer face, so reruns agree.
+    left undecided.  The way is drawn so that the expected step is zero, by which every
+    row is taken with just its probability, whatever its size.
     """
+    pick = random.Random(seed)
     chance = [p for _, p in rows]
     open_: list[int] = []
     for i in range(len(rows)):
@@ -58,7 +62,7 @@ def flight(rows: list[tuple[float, float]]) -> list[float]:
         move = (y - z, z - x, x - y) if not x == y == z else (1.0, -1.0, 0.0)
         up = min((1 - chance[k]) / m if m > 0 else -chance[k] / m for k, m in zip(open_, move) if m)
         down = min(chance[k] / m if m > 0 else (chance[k] - 1) / m for k, m in zip(open_, move) if m)
-        step = up if up <= down else -down
+        step = up if pick.random() * (up + down) < down else -down
         for k, m in zip(open_, move):
             chance[k] += step * m
         open_ = [k for k in open_ if EPS < chance[k] < 1 - EPS]
@@ -68,7 +72,9 @@ def flight(rows: list[tuple[float, float]]) -> list[float]:
 def _fly(blocks: DataFrame) -> DataFrame:
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["place", "row"])
-        return group.assign(chance=flight(list(zip(group["size"].astype(float), group["chance"]))))
+        # The rows' own hashes seed the draw, so reruns agree.
+        seed = int(group["place"].sum())
+        return group.assign(chance=flight(list(zip(group["size"].astype(float), group["chance"])), seed))
 
     return blocks.groupBy("source", "block").applyInPandas(run, blocks.schema)
 
