@@ -1,19 +1,19 @@
-"""Main text of web pages through wrappers inferred per host."""
+"""Main text of web pages: marked articles, else what differs between a host's pages."""
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventloom.llm.storage import stored
 
-SAMPLE_PAGES = 12
-LONGEST_PERIOD = 12
+# A text belongs to the template if at least this share of the different pages that have its place have it there.
+# Fewer pages than LEAST_PAGES show nothing: two may be versions of one article.
+TEMPLATE_SHARE = 0.9
+LEAST_PAGES = 3
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
                    r"|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)",
@@ -35,7 +35,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 def page_tokens(html: str) -> list[tuple[str, str, bool]]:
     """Block tags and texts in order: (label, text, whether it stands in a menu, advert or the like).
 
-    A text's label is ``#``; inline tags are part of the text around them.  Elements
+    A text's label is ``#`` and the names of the elements around it; inline tags are part of the text around them.  Elements
     left open end with their parent, and a new paragraph or list item ends the last.
     """
     found, open_, words, at = [], [], [], 0
@@ -44,7 +44,7 @@ def page_tokens(html: str) -> list[tuple[str, str, bool]]:
     def close(down_to: int):
         nonlocal aside
         while len(open_) > down_to:
-            name, hidden = open_.pop()
+            name, hidden, _ = open_.pop()
             aside -= hidden
             found.append((f"/{name}", "", aside > 0))
 
@@ -52,7 +52,7 @@ def page_tokens(html: str) -> list[tuple[str, str, bool]]:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            found.append(("#", text, aside > 0))
+            found.append((open_[-1][2] if open_ else "#", text, aside > 0))
 
     for tag in TOKEN.finditer(html):
         words.append(unescape(html[at:tag.start()]))
@@ -78,7 +78,7 @@ def page_tokens(html: str) -> list[tuple[str, str, bool]]:
             or name == "header" and not inside
         found.append((name, "", aside > 0 or hidden))
         if name not in VOID:
-            open_.append((name, hidden))
+            open_.append((name, hidden, f"{open_[-1][2] if open_ else '#'}/{name}"))
             aside += hidden
     words.append(unescape(html[at:]))
     flush()
@@ -86,44 +86,8 @@ def page_tokens(html: str) -> list[tuple[str, str, bool]]:
     return found
 
 
-def fold(labels: list) -> list:
-    """Labels with runs of equal neighbours, of any period up to ``LONGEST_PERIOD``, as repeated groups."""
-    for period in range(1, LONGEST_PERIOD + 1):
-        out, i = [], 0
-        while i < len(labels):
-            unit, end = labels[i:i + period], i + period
-            while len(unit) == period and labels[end:end + period] == unit:
-                end += period
-            if end > i + period:
-                out.append(unit[0] if period == 1 and isinstance(unit[0], tuple) else ("+", tuple(unit)))
-                i = end
-            else:
-                out.append(labels[i])
-                i += 1
-        labels = out
-    return labels
-
-
-def align(wrapper: list, page: list) -> list:
-    """Wrapper that fits both: what only one of them has becomes optional."""
-    merged = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, page, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += wrapper[a:b]
-        else:
-            merged += [n if n[0] == "?" else ("?", (n,)) for n in wrapper[a:b]]
-            merged += [("?", (n,)) for n in page[c:d]]
-    return merged
-
-
-def expression(wrapper, names: dict[str, str]) -> str:
-    """The wrapper as a regular expression without alternatives; each label is one character."""
-    return "".join(re.escape(names.setdefault(n, chr(0x4E00 + len(names)))) if isinstance(n, str)
-                   else f"(?>{expression(n[1], names)}){n[0]}+" for n in wrapper)
-
-
-def content(tokens: list[tuple[str, str, bool]]) -> tuple[int, int]:
-    """Bounds of the article: the first of ``article`` and ``main`` with text, else the whole page."""
+def content(tokens: list[tuple[str, str, bool]]) -> tuple[int, int] | None:
+    """Bounds of the marked article: the first of ``article`` and ``main`` with text."""
     for name in ("article", "main"):
         spans, start, depth = [], 0, 0
         for i, (label, _, aside) in enumerate(tokens):
@@ -136,68 +100,59 @@ def content(tokens: list[tuple[str, str, bool]]) -> tuple[int, int]:
         if spans and max(spans)[0]:
             _, start, end = max(spans)
             return -start, end
-    return 0, len(tokens)
+    return None
 
 
-def infer(pages: list[str]) -> tuple[str, str]:
-    """Wrapper of a host's pages: an expression with the article as its group, and the labels it names."""
-    parts = None
-    for html in pages:
-        tokens = page_tokens(html)
-        start, end = content(tokens)
-        labels = [t[0] for t in tokens]
-        folded = [fold(labels[:start]), fold(labels[start:end]), fold(labels[end:])]
-        parts = folded if parts is None else [align(*p) for p in zip(parts, folded)]
-    names: dict[str, str] = {}
-    before, inner, after = (expression(p, names) for p in parts or [[], [], []])
-    return f"{before}({inner}){after}", "\n".join(names)
+def read_page(html: str) -> tuple[str | None, list[dict[str, str]]]:
+    """Text of the page's marked article, blocks one a line; or None, and all blocks with their places."""
+    tokens = page_tokens(html)
+    bounds = content(tokens)
+    blocks = [(place, text) for place, text, aside in tokens[slice(*bounds or (None,))] if text and not aside]
+    if bounds:
+        return "\n".join(text for _, text in blocks), []
+    return None, [{"place": place, "text": text} for place, text in blocks]
 
 
-def extract(html: str, wrapper: re.Pattern | None, names: dict[str, str]) -> str:
-    """Blocks of the article, one a line.  A page that its host's wrapper does not fit is its own wrapper."""
-    tokens = page_tokens(html)
-    match = wrapper and wrapper.fullmatch("".join(names.get(t[0], "\0") for t in tokens))
-    start, end = match.span(1) if match else content(tokens)
-    return "\n".join(t for _, t, aside in tokens[start:end] if t and not aside)
+def templates(blocks: DataFrame) -> DataFrame:
+    """Texts of each host's template: ``host, template``, the latter an array of hashes of place and text.
+
+    ``blocks`` has ``host, page, place, text``, where ``page`` is equal for pages of equal text.
+    """
+    seen = blocks.select("host", "page", F.xxhash64("place").alias("place"), F.xxhash64("place", "text").alias("key"))
+    shared = seen.distinct().groupBy("host", "place", "key").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES)
+    pages = seen.select("host", "place", "page").distinct().groupBy("host", "place").agg(F.count("*").alias("pages"))
+    return shared.join(pages, ["host", "place"]).filter(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy(
+        "host").agg(F.collect_set("key").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id, url, text``; empty for a null or empty page.
 
-    Each host's wrapper is inferred from at most ``SAMPLE_PAGES`` of its pages, the
-    least by hash in as many classes, so a host with very many pages costs no more
-    than others.  Pages without a host share one wrapper.
+    A page that marks its article gives all of that.  From the others goes what their
+    host's template holds: texts that stand in the same place on all such pages of the
+    host, or nearly all.  Pages without a host count as one host's.
     """
-    hosts = pages.select("page_id", "url", "html", F.coalesce(
-        F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")).alias("host"))
-    mark = F.xxhash64("page_id", "url")
-    sample = stored(hosts.filter("html is not null").groupBy("host", F.pmod(mark, F.lit(SAMPLE_PAGES)).alias("part"))
-                    .agg(F.min(F.struct(mark.alias("mark"), "page_id")).alias("least"))
-                    .select(F.col("least.page_id").alias("page_id")).distinct())
-
-    def wrap(frame: pd.DataFrame) -> pd.DataFrame:
-        pattern, names = infer(frame["html"].tolist()[:SAMPLE_PAGES])
-        return pd.DataFrame({"host": frame["host"][:1], "pattern": [pattern], "names": [names]})
-
-    wrappers = stored(hosts.join(sample, "page_id", "left_semi").select("host", "html").groupBy("host").applyInPandas(
-        wrap, "host string, pattern string, names string"))
+    hosts = pages.select("page_id", "url", F.coalesce(
+        F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")).alias("host"), "html")
 
     def read(batches):
-        known: dict[str, tuple] = {}
         for batch in batches:
-            texts = []
-            for html, pattern, names in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                if html and pattern and pattern not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[pattern] = (re.compile(pattern),
-                                      {n: chr(0x4E00 + i) for i, n in enumerate(names.split("\n"))})
-                texts.append(extract(html, *known.get(pattern, (None, {}))) if html else "")
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
-                                             names=["page_id", "url", "text"])
-
-    rows = hosts.join(wrappers, "host", "left").select("page_id", "url", "html", "pattern", "names")
-    return rows.mapInArrow(read, rows.select("page_id", "url", F.lit("").alias("text")).schema)
+            found = [read_page(html) if html else ("", []) for html in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([t for t, _ in found], pa.string()), pa.array([b for _, b in found], BLOCKS)],
+                names=["page_id", "url", "host", "article", "blocks"])
+
+    kind = "array<struct<place:string,text:string>>"
+    rows = stored(hosts.mapInArrow(read, hosts.select(
+        "page_id", "url", "host", F.lit(None).cast("string").alias("article"), F.lit(None).cast(kind).alias("blocks")).schema))
+    unmarked = rows.filter("article is null").select("host", F.xxhash64("blocks").alias("page"), F.inline("blocks"))
+    slots = F.filter("blocks", lambda b: ~F.coalesce(
+        F.array_contains("template", F.xxhash64(b["place"], b["text"])), F.lit(False)))
+    text = F.coalesce("article", F.array_join(F.transform(slots, lambda b: b["text"]), "\n"))
+    return rows.join(stored(templates(unmarked)), "host", "left").select("page_id", "url", text.alias("text"))
+
+
+BLOCKS = pa.list_(pa.struct([("place", pa.string()), ("text", pa.string())]))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
