@@ -85,28 +85,31 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links and component of every vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors link at a cosine of at least ``threshold`` in double precision.  Null or
-    zero vectors, and those with null or non-finite parts or another length than
-    the rest, link with nothing.  Equal vectors are compared once.  The others are
-    sorted along the first principal axis into tiles of about ``TILE_ROWS``; two
-    tiles meet only if their ranges on it are near enough for such a cosine.  A pair
-    of tiles returns counts and a forest of links, never all pairs.
+    zero vectors, those with null or non-finite parts, and rows without an id link
+    with nothing; the others link within their length.
     """
     sized = vectors.select("vec_id", "embedding")
     usable = F.coalesce(
         (F.size("embedding") > 0) & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-        & F.exists("embedding", lambda v: v != 0), F.lit(False))
+        & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull(), F.lit(False))
     good = sized.filter(usable)
-    width = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    found = sized.filter(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                         F.col("vec_id").alias("component_id"))
+    for (width,) in good.select(F.size("embedding").alias("width")).distinct().orderBy("width").collect():
+        found = found.union(_linked(good.filter(F.size("embedding") == width), width, threshold))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
-    def alone(rows):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
 
-    if width is None:
-        return alone(sized).withColumn("kept", F.lit(True))
-    good = good.filter(F.size("embedding") == width[0])
-    distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-                      .filter("id is not null"))
-    axes = principal_axes(distinct, width[0])
+def _linked(good: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` of usable vectors of one length.
+
+    Equal vectors are compared once.  The others are sorted along the first principal
+    axis into tiles of about ``TILE_ROWS``; two tiles meet only if their ranges on it
+    are near enough for such a cosine.  A pair of tiles returns counts and a forest
+    of links, never all pairs.
+    """
+    distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    axes = principal_axes(distinct, width)
 
     def project(frames):
         for frame in frames:
@@ -134,7 +137,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         frame = frame.sort_values("tile")
         sides = []
         for row in (frame.iloc[0], frame.iloc[-1]):
-            raw = np.frombuffer(row["data"], np.float32).reshape(-1, width[0])
+            raw = np.frombuffer(row["data"], np.float32).reshape(-1, width)
             sides.append((np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64),
                           _unit(raw) @ axes))
         (ids, copies, x), (other_ids, other_copies, y) = sides
@@ -151,7 +154,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                             columns=["id", "other", "n"]).astype("int64")
 
     blocks = stored(_tiled(placed, cuts).groupBy("tile").applyInPandas(gather, "tile int, ids binary, copies binary, data binary"))
-    plan = vectors.sparkSession.createDataFrame(
+    plan = good.sparkSession.createDataFrame(
         [(k, f"{i}:{j}") for k, pairs in partners.items() for i, j in pairs], "tile int, pair string")
     found = stored(blocks.join(plan, "tile").groupBy("pair").applyInPandas(compare, "id long, other long, n long"))
     counts = found.filter("id = other").groupBy("id").agg(F.sum("n").alias("n"))
@@ -159,9 +162,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     groups = distinct.join(counts, "id", "left").join(named, distinct.id == named.node, "left").select(
         "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
-    linked = good.join(groups, "embedding").select("vec_id", "n_links", "component_id")
-    odd = alone(sized.filter(~usable | (F.size("embedding") != width[0])))
-    return linked.union(odd).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return good.join(groups, "embedding").select("vec_id", "n_links", "component_id")
 
 
 def _tiled(placed: DataFrame, cuts: list[float]) -> DataFrame:

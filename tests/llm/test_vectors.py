@@ -25,3 +25,12 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
     assert near.sum() > len(rows)
     assert vectors.vector_groups(df.filter("vec_id < 0")).count() == 0
+
+
+def test_rows_without_an_id_stay_and_every_length_links(spark):
+    data = [(None, [1.0, 0.0, 0.0]), (None, [0.0, 1.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [0.0, 1.0, 0.1]),
+            (3, [0.0, 0.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [2.0, -1.0])]
+    got = vectors.vector_groups(spark.createDataFrame(data, "vec_id long, embedding array<float>"), 0.9).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True),
+        (5, 1, 4, False), (6, 0, 6, True)]
