@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.strict_json import compact_json
 from eventloom.functions.text import place_key
+from eventloom.operators.history import as_of
 from eventloom.operators.ranking import top_k
 from eventloom.operators.scans import prior_max
 from eventloom.plans.ingest import decoded, joinable
@@ -80,42 +81,17 @@ def weather_coverage_gaps(spark: SparkSession, root: str, gap_ms: int = 600_000)
                     (F.col("ts_ms") - F.col("gap_start_ms")).alias("gap_ms")))
 
 
-def weather_asof_location(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def weather_asof_location(spark: SparkSession, root: str) -> DataFrame:
     """Each joinable location with the latest report of its key at or before it.
 
-    Reports become validity intervals [ts, next report ts) per key; each
-    interval is copied into the time buckets it covers, and locations join
-    their (key, bucket) with an interval test.  Exactly one interval holds a
-    location that has an earlier report, so the join needs no ranking of
-    candidates.  Ties at one time go to the larger (partition, offset).
+    Ties at one time go to the larger (partition, offset).
     """
     loc = joinable(decoded(spark, root, USER_LOCATIONS)).select(
         F.col("partition").alias("loc_partition"), F.col("offset").alias("loc_offset"),
         "key_bytes", "key", "email", "ts_ms")
-    wx = joinable(decoded(spark, root, LOCATION_WEATHERS))
-    per_time = wx.groupBy(F.col("key_bytes").alias("wk"), F.col("ts_ms").alias("wx_ts_ms")).agg(
-        F.max(F.struct("partition", "offset", "weatherType")).alias("w"))
-    # The next report time is the smallest later time: a max over negated times, scanned in blocks.
-    neg = per_time.withColumn("__neg", -F.col("wx_ts_ms"))
-    nxt = prior_max(neg, ["wk"], "wx_ts_ms", "__neg", "__next_neg", block=bucket_ms, following=True)
-    intervals = nxt.select("wk", "wx_ts_ms", "w", (-F.col("__next_neg")).alias("until_ms"))
-    last_ms = F.coalesce(F.col("until_ms") - 1, F.col("wx_ts_ms"))
-    spread = intervals.withColumn("__b", F.explode(F.sequence(
-        F.floor(F.col("wx_ts_ms") / bucket_ms).cast("long"), F.floor(last_ms / bucket_ms).cast("long"))))
-    # An open-ended last interval covers every later bucket; locations past the
-    # last report's bucket find it through the per-key latest report below.
-    lb = loc.withColumn("__b", F.floor(F.col("ts_ms") / bucket_ms).cast("long"))
-    cond = [lb["key_bytes"] == spread["wk"], lb["__b"] == spread["__b"],
-            spread["wx_ts_ms"] <= lb["ts_ms"],
-            F.col("until_ms").isNull() | (lb["ts_ms"] < F.col("until_ms"))]
-    inside = lb.join(spread, cond, "left").select(
-        "loc_partition", "loc_offset", "key_bytes", "key", "email", "ts_ms", "wx_ts_ms", "w")
-    last = latest_by(per_time.select("wk", "wx_ts_ms", "w"), "wk", ["wx_ts_ms"], ["wx_ts_ms", "w"]).select(
-        "wk", F.col("wx_ts_ms").alias("last_ts"), F.col("w").alias("last_w"))
-    found = inside.join(last, inside["key_bytes"] == last["wk"], "left")
-    after_last = F.col("wx_ts_ms").isNull() & (F.col("last_ts") <= F.col("ts_ms"))
-    w = F.when(after_last, F.col("last_w")).otherwise(F.col("w"))
-    wts = F.when(after_last, F.col("last_ts")).otherwise(F.col("wx_ts_ms"))
-    return found.select("loc_partition", "loc_offset", "key", "email", "ts_ms",
-                        w["weatherType"].alias("weatherType"), wts.alias("wx_ts_ms"),
-                        w["partition"].alias("wx_partition"), w["offset"].alias("wx_offset"))
+    wx = joinable(decoded(spark, root, LOCATION_WEATHERS)).select(
+        "key_bytes", "ts_ms", "partition", "offset", "weatherType")
+    found = as_of(loc, wx, "key_bytes", "ts_ms", ["partition", "offset"], "wx")
+    return found.select("loc_partition", "loc_offset", "key", "email", "ts_ms", "wx.weatherType",
+                        F.col("wx.ts_ms").alias("wx_ts_ms"), F.col("wx.partition").alias("wx_partition"),
+                        F.col("wx.offset").alias("wx_offset"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution with skew
 # splitting, and no web UI.
@@ -63,3 +63,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table below the checkpoint root and read back.
+
+    Later stages start from its rows, so a lost executor costs a re-read, and ids that
+    were given out while writing cannot change.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
