@@ -54,13 +54,18 @@ class History:
 
     def __init__(self, df: DataFrame, key: list[str], order: list[str]):
         self.key, self.order = key, order
-        self.rows = stored(df.repartitionByRange(*key, *order).withColumn("__block", F.spark_partition_id()), "history")
+        # Range partitioning reads its input twice, once for a sample, so the input is written first.
+        rows = stored(df, "history")
+        self.rows = stored(rows.repartitionByRange(*key, *order).withColumn("__block", F.spark_partition_id()), "history")
+        # Keys that cross a border: fewer than there are blocks.
+        self.crossing = stored(self.rows.groupBy(*key).agg(F.min("__block").alias("a"), F.max("__block").alias("b"))
+                               .where("a < b").select(*key).coalesce(1), "history")
 
     def add(self, **scans: Scan) -> History:
         """Add a column for each scan."""
         rows = self.rows.withColumns({f"__in_{name}": scan.value for name, scan in scans.items()})
         order = F.struct(*self.order)
-        ends = rows.groupBy(*self.key, "__block").agg(
+        ends = rows.join(self.crossing, self.key, "left_semi").groupBy(*self.key, "__block").agg(
             *[scan.end(F.col(f"__in_{name}"), order).alias(f"__end_{name}") for name, scan in scans.items()])
 
         def over(by: list[str], columns: list[str], scan: Scan):
@@ -88,15 +93,13 @@ def as_of(rows: DataFrame, reports: DataFrame, key: str, time: str, ties: list[s
     report.  Of reports at one time the one with the largest ``ties`` counts.  Both tables are merged
     into one history, so a report that stays valid for years is still one row.  Rows without a key have no report.
     """
-    asked = rows.where(F.col(key).isNotNull())
     found = F.struct(*reports.columns)
     nothing = [F.lit(None).cast(reports.schema[c].dataType).alias(f"__{c}") for c in ties]
-    merged = asked.select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.lit(1).alias("__asks"), *nothing,
+    merged = rows.select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.lit(1).alias("__asks"), *nothing,
                           F.struct(*rows.columns).alias("__row"), F.lit(None).cast(reports.select(found).schema[0].dataType).alias(out))
     merged = merged.unionByName(reports.where(F.col(key).isNotNull()).select(
         F.col(key).alias("__key"), F.col(time).alias("__time"), F.lit(0).alias("__asks"),
         *[F.col(c).alias(f"__{c}") for c in ties], F.lit(None).cast(merged.schema["__row"].dataType).alias("__row"),
         found.alias(out)))
     history = History(merged, ["__key"], ["__time", "__asks", *[f"__{c}" for c in ties]]).add(__latest=last_before(F.col(out)))
-    answered = history.records().where("__asks = 1").select("__row.*", F.col("__latest").alias(out))
-    return answered.unionByName(rows.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast(answered.schema[out].dataType)))
+    return history.records().where("__asks = 1").select("__row.*", F.col("__latest").alias(out))

@@ -78,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it is missing, in whatever file system the path names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a topic from its earliest record.
 

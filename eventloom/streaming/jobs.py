@@ -185,6 +185,20 @@ def dump_hot_keys(spark: SparkSession, left_path: str | None, right_path: str |
 
 # ---------------------------------------------------------------- rejects
 
+def rejects_writer(raw: DataFrame, topic: str, rejects_path: str):
+    """Writer of one topic stream's invalid payloads to its folder of the rejects table, each record once."""
+    from eventloom.plans.ingest import quarantine
+    from eventloom.schemas import JSON_TOPICS
+    dec = decode(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"), utf8_text("key").alias("key"), "value"),
+                 JSON_TOPICS[topic], keep=["partition", "offset", "ts_ms", "key", "value"])
+    rows = (quarantine(dec, topic).drop("topic")
+            .withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")))
+
+    def sink(batch, epoch_id):
+        idempotent_append(batch, f"{rejects_path}/topic={topic}", ["partition", "offset"], ["offset_block"])
+    return rows.writeStream.foreachBatch(sink)
+
+
 def run_rejects_stream(spark: SparkSession, inputs: dict[str, str], rejects_path: str, checkpoint_root: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
     """Quarantine invalid payloads of each JSON topic stream into a rejects table.
@@ -193,22 +207,8 @@ def run_rejects_stream(spark: SparkSession, inputs: dict[str, str], rejects_path
     ``topic=<name>`` folder; records are appended once by record id, so copies
     in the input and replayed batches add nothing.
     """
-    from eventloom.plans.ingest import quarantine
-    from eventloom.schemas import JSON_TOPICS
-    queries = []
-    for topic, path in inputs.items():
-        raw = read_topic_stream(spark, path, max_files_per_trigger)
-        dec = decode(raw.select("partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
-                                utf8_text("key").alias("key"), "value"),
-                     JSON_TOPICS[topic], keep=["partition", "offset", "ts_ms", "key", "value"])
-        rows = (quarantine(dec, topic).drop("topic")
-                .withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")))
-        target = f"{rejects_path}/topic={topic}"
-
-        def sink(batch, epoch_id, target=target):
-            idempotent_append(batch, target, ["partition", "offset"], ["offset_block"])
-        queries.append(_run(rows.writeStream.foreachBatch(sink), f"{checkpoint_root}/{topic}", available_now))
-    return queries
+    return [_run(rejects_writer(read_topic_stream(spark, path, max_files_per_trigger), topic, rejects_path),
+                 f"{checkpoint_root}/{topic}", available_now) for topic, path in inputs.items()]
 
 
 # ---------------------------------------------------------------- user_weather
