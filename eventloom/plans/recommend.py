@@ -206,17 +206,20 @@ def weather_labels(values: DataFrame, col: str) -> DataFrame:
     return distinct.select(col, fold_text(F.col(col)).alias("norm"))
 
 
-def weather_track_preference(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Per folded weather, the k tracks most often recommended under it."""
+def weather_track_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(weather, trackId, recommendations): how often each track was recommended under each folded weather."""
     rec = chain(_raw(spark, root, "user_locations"), _raw(spark, root, "location_weathers"),
                 _raw(spark, root, "user_genres"), keep=("weatherType",))
     counts = (rec.where(F.col("trackId").isNotNull() & F.col("weatherType").isNotNull())
               .groupBy("weatherType", "trackId").agg(F.count(F.lit(1)).alias("n")))
     labels = weather_labels(counts, "weatherType")
-    per_weather = (counts.join(labels, "weatherType")
-                   .groupBy(F.col("norm").alias("weather"), "trackId")
-                   .agg(F.sum("n").alias("recommendations")))
-    return top_k_per_group(per_weather, ["weather"], [F.desc("recommendations"), F.asc("trackId")], k,
+    return (counts.join(labels, "weatherType").groupBy(F.col("norm").alias("weather"), "trackId")
+            .agg(F.sum("n").alias("recommendations")))
+
+
+def weather_track_preference(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per folded weather, the k tracks most often recommended under it."""
+    return top_k_per_group(weather_track_counts(spark, root), ["weather"], [F.desc("recommendations"), F.asc("trackId")], k,
                            spread=["trackId"]).select("weather", "rank", "trackId", "recommendations")
 
 

@@ -121,12 +121,19 @@ def run_topic_archive_stream(spark: SparkSession, topic_paths: dict[str, str], a
 
 # ---------------------------------------------------------------- decoding on streams
 
-def stream_records(raw: DataFrame, fields, delay_ms: int) -> DataFrame:
-    """Decoded joinable records of a topic stream, copies dropped under the watermark."""
-    # Records without an offset, from topics that jobs published, have no copies: each stays.
-    base = (raw.withColumn("__row", F.when(F.col("offset").isNull(), F.uuid()))
+def each_once(raw: DataFrame, delay_ms: int) -> DataFrame:
+    """Records of a topic stream without copies, which are dropped under the watermark.
+
+    Records without an offset, from topics that jobs published, have no copies: each stays.
+    """
+    return (raw.withColumn("__row", F.when(F.col("offset").isNull(), F.uuid()))
             .withWatermark("timestamp", f"{delay_ms} milliseconds")
             .dropDuplicates(["partition", "offset", "timestamp", "__row"]))
+
+
+def stream_records(raw: DataFrame, fields, delay_ms: int) -> DataFrame:
+    """Decoded joinable records of a topic stream, each once."""
+    base = each_once(raw, delay_ms)
     dec = decode(base.select("partition", "offset", "timestamp", epoch_ms("timestamp").alias("ts_ms"),
                              F.col("key").alias("key_bytes"), utf8_text("key").alias("key"), "value"),
                  fields, keep=["partition", "offset", "timestamp", "ts_ms", "key_bytes", "key"])
