@@ -22,6 +22,7 @@ from eventloom.operators.ranking import top_k
 from eventloom.operators.scans import ordinal
 from eventloom.plans.ingest import decoded, joinable
 from eventloom.schemas import USER_GENRES
+from eventloom.session import stored
 
 
 def _split(plays: DataFrame, holdout: float = 0.2, min_plays: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +91,8 @@ def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
     per_task = distinct.groupBy(task.alias("__t")).agg(F.count(F.lit(1)).alias("__c"))
     starts = per_task.withColumn("__s", F.coalesce(F.sum("__c").over(
         Window.orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (distinct.withColumn("__t", task).join(F.broadcast(starts.select("__t", "__s")), "__t")
-            .select(col, (F.col("__s") + row).cast("int").alias(out)))
+    return stored(distinct.withColumn("__t", task).join(F.broadcast(starts.select("__t", "__s")), "__t")
+                  .select(col, (F.col("__s") + row).cast("int").alias(out)), "affinity")
 
 
 def _index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,8 +138,9 @@ def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFra
     as deep as the listener's tier; at weight zero these are the most played ones.
     """
     seen = train.select("email", "trackId").distinct()
-    tiers = _tiers(seen, k).join(users, "email").cache()
-    pop = _popularity(train).cache()
+    # Tables instead of cached frames: each tier's search starts from rows, not from a plan that grows with every tier.
+    tiers = stored(_tiers(seen, k).join(users, "email"), "affinity")
+    pop = stored(_popularity(train), "affinity")
     want = tiers.select("email", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
     cands = want.join(_most_played(pop, _max_depth(tiers)).select("pos", "trackId"), "pos").select("email", "trackId")
     weights = [w for w in weights if w]
@@ -149,8 +151,8 @@ def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFra
             best = blend.recommendForUserSubset(tiers.where(F.col("depth") == depth).select(each), int(depth))
             found = best.select(F.floor(F.col("u") / len(weights)).cast("int").alias("u"),
                                 F.explode("recommendations.i").alias("i"))
-            cands = cands.unionByName(found.join(items, "i").join(users, "u").select("email", "trackId"))
-    cands = cands.distinct().join(seen, ["email", "trackId"], "left_anti").join(users, "email")
+            cands = cands.unionByName(stored(found.join(items, "i").join(users, "u").select("email", "trackId"), "affinity"))
+    cands = stored(cands.distinct(), "affinity").join(seen, ["email", "trackId"], "left_anti").join(users, "email")
     uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
     itf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
     dot = F.aggregate(F.zip_with("uf", "vf", lambda x, y: x * y), F.lit(0.0).cast("float"), lambda acc, v: acc + v)
