@@ -32,6 +32,13 @@ def key_counts(df: DataFrame, key: str = "key") -> DataFrame:
     return df.groupBy(F.col(key).alias("__hk")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def busiest_bucket(df: DataFrame, bucket_ms: int, key: str = "key", time: str = "timestamp") -> DataFrame:
+    """(key, n): the most rows that a key has in one time bucket, which is what one task of a bucketed join gets."""
+    per_bucket = df.groupBy(F.col(key).alias("__hk"), _bucket(F.unix_millis(time), bucket_ms).alias("b")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_bucket.groupBy("__hk").agg(F.max("n").alias("n"))
+
+
 def hot_key_salts(left_counts: DataFrame | None, right_counts: DataFrame | None,
                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, split_left_only: bool = False) -> DataFrame:
     """(key, salts, split_left) for keys with more than ``rows_per_task`` rows on a side.

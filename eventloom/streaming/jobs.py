@@ -153,18 +153,17 @@ def stream_band_join(left: DataFrame, right: DataFrame, lk: str, rk: str, lt: st
     eviction; ``lms``/``rms`` the exact epoch-ms times.  ``right_lead_ms``
     widens the timestamp range on the later side when ``lt`` may trail the
     true left time (the exact test still uses ``lms``).  ``hot`` (a static
-    table from ``hot_key_salts``) spreads hot keys over salts exactly as the
-    batch join does, so their state is split across state-store partitions.
+    table from ``dump_hot_keys``) spreads hot keys over salts, so their state
+    is split across state-store partitions.
     """
-    from eventloom.operators.band_join import _salted
     lb = left.withColumn("__b", _bucket(lms, width_ms))
     rb = right.withColumn("__rb", F.explode(F.sequence(
         F.floor((F.col(rms) - width_ms) / F.lit(2 * width_ms)).cast("long"),
         F.floor((F.col(rms) + width_ms) / F.lit(2 * width_ms)).cast("long"))))
     salt = ""
     if hot is not None:
-        lb = _salted(lb, lk, hot, left_id or [lms], True)
-        rb = _salted(rb, rk, hot, right_id or [rms], False).withColumnRenamed("__salt", "__rsalt")
+        lb = _salted(lb, lk, "__b", hot, left_id or [lms], True)
+        rb = _salted(rb, rk, "__rb", hot, right_id or [rms], False).withColumnRenamed("__salt", "__rsalt")
         salt = "AND __salt = __rsalt "
     w = f"INTERVAL {width_ms} MILLISECONDS"
     lead = f"INTERVAL {width_ms + right_lead_ms} MILLISECONDS"
@@ -174,20 +173,44 @@ def stream_band_join(left: DataFrame, right: DataFrame, lk: str, rk: str, lt: st
     return out.drop("__salt", "__rsalt") if hot is not None else out
 
 
-def dump_hot_keys(spark: SparkSession, left_path: str | None, right_path: str | None,
-                  rows_per_task: int, checkpoint: str) -> DataFrame:
-    """Hot-key salts from the topic dumps a stream first starts from (key-only scans).
+def _salted(df: DataFrame, key: str, bucket: str, hot: DataFrame, id_cols, is_left: bool) -> DataFrame:
+    """Add ``__salt``: the task of a hot key's time bucket that a row goes to, by the salts that hold in that bucket."""
+    joined = df.join(F.broadcast(hot), F.col(key) == F.col("__hk"), "left")
+    current = F.try_element_at(F.filter("__salts", lambda s: s["since"] <= F.col(bucket)), F.lit(-1))
+    splits_here = current["split_left"] if is_left else ~current["split_left"]
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in id_cols]), current["salts"]).cast("int")
+    salt = (F.when(current.isNull(), F.array(F.lit(0))).when(splits_here, F.array(own))
+            .otherwise(F.sequence(F.lit(0), current["salts"] - 1)))
+    return joined.withColumn("__salt", F.explode(salt)).drop("__hk", "__salts")
 
-    They are written beside the checkpoint once and read back at every later start:
-    rows already buffered in the join keep their salts, so new rows must use the same.
+
+SALTS = "__hk binary, since long, salts int, split_left boolean"
+
+
+def dump_hot_keys(spark: SparkSession, left_path: str | None, right_path: str | None, rows_per_task: int,
+                  checkpoint: str, width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Salts of the keys that have more than ``rows_per_task`` records in one time bucket of the topics so far.
+
+    Rows that the join has buffered keep the salts they were given, and rows they may meet must get the same.
+    So salts belong to a key from a time bucket on: at the first start they hold for all time, and a key that
+    a later start finds hot, or hotter, is split from the first bucket on that no record has reached yet.  They are kept
+    beside the checkpoint: (key, list of salts in the order of their buckets), at most one key for
+    ``rows_per_task`` records.
     """
-    from eventloom.operators.band_join import hot_key_salts, key_counts
+    from eventloom.operators.band_join import busiest_bucket, hot_key_salts
     from eventloom.sources.topics import read_topic
-    salts = hot_key_salts(key_counts(read_topic(spark, left_path)) if left_path else None,
-                          key_counts(read_topic(spark, right_path)) if right_path else None, rows_per_task)
-    path = f"{checkpoint}-hot-keys"
-    salts.write.mode("ignore").parquet(path)
-    return spark.read.schema(salts.schema).parquet(path)
+    topics = [read_topic(spark, p) if p else None for p in (left_path, right_path)]
+    wanted = hot_key_salts(*[busiest_bucket(t, 2 * width_ms) if t is not None else None for t in topics], rows_per_task)
+    wanted = wanted.select("__hk", F.col("__salts").alias("salts"), F.col("__split_left").alias("split_left"))
+    path, since = f"{checkpoint}-hot-keys", F.lit(-(1 << 62))
+    if path_exists(spark, path):
+        newest = max((t.agg(F.max(F.unix_millis("timestamp"))).first()[0] or 0 for t in topics if t is not None), default=0)
+        since = F.lit((newest + width_ms) // (2 * width_ms) + 1)
+        known = spark.read.schema(SALTS).parquet(path).groupBy("__hk").agg(F.max("salts").alias("known"))
+        wanted = wanted.join(known, "__hk", "left").where("known is null or salts > known")
+    wanted.select("__hk", since.cast("long").alias("since"), "salts", "split_left").coalesce(1).write.mode("append").parquet(path)
+    held = F.array_sort(F.collect_list(F.struct("since", "salts", "split_left"))).alias("__salts")
+    return spark.read.schema(SALTS).parquet(path).groupBy("__hk").agg(held)
 
 
 # ---------------------------------------------------------------- rejects
