@@ -23,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_BLANK = re.compile(r" (?!\S)")
 NO_RANK = 1 << 60
-REMEMBERED_WORDS = 1 << 20
+# What a worker remembers between texts: at most about 100 MB for each of the two.
+REMEMBERED_WORDS = 1 << 18
+REMEMBERED_PAIRS = 1 << 19
 LONGEST_REMEMBERED = 64
+PART_ROWS = 500
 
 
 def read_ranks(lines) -> dict[bytes, int]:
@@ -110,6 +113,8 @@ class Vocabulary:
                 break
             i = ranks.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
         self.pairs[pair] = parts == want
         return parts == want
 
@@ -193,31 +198,44 @@ def rank_lines(path: str) -> tuple[str, ...]:
         return tuple(lines)
 
 
-def encode(docs: DataFrame, ranks: tuple[str, ...], column: str = "text") -> DataFrame:
-    """``docs`` without ``column``, with its token ids as ``ids``; a null text counts as empty."""
+def encode(docs: DataFrame, ranks: tuple[str, ...], column: str = "text", decoded: bool = False) -> DataFrame:
+    """``docs`` without ``column``, with its token ids as ``ids``; a null text counts as empty.
+
+    With ``decoded``, the bytes that the ids stand for are added under that name, so that a round trip needs
+    one Python worker.  Columns of ``docs`` with a new column's name are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    rest = [c for c in docs.columns if c not in (column, "ids")]
+    new = ("ids", "decoded") if decoded else ("ids",)
+    rest = [c for c in docs.columns if c not in (column, *new)]
 
     def run(batches):
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            found = [vocabulary.encode(t or "") for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], _lists(found, pa.int32())], names=[*rest, "ids"])
+            for part in _parts(batch):
+                found = [vocabulary.encode(t or "") for t in part.column(0).to_pylist()]
+                back = [pa.array([vocabulary.decode(i.tolist()) for i in found], pa.binary())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], _lists(found, pa.int32()), *back], names=[*rest, *new])
 
     rows = docs.select(column, *rest)
-    schema = rows.select(*rest, F.array(F.lit(0)).alias("ids")).schema
+    schema = rows.select(*rest, F.array(F.lit(0)).alias("ids"), *[F.lit(b"").alias(c) for c in new[1:]]).schema
     return rows.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch):
+    """The batch in pieces of at most ``PART_ROWS`` rows, so that few texts are held in all their forms at once."""
+    for at in range(0, batch.num_rows, PART_ROWS):
+        yield batch.slice(at, PART_ROWS)
+
+
 def decode(encoded: DataFrame, ranks: tuple[str, ...]) -> DataFrame:
     """``encoded`` with the bytes of its ``ids`` as ``decoded`` in their place; null ids give empty bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     rest = [c for c in encoded.columns if c not in ("ids", "decoded")]
 
     def run(batches):
-        vocabulary = _vocabulary(shared.value)
+        tokens = {rank: token for token, rank in read_ranks(shared.value).items()}
         for batch in batches:
-            found = [vocabulary.decode(i.values.to_pylist() if i.is_valid else ()) for i in batch.column(0)]
+            found = [b"".join(map(tokens.__getitem__, i.values.to_pylist())) if i.is_valid else b"" for i in batch.column(0)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())],
                                              names=[*rest, "decoded"])
 
@@ -232,11 +250,10 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 def token_digests(docs: DataFrame, ranks: tuple[str, ...]) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the bytes that decode from them."""
-    counted = encode(docs.select("doc_id", "text"), ranks).select(
+    return encode(docs.select("doc_id", "text"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return decode(counted, ranks).select("doc_id", "n_tokens", "ids_sha256",
-                                         F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:

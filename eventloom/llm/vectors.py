@@ -39,7 +39,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def close_pairs(x: np.ndarray, y: np.ndarray, threshold: float):
-    """Yields index pairs of rows with a cosine of at least ``threshold``; coordinates in order of energy.
+    """Yields index pairs of rows that may have a cosine of ``threshold``, short of rounding; coordinates in order of energy.
 
     The first coordinates' products plus the product of the remaining norms bound the
     cosine from above.  That bound is one matrix product with the norms as a further
@@ -62,6 +62,11 @@ def close_pairs(x: np.ndarray, y: np.ndarray, threshold: float):
         yield a[keep], b[keep]
 
 
+def cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cosine of each row of ``x`` with the same row of ``y``, from the vectors as they are, in double precision."""
+    return np.einsum("ij,ij->i", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
+
+
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what the given links connect, at most one per end."""
     parent: dict[int, int] = {}
@@ -137,15 +142,17 @@ def _linked(good: DataFrame, width: int, threshold: float) -> DataFrame:
         frame = frame.sort_values("tile")
         sides = []
         for row in (frame.iloc[0], frame.iloc[-1]):
-            raw = np.frombuffer(row["data"], np.float32).reshape(-1, width)
+            raw = np.frombuffer(row["data"], np.float32).reshape(-1, width).astype(np.float64)
             sides.append((np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64),
-                          _unit(raw) @ axes))
-        (ids, copies, x), (other_ids, other_copies, y) = sides
+                          raw, _unit(raw) @ axes))
+        (ids, copies, raw, x), (other_ids, other_copies, other_raw, y) = sides
         same = len(frame) == 1
         links, forest = {}, []
         for a, b in close_pairs(x, y, threshold):
             if same:
                 a, b = a[a < b], b[a < b]
+            linked = cosines(raw[a], other_raw[b]) >= threshold
+            a, b = a[linked], b[linked]
             for mine, count in ((ids[a], other_copies[b]), (other_ids[b], copies[a])):
                 for v, n in zip(*_summed(mine, count)):
                     links[v] = links.get(v, 0) + n

@@ -56,6 +56,12 @@ def _chunks(batches):
         yield rows
 
 
+def _own(starts: list[int] | None, copy: int) -> np.ndarray:
+    """Positions, each once, of those ``starts`` that belong to the text with this ``copy`` number."""
+    starts = np.unique(np.array(starts or [], np.int64))
+    return starts[starts >> 32 == copy] & 0xFFFFFFFF
+
+
 def _windows(size: int, before: int | None, length: int):
     """Rows for the windows of one level: two hashes, document, position and whether it is surely repeated.
 
@@ -67,19 +73,20 @@ def _windows(size: int, before: int | None, length: int):
     def run(batches):
         for rows in _chunks(batches):
             found = []
-            for doc, text, *alive in rows:
-                if doc is None or text is None or before is not None and not alive[0]:
+            for doc, text, copy, *alive in rows:
+                alive = _own(alive[0], copy) if alive else None
+                if doc is None or text is None or before is not None and not len(alive):
                     continue
                 words = np.frombuffer(b"".join(map(xxh64_digest, text.split())), ">u8").astype(np.uint64)
                 if len(words) < length:
                     continue
                 at = _chosen(words, size, length)
                 if before is not None:
-                    at = at[np.isin(_chosen(words, before, length), np.array(alive[0]))]
+                    at = at[np.isin(_chosen(words, before, length), alive)]
                 at = np.unique(at)
                 found.append((_hashes(words, size, BASES[0])[at], _hashes(words, size, BASES[1])[at] >> np.uint64(32) if size == length
                               else np.zeros(len(at), np.uint64),
-                              np.full(len(at), doc, np.int64), at.astype(np.int32)))
+                              np.full(len(at), doc, np.int64), at + (copy << 32)))
             if not found:
                 continue
             one, two, doc, at = map(np.concatenate, zip(*found))
@@ -104,7 +111,8 @@ def _windows(size: int, before: int | None, length: int):
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Starts of word windows that a document with a smaller id has as well: ``doc_id, starts``.
 
-    ``docs`` has ``doc_id`` and binary ``text``.  Short windows are searched first;
+    ``docs`` has ``doc_id``, binary ``text`` and ``copy``, a number that tells different texts with one id
+    apart and stands in the upper half of each start.  Short windows are searched first;
     only what is repeated at one length is looked at again at twice that length.
     Each level sends one row per chosen window, about a quarter of all positions at
     the first.  At the last level 96 bits of hashes stand for a window's words; before
@@ -113,8 +121,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     # Left joins throughout, so that all levels and the caller share one shuffle of the texts.
     alive, before = None, None
     for size in levels(length):
-        source = docs if alive is None else docs.join(alive, "doc_id", "left").select("doc_id", "text", "starts")
-        rows = source.mapInArrow(_windows(size, before, length), "doc_id long, sure boolean, one long, at int, two int")
+        source = docs if alive is None else docs.join(alive, "doc_id", "left").select("doc_id", "text", "copy", "starts")
+        rows = source.mapInArrow(_windows(size, before, length), "doc_id long, sure boolean, one long, at long, two int")
         same = Window.partitionBy("one", "two")
         smaller = F.min("doc_id").over(same)
         hit = smaller < (F.col("doc_id") if size == length else F.max("doc_id").over(same))
@@ -129,20 +137,26 @@ def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
 
     ``kept`` has the remaining words joined by one blank, as bytes.  Windows are
     judged on the input.  A null text has no words; rows with a null doc_id lose
-    nothing and take nothing from others.
+    nothing and take nothing from others, and rows with one doc_id take nothing from each other.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    repeated = rows.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id", F.lit(1).alias("again"))
+    if repeated.isEmpty():
+        rows = rows.withColumn("copy", F.lit(0).cast("long"))
+    else:
+        rows = rows.join(repeated, "doc_id", "left").select("doc_id", "text", F.when(
+            F.col("again") == 1, F.shiftrightunsigned(F.xxhash64("text"), 34)).otherwise(0).alias("copy"))
     found = repeated_windows(rows, length)
 
     def run(batches):
         for chunk in _chunks(batches):
             out = []
-            for doc, text, starts in chunk:
+            for doc, text, copy, starts in chunk:
                 words = (text or b"").split()
                 total = len(words)
-                if starts:
+                at = _own(starts, copy)
+                if len(at):
                     edges = np.zeros(total + 1, np.int64)
-                    at = np.unique(starts)
                     edges[at] += 1
                     np.subtract.at(edges, at + length, 1)
                     words = [w for w, c in zip(words, np.cumsum(edges)) if not c]
@@ -151,7 +165,7 @@ def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return rows.join(found, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return rows.join(found, "doc_id", "left").select("doc_id", "text", "copy", "starts").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept binary")
 
 

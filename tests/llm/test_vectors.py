@@ -34,3 +34,15 @@ def test_rows_without_an_id_stay_and_every_length_links(spark):
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [
         (0, 0, 0, True), (0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True),
         (5, 1, 4, False), (6, 0, 6, True)]
+
+
+def test_cosines_just_below_the_threshold_do_not_link(spark):
+    def turned(cosine):
+        return [cosine, (1 - cosine ** 2) ** 0.5, 0.0]
+    data = [(1, [1.0, 0.0, 0.0]), (2, turned(0.9 - 5e-8)), (3, [0.0, 0.0, 1.0]), (4, [0.0, (1 - 0.9001 ** 2) ** 0.5, 0.9001])]
+    df = spark.createDataFrame(data, "vec_id long, embedding array<float>")
+    vecs = {r.vec_id: np.array(r.embedding) for r in df.collect()}
+    assert 0.9 - 1e-6 < vectors.cosines(vecs[1][None], vecs[2][None])[0] < 0.9
+    for threshold in (0.9, float(vectors.cosines(vecs[1][None], vecs[2][None])[0]) + 5e-10):
+        got = {r.vec_id: r.n_links for r in vectors.vector_groups(df, threshold).collect()}
+        assert got == {1: 0, 2: 0, 3: 1, 4: 1}
