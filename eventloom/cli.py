@@ -15,17 +15,20 @@ from __future__ import annotations
 
 import argparse
 import json
+import signal
 import sys
+import threading
 from functools import reduce
 
 from eventloom.operators.band_join import DEFAULT_ROWS_PER_TASK
-from eventloom.plans import (consumers, estimates, ingest, keys, recommend, songs, topic_health, topics,
-                             users)
+from eventloom.plans import (consumers, estimates, histories, ingest, keys, outreach, playlists, privacy, recommend, songs,
+                             topic_health, topics, users)
 from eventloom.schemas import (DEFAULT_DELAY_MS, JOIN_WINDOW_MS, JSON_TOPICS, LOCATION_WEATHERS,
-                               RECOMMENDATION, USER_GENRES, USER_LOCATIONS, USER_WEATHER, USER_WEATHER_TOPIC)
+                               RECOMMENDATION, SONGS, USER_GENRES, USER_LOCATIONS, USER_WEATHER, USER_WEATHER_TOPIC)
 from eventloom.session import build_session
 from eventloom.sources.topics import read_topic, topic_rows, write_topic
 from eventloom.streaming import jobs
+from eventloom.streaming.service import JOBS, TopicService
 
 REPORTS = {f.__name__: f for f in (
     ingest.location_ingest, ingest.weather_ingest, ingest.genre_ingest, ingest.user_weather_ingest,
@@ -42,7 +45,9 @@ REPORTS = {f.__name__: f for f in (
     users.user_activity_summary, users.top_played_tracks, users.latest_place_weather, users.latest_user_place,
     users.weather_coverage_gaps, users.weather_asof_location, estimates.approx_distinct_users_per_place,
     estimates.approx_top_tracks, estimates.approx_lateness_quantiles, estimates.similar_listener_pairs,
-    topics.topic_scan, topics.json_ingest)}
+    topics.topic_scan, topics.json_ingest, histories.user_place_history, histories.listening_sessions,
+    histories.next_track_suggestions, histories.local_charts, playlists.weather_playlist,
+    outreach.recommendation_messages, outreach.recommendation_uptake, outreach.shared_accounts)}
 
 
 def _rejects(spark, inputs: dict[str, str], out: str | None) -> None:
@@ -53,6 +58,23 @@ def _rejects(spark, inputs: dict[str, str], out: str | None) -> None:
     ingest.write_rejects(reduce(lambda a, b: a.unionByName(b), parts), out)
 
 
+def _serve(spark, a) -> None:
+    """Run the linked streaming jobs until the process is asked to end, then stop them cleanly."""
+    inputs = {SONGS: a.songs, USER_LOCATIONS: a.locations, LOCATION_WEATHERS: a.weathers, USER_GENRES: a.genres}
+    service = TopicService(spark, inputs, {t: f"{a.out.rstrip('/')}/{t}" for t in JOBS}, a.checkpoint, a.rejects)
+    asked = threading.Event()
+    for name in (signal.SIGTERM, signal.SIGINT):
+        signal.signal(name, lambda *_: asked.set())
+    try:
+        service.start()
+        while not asked.wait(5):
+            for query in service.running.values():
+                if query.exception():
+                    raise query.exception()
+    finally:
+        service.stop()
+
+
 def main(argv=None) -> int:
     p = argparse.ArgumentParser(prog="eventloom")
     p.add_argument("--master", default=None)
@@ -91,6 +113,18 @@ def main(argv=None) -> int:
     dp = sub.add_parser("dedup", help="write one de-duplicated table per topic")
     dp.add_argument("--tables", required=True)
     dp.add_argument("--out", required=True)
+    sp = sub.add_parser("service", help="run the linked streaming jobs until told to stop; start again to resume")
+    for name in ("songs", "locations", "weathers", "genres", "out", "checkpoint"):
+        sp.add_argument(f"--{name}", required=True)
+    sp.add_argument("--rejects", default=None)
+    ep = sub.add_parser("erase", help="copy the JSON topics without records that mention the given addresses")
+    ep.add_argument("--tables", required=True)
+    ep.add_argument("--addresses", required=True, help="text file with one address a line")
+    ep.add_argument("--out", required=True)
+    pp = sub.add_parser("pseudonymise", help="copy the JSON topics with a pseudonym for every email")
+    pp.add_argument("--tables", required=True)
+    pp.add_argument("--secret-file", required=True)
+    pp.add_argument("--out", required=True)
     rp = sub.add_parser("report")
     rp.add_argument("name", choices=sorted(REPORTS))
     rp.add_argument("--tables", required=True)
@@ -108,7 +142,17 @@ def main(argv=None) -> int:
     elif a.cmd == "dedup":
         topic_health.write_deduplicated(spark, a.tables, a.out)
     elif a.cmd == "report":
-        REPORTS[a.name](spark, a.tables).write.mode("overwrite").parquet(a.out)
+        REPORTS[a.name](spark, a.tables).write.parquet(a.out)
+    elif a.cmd == "service":
+        _serve(spark, a)
+    elif a.cmd == "erase":
+        with open(a.addresses, encoding="utf-8") as lines:
+            addresses = [line.strip() for line in lines if line.strip()]
+        report = privacy.erase_addresses(spark, a.tables, addresses, a.out)
+        print(json.dumps({topic: n for topic, n in report.collect()}))
+    elif a.cmd == "pseudonymise":
+        with open(a.secret_file, encoding="utf-8") as secret:
+            privacy.pseudonymise(spark, a.tables, secret.read().strip(), a.out)
     elif a.cmd == "user-weather":
         uw = recommend.stored_user_weather(read_topic(spark, a.locations), read_topic(spark, a.weathers), a.window_ms)
         write_topic(topic_rows(uw, USER_WEATHER_TOPIC, "email", USER_WEATHER), a.out)
