@@ -15,20 +15,26 @@ from eventloom.llm import bpe, mixing, quality, secrets, simhash
 from eventloom.llm.storage import stored
 
 
-ROW = "_row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, stored so that it cannot change, and that column's name.
 
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that it cannot change."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    The column is known by its metadata, so one of the same name in the input is left alone.
+    """
+    for field in docs.schema:
+        if field.metadata.get("row_number"):
+            return docs, field.name
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    return stored(docs.withColumn(row, F.monotonically_increasing_id().alias(row, metadata={"row_number": True}))), row
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    docs = _numbered(docs)
-    verdicts = quality.quality_verdicts(docs.withColumn("doc_id", F.col(ROW)))
-    rejected = stored(verdicts.filter("not kept").select(F.col("doc_id").alias(ROW)))
-    return docs.join(rejected, ROW, "left_anti").select(*docs.columns)
+    docs, row = _numbered(docs)
+    verdicts = quality.quality_verdicts(docs.withColumn("doc_id", F.col(row)))
+    rejected = stored(verdicts.filter("not kept").select(F.col("doc_id").alias(row)))
+    return docs.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +42,14 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without an id stays only where none of its group has one.
     """
-    docs = _numbered(docs)
-    groups = simhash.near_duplicates(docs.withColumn("doc_id", F.col(ROW)), shingle=3, max_bits=2).select(
-        F.col("doc_id").alias(ROW), "component_id")
-    named = stored(groups.join(docs.select(ROW, "doc_id"), ROW))
+    docs, row = _numbered(docs)
+    groups = simhash.near_duplicates(docs.withColumn("doc_id", F.col(row)), shingle=3, max_bits=2).select(
+        F.col("doc_id").alias(row), "component_id")
+    named = stored(groups.join(docs.select(row, "doc_id"), row))
     first = named.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias("first"), F.count("*").alias("n"))
-    others = named.join(stored(first.filter("n > 1").drop("n")), "component_id").filter(F.col(ROW) != F.col("first"))
-    return docs.join(stored(others.select(ROW)), ROW, "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))[row].alias("first"), F.count("*").alias("n"))
+    others = named.join(stored(first.filter("n > 1").drop("n")), "component_id").filter(F.col(row) != F.col("first"))
+    return docs.join(stored(others.select(row)), row, "left_anti").select(*docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +59,8 @@ def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that every source meets its share of the words."""
-    docs = _numbered(docs)
-    return mixing.take(docs, mixing.mix(docs, key=ROW), key=ROW).drop(ROW)
+    docs, row = _numbered(docs)
+    return mixing.take(docs, mixing.mix(docs, key=row), key=row).drop(row)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
