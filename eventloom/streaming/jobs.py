@@ -17,7 +17,9 @@ stopped job restarted on the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager, nullcontext
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +70,33 @@ def idempotent_append(batch: DataFrame, out_path: str, id_cols: list[str], part_
     cached.unpersist()
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, process_time: str = "10 seconds"):
+LEAST_STATE_TASKS = 8
+_settings = Lock()   # queries may be started from several threads of one session
+
+
+@contextmanager
+def state_settings(spark: SparkSession):
+    """Session settings under which a query that keeps state is started; it holds on to them for good.
+
+    Every micro-batch opens several state stores for each shuffle partition and commits each to storage, which soon takes
+    longer than the work itself.  So the query gets as many partitions as there are cores, unless the session has fewer.
+    """
+    name = "spark.sql.shuffle.partitions"
+    with _settings:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(min(int(before), max(spark.sparkContext.defaultParallelism, LEAST_STATE_TASKS))))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
+def _run(query_builder, checkpoint: str, available_now: bool = True, process_time: str = "10 seconds",
+         keeps_state: SparkSession | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=process_time)
-    q = writer.start()
+    with state_settings(keeps_state) if keeps_state else nullcontext():
+        q = writer.start()
     if available_now:
         q.awaitTermination()
         if q.exception():
@@ -293,7 +318,7 @@ def run_user_weather_stream(spark: SparkSession, locations_path: str, weathers_p
     df = user_weather_stream_df(read_topic_stream(spark, locations_path, max_files_per_trigger),
                                 read_topic_stream(spark, weathers_path, max_files_per_trigger), delay_ms, hot=hot)
     return _run(_pairs_writer(df, out_path, (USER_WEATHER_TOPIC, USER_WEATHER) if as_topic else None),
-                checkpoint, available_now)
+                checkpoint, available_now, keeps_state=spark)
 
 
 # ---------------------------------------------------------------- recommendations
@@ -336,7 +361,7 @@ def run_recommendation_stream(spark: SparkSession, user_weather_path: str, genre
     df = recommendation_stream_df(read_topic_stream(spark, user_weather_path),
                                   read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     return _run(_pairs_writer(df, out_path, ("recommendations", RECOMMENDATION) if as_topic else None),
-                checkpoint, available_now)
+                checkpoint, available_now, keeps_state=spark)
 
 
 CHAIN_COLUMNS = ["key", "email", "trackId", "ts_ms", "loc_partition", "loc_offset",
@@ -385,7 +410,7 @@ def run_recommendation_chain_stream(spark: SparkSession, locations_path: str, we
                         f"{checkpoint_root}/recommendations") if rows_per_task else None
     df = chain_stage_two_df(spark, user_weather_path, read_topic_stream(spark, genres_path), delay_ms, hot=hot)
     w = df.writeStream.format("parquet").option("path", out_path).partitionBy("event_date").outputMode("append")
-    q2 = _run(w, f"{checkpoint_root}/recommendations", available_now)
+    q2 = _run(w, f"{checkpoint_root}/recommendations", available_now, keeps_state=spark)
     return q1, q2
 
 
@@ -399,7 +424,7 @@ def run_hourly_place_pings(spark: SparkSession, locations_path: str, out_path: s
               .agg(F.count(F.lit(1)).alias("pings"))
               .select("key", F.col("w.start").alias("window_start"), "pings"))
     w = counts.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _run(w, checkpoint, available_now)
+    return _run(w, checkpoint, available_now, keeps_state=spark)
 
 
 # ---------------------------------------------------------------- upserted state tables

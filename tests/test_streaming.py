@@ -91,6 +91,20 @@ def test_join_state_levels_off(spark, small_root, scratch):
     assert not (got - bag(recommend.user_weather_job(spark, small_root).collect()))
 
 
+def test_join_keeps_no_more_state_stores_than_cores(spark, small_root, scratch):
+    from eventloom.sources.topics import topic_path
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        jobs.run_user_weather_stream(spark, topic_path(small_root, "user_locations"),
+                                     topic_path(small_root, "location_weathers"), f"{scratch}/uw", f"{scratch}/cp", WEEK)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [p for p in os.listdir(f"{scratch}/cp/state/0") if p.isdigit()]
+    assert len(stores) == max(spark.sparkContext.defaultParallelism, jobs.LEAST_STATE_TASKS)
+
+
 def test_stream_rejects_equal_batch_quarantine(spark, small_root, scratch):
     from eventloom.plans import ingest
     from eventloom.sources.topics import topic_path
