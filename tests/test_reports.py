@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
+from pyspark.sql import functions as F
+
 from eventloom.plans import estimates, ingest, keys, songs, topic_health, users
 from helpers import bag
 
@@ -249,6 +251,18 @@ def test_distinct_users_estimate_within_bounds(spark, small_root, dec):
             assert got[k] == n
 
 
+def test_sketches_tell_similar_sets_from_others(spark):
+    """Small sets are compared as a whole, larger ones by a sample that keeps every similar pair."""
+    def sketch(lo, hi):
+        return F.slice(F.array_sort(F.transform(F.sequence(F.lit(lo), F.lit(hi - 1)), lambda x: F.xxhash64(x))), 1, estimates.SKETCH)
+
+    def reaches(a, b):
+        sizes = [F.lit(hi - lo) for lo, hi in (a, b)]
+        return spark.range(1).select(estimates.may_reach(0.6, sketch(*a), sketch(*b), *sizes)).first()[0]
+    assert reaches((0, 8), (2, 10)) and not reaches((0, 8), (3, 11))    # 6 of 10, 5 of 11
+    assert reaches((0, 800), (200, 1000)) and not reaches((0, 800), (700, 1500))
+
+
 def test_similar_listener_pairs(spark, small_root, dec):
     import itertools
     sets = collections.defaultdict(set)
