@@ -1,4 +1,5 @@
 import os
+import threading
 import time
 
 import pyarrow.parquet as pq
@@ -125,6 +126,17 @@ def test_disorder_replay_loss_shrinks_with_delay(spark, small_root):
     assert rows[0].pairs <= rows[-1].pairs
 
 
+def test_disorder_replay_runs_its_delays_side_by_side(spark, small_root, monkeypatch):
+    started, run = threading.Barrier(2, timeout=60), jobs.run_user_weather_stream
+
+    def together(*args, **kwargs):
+        started.wait()
+        return run(*args, **kwargs)
+    monkeypatch.setattr(jobs, "run_user_weather_stream", together)
+    rows = sq.stream_disorder_replay(spark, small_root, delays_ms=(WEEK, 2 * WEEK), slices=2).collect()
+    assert [(r.delay_ms, r.lost) for r in rows] == [(WEEK, 0), (2 * WEEK, 0)]
+
+
 def test_salted_stream_join_equals_batch(spark, small_root, scratch):
     from eventloom.sources.topics import topic_path
     jobs.run_user_weather_stream(spark, topic_path(small_root, "user_locations"),
