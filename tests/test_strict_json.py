@@ -80,3 +80,17 @@ def test_export_round_trip(spark):
     assert [(r.email, r.trackId) for r in back] == rows
     assert all(r.valid for r in back)
     assert out.collect()[2].value == '{"email":null,"trackId":null}'
+
+
+def test_plain_payloads_are_told_from_all_others(spark):
+    """Only plain objects skip the parser, and both ways give what the rule says.  The payloads are made up for the test."""
+    from eventloom.functions.strict_json import _plain
+    plain = ['{"email":"a","trackId":"t"}', ' {\n "email" : "\u00e9" ,\t"trackId":"" } "x":"y"', '{"email":"a,{}:","trackId":"\u007f"}x']
+    others = ['{"trackId":"t","email":"a"}', '{"email":"a\\"","trackId":"t"}', '{"email":"a\tb","trackId":"t"}', '{"email":"a","trackId":"t",}',
+              '{"email":"a","trackId":"t","email":"b"}', '{"email":"a","trackId":1}', 'x{"email":"a","trackId":"t"}', '{"email":"a","trackId":"t"']
+    df = spark.createDataFrame([(p.encode(),) for p in plain + others], "value binary")
+    for r in decode(df, USER_GENRE).withColumn("plain", F.col("value").cast("string").rlike(_plain(USER_GENRE))).collect():
+        text = bytes(r["value"]).decode()
+        want, reason = strict_decode(text.encode(), USER_GENRE)
+        assert (r.plain, r.reason) == (text in plain, reason), text
+        assert {f: r[f] for f in USER_GENRE} == (want or dict.fromkeys(USER_GENRE)), text
