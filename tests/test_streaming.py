@@ -213,3 +213,23 @@ def test_salted_join_keeps_pairs_that_span_a_restart(spark, small_root, scratch)
                                 f"{scratch}/checkpoint", WEEK, rows_per_task=100)
     got = spark.read.parquet(f"{scratch}/out").select(*UW_COLUMNS)
     assert bag(got.collect()) == bag(user_weather_job(spark, small_root).select(*UW_COLUMNS).collect())
+
+
+def test_many_keys_are_checked_for_hot_ones_by_many_tasks(spark, scratch):
+    from helpers import raw_topic
+    raw_topic(spark, "user_genres", [(f"user{n % 50}@x", None, 0, n, n) for n in range(500)] + [("busy@x", None, 1, n, n) for n in range(99)]).write.parquet(f"{scratch}/plays")
+    spark.sparkContext.setJobGroup("hot-keys", "")
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    before = {c: spark.conf.get(c) for c in conf}
+    try:
+        for c, v in conf.items():
+            spark.conf.set(c, v)
+        hot = jobs.dump_hot_keys(spark, None, f"{scratch}/plays", 50, f"{scratch}/cp")
+    finally:
+        for c, v in before.items():
+            spark.conf.set(c, v)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("hot-keys") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [bytes(r["__hk"]) for r in hot.collect()] == [b"busy@x"]
+    assert [s.numTasks for s in stages if s].count(5) >= 2   # a single task writes the hot keys, but does not count
