@@ -215,6 +215,18 @@ def test_salted_join_keeps_pairs_that_span_a_restart(spark, small_root, scratch)
     assert bag(got.collect()) == bag(user_weather_job(spark, small_root).select(*UW_COLUMNS).collect())
 
 
+def test_caught_up_recommendation_streams_make_no_pass_over_their_state(spark, small_root, scratch):
+    from eventloom.sources.topics import topic_path
+    places, reports, plays, weather = (topic_path(small_root, t) for t in (
+        "user_locations", "location_weathers", "user_genres", "user_weather"))
+    idle = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    queries = [*jobs.run_recommendation_chain_stream(spark, places, reports, plays, f"{scratch}/uw", f"{scratch}/chained", f"{scratch}/cp"),
+               jobs.run_recommendation_stream(spark, weather, plays, f"{scratch}/recs", f"{scratch}/cp-recs")]
+    for q in queries:
+        assert q.recentProgress and all(p.numInputRows for p in q.recentProgress)
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == idle
+
+
 def test_many_keys_are_checked_for_hot_ones_by_many_tasks(spark, scratch):
     from helpers import raw_topic
     raw_topic(spark, "user_genres", [(f"user{n % 50}@x", None, 0, n, n) for n in range(500)] + [("busy@x", None, 1, n, n) for n in range(99)]).write.parquet(f"{scratch}/plays")
