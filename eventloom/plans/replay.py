@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.loose_json import repaired
 from eventloom.plans.ingest import decode_topic
-from eventloom.plans.recommend import CHAIN_COLUMNS, chain
+from eventloom.plans.recommend import CHAIN_COLUMNS, recommend_from_pairs, stored_user_weather
 from eventloom.schemas import ENVELOPE, JSON_TOPICS, LOCATION_WEATHERS, USER_GENRES, USER_LOCATIONS
 from eventloom.session import new_work_dir, stored
 from eventloom.sources.topics import read_topic, topic_path
@@ -38,13 +38,23 @@ def repair_quarantined(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
-    """The recommendations that were missed because one of their records was quarantined although its meaning is clear."""
+    """The recommendations that were missed because one of their records was quarantined although its meaning is clear.
+
+    Pairs of a repaired location or report meet all plays, the other pairs only the repaired plays, so the
+    recommendations that were there before are not made again.
+    """
     out = new_work_dir(spark, "quarantine_replay")
     repair_quarantined(spark, root, out).write.parquet(f"{out}/report")
     fixed = {t: read_topic(spark, topic_path(out, t)) for t in SIDES}
-    recs = chain(*[read_topic(spark, topic_path(root, t)).unionByName(fixed[t]) for t in SIDES])
-    for topic, side in SIDES.items():
+    locations, weathers, plays = [read_topic(spark, topic_path(root, t)).unionByName(fixed[t]) for t in SIDES]
+    pairs = stored_user_weather(locations, weathers)
+    marked = pairs
+    for topic in (USER_LOCATIONS, LOCATION_WEATHERS):
+        side = SIDES[topic]
         ids = fixed[topic].select(F.col("partition").alias(f"{side}_partition"), F.col("offset").alias(f"{side}_offset"),
                                   F.lit(True).alias(f"new_{side}")).distinct()
-        recs = recs.join(ids, [f"{side}_partition", f"{side}_offset"], "left")
-    return recs.where(F.coalesce(*[f"new_{s}" for s in SIDES.values()])).select(*CHAIN_COLUMNS)
+        marked = marked.join(ids, [f"{side}_partition", f"{side}_offset"], "left")
+    new = F.coalesce("new_loc", "new_wx", F.lit(False))
+    return (recommend_from_pairs(marked.where(new).select(*pairs.columns), plays)
+            .unionByName(recommend_from_pairs(marked.where(~new).select(*pairs.columns), fixed[USER_GENRES]))
+            .select(*CHAIN_COLUMNS))

@@ -49,3 +49,20 @@ def test_one_repaired_record_is_enough(spark, scratch):
         raw_topic(spark, topic, [(key, value, 0, 1, 0)] * 2).write.parquet(topic_path(scratch, topic))
     assert [(r.email, r.trackId) for r in replay.quarantine_replay(spark, scratch).collect()] == [("u", "t")]
     assert not recommendation_chain_job(spark, scratch).count()
+
+
+def test_unchanged_pairs_meet_only_repaired_plays(spark, scratch, monkeypatch):
+    # Made up for the test: of two plays, one is quarantined for its single quotes.
+    place, report = '{"email":"u","country":"A","city":"b"}', '{"weatherType":"Sunny"}'
+    topics = {"user_locations": [("A;b", place, 0, 1, 0)], "location_weathers": [("A;b", report, 0, 1, 0)],
+              "user_genres": [("u", '{"email":"u","trackId":"old"}', 0, 1, 0), ("u", "{'email':'u','trackId':'new'}", 0, 2, 0)]}
+    for topic, rows in topics.items():
+        raw_topic(spark, topic, rows).write.parquet(topic_path(scratch, topic))
+    joined, join = [], replay.recommend_from_pairs
+
+    def counted(pairs, plays):
+        joined.append((pairs.count(), plays.count()))
+        return join(pairs, plays)
+    monkeypatch.setattr(replay, "recommend_from_pairs", counted)
+    assert [r.trackId for r in replay.quarantine_replay(spark, scratch).collect()] == ["new"]
+    assert joined == [(0, 3), (1, 1)]
