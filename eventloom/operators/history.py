@@ -59,7 +59,7 @@ class History:
         self.rows = stored(rows.repartitionByRange(*key, *order).withColumn("__block", F.spark_partition_id()), "history")
         # Keys that cross a border: fewer than there are blocks.
         self.crossing = stored(self.rows.groupBy(*key).agg(F.min("__block").alias("a"), F.max("__block").alias("b"))
-                               .where("a < b").select(*key).coalesce(1), "history")
+                               .where("a < b").select(*key).repartition(1), "history")
 
     def add(self, **scans: Scan) -> History:
         """Add a column for each scan."""
