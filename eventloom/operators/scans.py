@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def neighbour_max(df: DataFrame, group: list[str], order: str, value: str, before: str | None = None,
-                  after: str | None = None, block: int = 1 << 16) -> DataFrame:
+                  after: str | None = None, block: int = 1 << 16, tasks: int | None = None) -> DataFrame:
     """Add the max of ``value`` over rows of the same group strictly before
     (column ``before``) and/or strictly after (column ``after``) each row in
     ``order``; null where there is none.  ``order`` must be unique within a
@@ -21,9 +21,11 @@ def neighbour_max(df: DataFrame, group: list[str], order: str, value: str, befor
 
     One aggregation gives each block's max, windows over those block rows give
     every block its carry-in from either side, and windows inside the
-    (group, block) partitions finish both directions.
+    (group, block) partitions finish both directions, in ``tasks`` tasks if given.
     """
     d = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
+    if tasks:
+        d = d.repartition(tasks, *group, "__blk")
     blocks = d.groupBy(*group, "__blk").agg(F.max(value).alias("__bmax"))
     # Both directions use running frames (unbounded preceding up to the row
     # before); "after" runs over descending order, because a frame reaching to
@@ -45,12 +47,12 @@ def neighbour_max(df: DataFrame, group: list[str], order: str, value: str, befor
 
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
-              block: int = 1 << 16, following: bool = False) -> DataFrame:
+              block: int = 1 << 16, following: bool = False, tasks: int | None = None) -> DataFrame:
     """Add ``out``: the max of ``value`` over rows of the group strictly before
     (or, with ``following``, strictly after) the row in ``order``."""
     if following:
-        return neighbour_max(df, group, order, value, after=out, block=block)
-    return neighbour_max(df, group, order, value, before=out, block=block)
+        return neighbour_max(df, group, order, value, after=out, block=block, tasks=tasks)
+    return neighbour_max(df, group, order, value, before=out, block=block, tasks=tasks)
 
 
 def ordinal(df: DataFrame, group: list[str], order: list[str], time_col: str, out: str,

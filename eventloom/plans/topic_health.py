@@ -20,6 +20,7 @@ from eventloom.schemas import ALL_TOPICS, DEFAULT_DELAY_MS
 from eventloom.sources.topics import read_topic, records, topic_path
 
 TOPIC_ID = ["topic", "partition", "offset"]
+ROWS_PER_TASK = 500_000
 
 
 def all_topics(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
@@ -27,8 +28,17 @@ def all_topics(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [read_topic(spark, topic_path(root, t)) for t in topics])
 
 
-def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS, columns=None) -> DataFrame:
-    """Each record of several topic tables once, with the record id and ``columns``.
+def tasks_for(spark: SparkSession, root: str, topics=ALL_TOPICS) -> int:
+    """Number of tasks that gives each about ``ROWS_PER_TASK`` rows of these topics, by the counts in their file footers.
+
+    Ids and times shrink to a few bytes a row in a shuffle.  Partitions that are sized by those bytes get so many
+    rows that a task's memory grows with the topics.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-all_topics(spark, root, topics).count() // ROWS_PER_TASK))
+
+
+def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS, columns=None, tasks: int | None = None) -> DataFrame:
+    """Each record of several topic tables once, with the record id and ``columns``, in ``tasks`` tasks if given.
 
     Copies are identical, so de-duplicating the projection keeps one row per
     record and the scan reads only the columns asked for.
@@ -36,7 +46,7 @@ def topic_records(spark: SparkSession, root: str, topics=ALL_TOPICS, columns=Non
     raw = all_topics(spark, root, topics)
     if columns is not None:
         raw = raw.select(*TOPIC_ID, *columns)
-    return records(raw)
+    return records(raw.repartition(tasks, *TOPIC_ID) if tasks else raw)
 
 
 def topic_record_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +121,9 @@ FROM w WHERE "offset" - prev > 1
 
 def with_lag(spark: SparkSession, root: str) -> DataFrame:
     """Records with ts_ms and prior_max_ms: the newest timestamp at a smaller offset."""
-    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")])
-    return prior_max(recs, ["topic", "partition"], "offset", "ts_ms", "prior_max_ms")
+    tasks = tasks_for(spark, root)
+    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")], tasks=tasks)
+    return prior_max(recs, ["topic", "partition"], "offset", "ts_ms", "prior_max_ms", tasks=tasks)
 
 
 def late_record_report(spark: SparkSession, root: str, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
@@ -145,8 +156,10 @@ FROM w WHERE ts_ms < prior_max_ms - 86400000
 
 def lateness_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records, backward steps, largest lag, day-late and far-ahead records."""
-    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")])
-    both = neighbour_max(recs, ["topic", "partition"], "offset", "ts_ms", before="prior_max_ms", after="later_max_ms")
+    tasks = tasks_for(spark, root)
+    recs = topic_records(spark, root, columns=[epoch_ms("timestamp").alias("ts_ms")], tasks=tasks)
+    both = neighbour_max(recs, ["topic", "partition"], "offset", "ts_ms", before="prior_max_ms", after="later_max_ms",
+                         tasks=tasks)
     lag = F.col("prior_max_ms") - F.col("ts_ms")
     return both.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),

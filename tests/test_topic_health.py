@@ -61,3 +61,12 @@ def test_console_reader_commits(spark, small_root, scratch):
     first = consumers.run_console_reader(spark, topic, commits, "console-readers", f"{scratch}/out")
     assert first == consumers.topic_console_reader(spark, small_root).count()
     assert consumers.run_console_reader(spark, topic, commits, "console-readers", f"{scratch}/out") == 0
+
+
+@pytest.mark.parametrize("name", ["lateness_summary"])
+def test_tasks_grow_with_the_topics(spark, small_root, con, monkeypatch, name):
+    rows = topic_health.all_topics(spark, small_root).count()
+    monkeypatch.setattr(topic_health, "ROWS_PER_TASK", rows // 20 + 1)
+    report = getattr(topic_health, name)(spark, small_root)
+    assert ", 20)" in report._jdf.queryExecution().executedPlan().toString()   # hashpartitioning(..., 20)
+    assert bag(report.collect()) == bag(con.execute(getattr(topic_health, f"{name.upper()}_SQL")).fetchall())
