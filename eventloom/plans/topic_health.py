@@ -204,7 +204,8 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def hourly_topic_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and event-time hour: records, distinct keys and null payloads."""
     recs = topic_records(spark, root, columns=[
-        F.date_trunc("hour", "timestamp").alias("hour_start"), "key", F.col("value").isNull().alias("null_value")])
+        F.date_trunc("hour", "timestamp").alias("hour_start"), "key", F.col("value").isNull().alias("null_value")],
+        tasks=tasks_for(spark, root))
     per_key = recs.groupBy("topic", "hour_start", "key").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("null_value").alias("nulls"))
     return per_key.groupBy("topic", "hour_start").agg(

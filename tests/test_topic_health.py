@@ -63,7 +63,7 @@ def test_console_reader_commits(spark, small_root, scratch):
     assert consumers.run_console_reader(spark, topic, commits, "console-readers", f"{scratch}/out") == 0
 
 
-@pytest.mark.parametrize("name", ["lateness_summary"])
+@pytest.mark.parametrize("name", ["lateness_summary", "hourly_topic_volume"])
 def test_tasks_grow_with_the_topics(spark, small_root, con, monkeypatch, name):
     rows = topic_health.all_topics(spark, small_root).count()
     monkeypatch.setattr(topic_health, "ROWS_PER_TASK", rows // 20 + 1)
