@@ -4,17 +4,20 @@ Plays are split per listener by time: the last 20% (rounded down) are held
 out.  ALS learns from play counts of the training plays; a track's score is
 its popularity plus a weight times the listener's ALS affinity, the weight
 chosen on a time split of the training plays (zero weight is the popularity
-baseline itself).  Recommendations
-must skip tracks the listener already played in training, so each listener
-needs 10 + (their training tracks) candidates; listeners are grouped into
-tiers by that need (powers of two), and each tier asks the model for just
-that many, so no listener is cut short and no list grows past twice its need.
+baseline itself).  Recommendations skip tracks the listener already played in
+training.  All other training tracks are candidates, but few have to be
+looked at: an affinity is at most the product of the lengths of its two
+vectors, so popular tracks soon leave the rest no chance.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from eventloom.session import stored
 def _split(plays: DataFrame, holdout: float = 0.2, min_plays: int = 5) -> tuple[DataFrame, DataFrame]:
     plays = plays.select("email", "trackId", "ts_ms", "partition", "offset")
     n = plays.groupBy("email").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_plays)
-    ranked = ordinal(plays.join(n, "email"), ["email"], ["ts_ms", "partition", "offset"], "ts_ms", "i")
+    ranked = stored(ordinal(plays.join(n, "email"), ["email"], ["ts_ms", "partition", "offset"], "ts_ms", "i"), "affinity")
     cut = F.col("n") - F.floor(F.col("n") * holdout)
     return ranked.where(F.col("i") <= cut), ranked.where(F.col("i") > cut)
 
@@ -37,7 +40,7 @@ def split_plays(spark: SparkSession, root: str, holdout: float = 0.2, min_plays:
     """(train, test) plays: per listener, the last ``holdout`` share of plays (rounded down) is test."""
     plays = (joinable(decoded(spark, root, USER_GENRES)).where(F.col("trackId").isNotNull())
              .select(F.col("key").alias("email"), "trackId", "ts_ms", "partition", "offset"))
-    return _split(plays, holdout, min_plays)
+    return _split(stored(plays, "affinity"), holdout, min_plays)
 
 
 def _tiers(seen: DataFrame, k: int) -> DataFrame:
@@ -80,31 +83,32 @@ def popularity_recommendations(train: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
-    """Consecutive int ids for the distinct values of ``col``.
+    """Consecutive int ids, from 0, for the values of ``col``, in the order of the rows.
 
-    ``monotonically_increasing_id`` packs (task, row in task); the distinct
+    ``monotonically_increasing_id`` packs (task, row in task); the
     values are checkpointed first so a recomputation cannot renumber them, and
     each task's rows are shifted by the row counts of the tasks before it.
     """
-    distinct = values.select(col).distinct().withColumn("__m", F.monotonically_increasing_id()).checkpoint()
+    numbered = values.select(col).withColumn("__m", F.monotonically_increasing_id()).checkpoint()
     task, row = F.shiftright("__m", 33), F.col("__m").bitwiseAND(F.lit((1 << 33) - 1))
-    per_task = distinct.groupBy(task.alias("__t")).agg(F.count(F.lit(1)).alias("__c"))
+    per_task = numbered.groupBy(task.alias("__t")).agg(F.count(F.lit(1)).alias("__c"))
     starts = per_task.withColumn("__s", F.coalesce(F.sum("__c").over(
         Window.orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return stored(distinct.withColumn("__t", task).join(F.broadcast(starts.select("__t", "__s")), "__t")
+    return stored(numbered.withColumn("__t", task).join(F.broadcast(starts.select("__t", "__s")), "__t")
                   .select(col, (F.col("__s") + row).cast("int").alias(out)), "affinity")
 
 
 def _index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense int ids for listeners and tracks, as ALS needs."""
-    return _dense_ids(counts, "email", "u"), _dense_ids(counts, "trackId", "i")
+    """Dense int ids for listeners and tracks, as ALS needs; the most played track is number 0."""
+    tracks = counts.groupBy("trackId").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), F.asc("trackId"))
+    return _dense_ids(counts.select("email").distinct(), "email", "u"), _dense_ids(tracks, "trackId", "i")
 
 
 def fit_affinity(train: DataFrame, rank: int = 16, reg: float = 0.05, alpha: float = 40.0,
                  iterations: int = 10, seed: int = 7):
     """Implicit ALS on per-listener play counts; returns (model, users, items)."""
     from pyspark.ml.recommendation import ALS
-    counts = train.groupBy("email", "trackId").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    counts = stored(train.groupBy("email", "trackId").agg(F.count(F.lit(1)).cast("float").alias("plays")), "affinity")
     users, items = _index(counts)
     data = counts.join(users, "email").join(items, "trackId").select("u", "i", "plays")
     model = ALS(rank=rank, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True,
@@ -112,53 +116,79 @@ def fit_affinity(train: DataFrame, rank: int = 16, reg: float = 0.05, alpha: flo
     return model, users, items
 
 
-def _blend_model(model, pop: DataFrame, items: DataFrame, weights: list[float]):
-    """ALS model whose affinities are blended scores, for a user ``u * len(weights) + k`` per listener and weight.
+# Tracks that are compared with all listeners at first, and at most at once with those that need more.
+FIRST_TRACKS, MOST_TRACKS = 1 << 11, 1 << 18
 
-    Popularity is one more factor, which every user weighs with one, so the
-    model's own block-wise search finds the best of all tracks by the blend.
+
+def _best_of_block(tracks: pa.Table, weights, k: int, reach: np.ndarray, rest: np.ndarray):
+    """Function for ``mapInArrow``: each listener's ``k`` best unseen of ``tracks`` by the blend with each weight.
+
+    ``tracks`` are consecutive in popularity.  ``rest`` is the most that any less popular track can score
+    for a listener whose weighted vector has the length in ``reach``.  It is convex in that length, so values between
+    two lengths are bounded by the line between them.  A listener stays ``open`` while such a track may be among their best.
     """
-    from pyspark.ml.recommendation import ALSModel
-    scaled = F.posexplode(F.array(*[F.lit(float(w)).cast("float") for w in weights])).alias("k", "w")
-    one = F.array(F.lit(1.0).cast("float"))
-    users = model.userFactors.select("id", "features", scaled).select(
-        (F.col("id") * len(weights) + F.col("k")).cast("int").alias("id"),
-        F.concat(F.transform("features", lambda v: v * F.col("w")), one).alias("features")).checkpoint()
-    tracks = (model.itemFactors.join(items, F.col("id") == F.col("i")).join(pop, "trackId")
-              .select("id", F.concat("features", F.array(F.col("pop").cast("float"))).alias("features")).checkpoint())
-    java = model.userFactors.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel(
-        f"{model.uid}_blend", model.rank + 1, users._jdf, tracks._jdf)
-    return ALSModel(java.setUserCol("u").setItemCol("i"))
+    first, n, weights = tracks["i"][0].as_py(), tracks.num_rows, tuple(weights)
+    factors = tracks["features"].combine_chunks().flatten().to_numpy().reshape(n, -1).T
+    pop = tracks["pop"].to_numpy().astype("float32")
+    at_once = max(1, (1 << 21) // n)
+
+    def best(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                part = batch.slice(start, at_once)
+                listeners = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
+                affinity, length = listeners @ factors, np.linalg.norm(listeners, axis=1)
+                played = (np.repeat(np.arange(part.num_rows), pc.list_value_length(part["seen"]).to_numpy()),
+                          part["seen"].flatten().to_numpy() - first)
+                chosen, still_open = np.zeros(affinity.shape, bool), np.zeros(part.num_rows, bool)
+                for w in weights:
+                    # Without affinity the order of popularity decides, which also settles ties.
+                    score = pop + np.float32(w) * affinity if w else np.tile(-np.arange(n, dtype="float32"), (part.num_rows, 1))
+                    score[played] = -np.inf
+                    least = np.partition(score, n - k, axis=1)[:, n - k] if n >= k else np.full(part.num_rows, -np.inf)
+                    chosen |= (score >= least[:, None]) & (score > -np.inf)
+                    still_open |= least <= np.interp(w * length, reach, rest) + 1e-5 if w else least == -np.inf
+                owner, track = np.nonzero(chosen)
+                ends = pa.array(np.searchsorted(owner, np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part["u"], pa.array(still_open), pa.ListArray.from_arrays(ends, pa.array(track + first, pa.int32())),
+                     pa.ListArray.from_arrays(ends, pa.array(affinity[owner, track], pa.float32()))],
+                    names=["u", "open", "i", "affinity"])
+    return best
 
 
 def blended_candidates(train: DataFrame, model, users: DataFrame, items: DataFrame, weights, k: int = 10) -> DataFrame:
     """(email, trackId, pop, affinity) for each listener's unseen candidates.
 
-    They are the best of all training tracks by the blend with each of ``weights``,
-    as deep as the listener's tier; at weight zero these are the most played ones.
+    They are the ``k`` best of all training tracks by the blend with each of ``weights``.  ``items`` are numbered
+    by popularity.  All listeners are compared with the most popular tracks, and those for whom a less popular one may
+    still be among the best with the next, until nobody is left.
     """
-    seen = train.select("email", "trackId").distinct()
-    # Tables instead of cached frames: each tier's search starts from rows, not from a plan that grows with every tier.
-    tiers = stored(_tiers(seen, k).join(users, "email"), "affinity")
-    pop = stored(_popularity(train), "affinity")
-    want = tiers.select("email", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pos"))
-    cands = want.join(_most_played(pop, _max_depth(tiers)).select("pos", "trackId"), "pos").select("email", "trackId")
-    weights = [w for w in weights if w]
-    if weights:
-        blend = _blend_model(model, pop, items, weights)
-        each = F.explode(F.array(*[F.col("u") * len(weights) + n for n in range(len(weights))])).alias("u")
-        for (depth,) in tiers.select("depth").distinct().orderBy("depth").collect():
-            best = blend.recommendForUserSubset(tiers.where(F.col("depth") == depth).select(each), int(depth))
-            found = best.select(F.floor(F.col("u") / len(weights)).cast("int").alias("u"),
-                                F.explode("recommendations.i").alias("i"))
-            cands = cands.unionByName(stored(found.join(items, "i").join(users, "u").select("email", "trackId"), "affinity"))
-    cands = stored(cands.distinct(), "affinity").join(seen, ["email", "trackId"], "left_anti").join(users, "email")
-    uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
-    itf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
-    dot = F.aggregate(F.zip_with("uf", "vf", lambda x, y: x * y), F.lit(0.0).cast("float"), lambda acc, v: acc + v)
-    return (cands.join(items, "trackId").join(uf, "u").join(itf, "i")
-            .join(pop.select("trackId", "pop"), "trackId")
-            .select("email", "trackId", "pop", dot.cast("double").alias("affinity")))
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v * v))
+    tracks = stored(model.itemFactors.join(items, F.col("id") == F.col("i")).join(_popularity(train), "trackId")
+                    .select("i", "trackId", "pop", "features", length.alias("length")), "affinity")
+    seen = stored(train.select("email", "trackId").distinct().join(users, "email").join(items, "trackId").select("u", "i"),
+                  "affinity")
+    listeners = stored(model.userFactors.select(F.col("id").alias("u"), "features"), "affinity")
+    longest, n_tracks = listeners.agg(F.max(length)).first()[0] or 0.0, tracks.count()
+    reach = np.linspace(0, max(weights) * longest, 17)
+    start, size, waiting, found = 0, FIRST_TRACKS, listeners, []
+    while not found or (start < n_tracks and not waiting.isEmpty()):
+        here = F.col("i").between(start, start + size - 1)
+        most = tracks.where(F.col("i") >= start + size).agg(*[F.max(F.col("pop") + float(x) * F.col("length")) for x in reach]).first()
+        rest = np.array([-1e30 if m is None else m for m in most])
+        block = tracks.where(here).select("i", "pop", "features").orderBy("i").toArrow()
+        if not block.num_rows:
+            return train.sparkSession.createDataFrame([], "email string, trackId string, pop double, affinity double")
+        played = seen.where(here).groupBy("u").agg(F.collect_list("i").alias("seen"))
+        asked = waiting.join(played, "u", "left").select("u", "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"))
+        best = stored(asked.mapInArrow(_best_of_block(block, weights, k, reach, rest),
+                                       "u int, open boolean, i array<int>, affinity array<float>"), "affinity")
+        found.append(best.select("u", F.explode(F.arrays_zip("i", "affinity")).alias("c")).select("u", "c.*"))
+        waiting = listeners.join(best.where("open").select("u"), "u", "left_semi")
+        start, size = start + size, min(size * 8, MOST_TRACKS)
+    return (reduce(DataFrame.unionByName, found).join(tracks.select("i", "trackId", "pop"), "i").join(users, "u")
+            .select("email", "trackId", "pop", F.col("affinity").cast("double").alias("affinity")))
 
 
 def rank_blend(cands: DataFrame, weight: float, k: int = 10) -> DataFrame:
@@ -179,24 +209,18 @@ def choose_weight(train: DataFrame, weights=WEIGHTS, z: float = 2.0) -> float:
     rate, so fit-to-fit noise does not move the model off it.
     """
     inner, valid = _split(train)
-    inner, valid = inner.cache(), valid.cache()
     model, users, items = fit_affinity(inner)
-    cands = blended_candidates(inner, model, users, items, weights).cache()
-    total = inner.select("email").distinct().count()
-    picks = None
-    for w in weights:
-        p = rank_blend(cands, w).withColumn("weight", F.lit(float(w)))
-        picks = p if picks is None else picks.unionByName(p)
-    hits = (picks.join(valid.select("email", "trackId").distinct(), ["email", "trackId"])
-            .select("weight", "email").distinct().groupBy("weight").count().collect())
-    rates = {float(w): 0.0 for w in weights}
-    rates.update({r["weight"]: (r["count"] / total if total else 0.0) for r in hits})
+    cands = blended_candidates(inner, model, users, items, weights)
+    total = users.count()
+    ranks = [F.row_number().over(Window.partitionBy("email").orderBy(F.desc(F.col("pop") + F.lit(w) * F.col("affinity")), F.asc("trackId")))
+             .alias(f"rank_{n}") for n, w in enumerate(weights)]
+    best = (cands.select("email", "trackId", *ranks).join(valid.select("email", "trackId").distinct(), ["email", "trackId"])
+            .groupBy("email").agg(*[F.min(f"rank_{n}").alias(f"rank_{n}") for n in range(len(weights))]))
+    hits = best.agg(*[F.count_if(F.col(f"rank_{n}") <= 10) for n in range(len(weights))]).first()
+    rates = {float(w): (n / total if total else 0.0) for w, n in zip(weights, hits)}
     base = rates[0.0] if 0.0 in rates else 0.0
     margin = z * math.sqrt(max(base * (1 - base), 1e-12) / max(total, 1))
-    best = max(rates, key=lambda w: (rates[w] - (margin if w else 0.0), -w))
-    for df in (cands, inner, valid):
-        df.unpersist()
-    return best
+    return max(rates, key=lambda w: (rates[w] - (margin if w else 0.0), -w))
 
 
 def als_recommendations(train: DataFrame, k: int = 10, weight: float | None = None) -> DataFrame:
@@ -217,7 +241,6 @@ def hit_rate(recs: DataFrame, test: DataFrame, listeners: DataFrame) -> float:
 def evaluate(spark: SparkSession, root: str) -> dict:
     """Hit rates of the model and of the popularity baseline on held-out plays."""
     train, test = split_plays(spark, root)
-    train, test = train.cache(), test.cache()
     listeners = train.select("email").distinct()
     return {"model": hit_rate(als_recommendations(train), test, listeners),
             "baseline": hit_rate(popularity_recommendations(train), test, listeners)}
@@ -226,4 +249,4 @@ def evaluate(spark: SparkSession, root: str) -> dict:
 def track_affinity_model(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen tracks per listener from the ALS model trained on training plays."""
     train, _ = split_plays(spark, root)
-    return als_recommendations(train.cache())
+    return als_recommendations(train)
