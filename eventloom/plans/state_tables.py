@@ -48,7 +48,8 @@ def merge_serving(table: VersionedTable, batch: DataFrame, batch_id: str | None
     if batch_id in base["batches"]:
         return False
     bucket = F.pmod(F.xxhash64("email"), F.lit(table.buckets)).cast("long")
-    contrib = (batch.dropDuplicates(REC_IDS).groupBy("email", "trackId")
+    # Rows with equal ids are copies, so whole rows can be compared, which needs no sorting.
+    contrib = (batch.select("email", "trackId", "ts_ms", *REC_IDS).distinct().groupBy("email", "trackId")
                .agg(F.count(F.lit(1)).alias("hits"), F.min("ts_ms").alias("first_ts_ms"),
                     F.max("ts_ms").alias("last_ts_ms"))
                .withColumn("bucket", bucket)).cache()

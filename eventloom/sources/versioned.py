@@ -80,13 +80,16 @@ class VersionedTable:
     # -- writes
     def replace_buckets(self, rows: DataFrame, touched: list[int], batch_id: str | None = None,
                         base: dict | None = None) -> None:
-        """Make ``rows`` (carrying the bucket column) the whole content of the ``touched`` buckets."""
+        """Make ``rows`` (carrying the bucket column) the whole content of the ``touched`` buckets.
+
+        Rows are gathered by bucket first, large buckets in several tasks; else every task would write a file for each bucket.
+        """
         bucket_col = self.bucket_col
         m = base or self.manifest()
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         from pyspark.sql import functions as F
         (rows.withColumn(bucket_col, F.col(bucket_col).cast("long")).withColumn("part", F.col(bucket_col))
-         .write.partitionBy("part").parquet(folder))
+         .hint("rebalance", "part").write.partitionBy("part").parquet(folder))
         parts = dict(m["parts"])
         for b in touched:
             p = f"{folder}/part={b}"

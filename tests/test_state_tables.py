@@ -41,3 +41,10 @@ def test_latest_weather_stream_upsert(spark, small_root, scratch):
         jobs.run_latest_state_stream(spark, path, LOCATION_WEATHER, table, "key", f"{scratch}/cp-{_}")
     got = table.read().select("key", "weatherType", "ts_ms", "partition", "offset")
     assert bag(got.collect()) == bag(users.latest_place_weather(spark, small_root).collect())
+
+
+def test_an_update_writes_each_bucket_once(spark, scratch):
+    table = state_tables.latest_table(spark, f"{scratch}/t", "id bigint", buckets=4)
+    table.replace_buckets(spark.range(0, 400, 1, 8).withColumn("bucket", F.col("id") % 4), [0, 1, 2, 3])
+    assert len(table.read().inputFiles()) == 4
+    assert table.read().where("bucket = id % 4").count() == 400
