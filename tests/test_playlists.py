@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from helpers import bag
 from oracle import USER_WEATHER_SQL, connect, decoded_table
 
-from eventloom.plans import playlists
+from eventloom.plans import playlists, recommend
 
 
 def fold(s):
@@ -48,3 +48,8 @@ def plain_playlist(root, k):
 def test_playlist(spark, small_root):
     for k in (10, 2):
         assert bag(playlists.weather_playlist(spark, small_root, k).collect()) == bag(plain_playlist(small_root, k))
+
+
+def test_recommendations_are_joined_once_for_counts_and_labels(spark, small_root):
+    counts = recommend.weather_track_counts(spark, small_root)
+    assert not [f for f in counts.inputFiles() if "_raw" in f]
